@@ -81,7 +81,8 @@ def join_cross(facts: DataFrame, dim: DataFrame, max_rows: int = MAX_BROADCAST_R
 
 
 def lookup_as_of(facts: DataFrame, updates: DataFrame, key: str, order: str, value: str,
-                 out: str, default: str = MISS, n_buckets: int | None = None) -> DataFrame:
+                 out: str, default: str = MISS, n_buckets: int | None = None,
+                 update_key: str | None = None) -> DataFrame:
     """Label each fact with the latest update of its key at or before the fact's ``order``.
 
     An update with the same order value applies. A null update value overrides
@@ -91,7 +92,7 @@ def lookup_as_of(facts: DataFrame, updates: DataFrame, key: str, order: str, val
     """
     from gatewatch.operators.ordered import add_order_buckets, carry_in
 
-    upd = updates.select(F.col(key).alias("_k"), F.col(order).alias("_o"), F.lit(0).alias("_kind"),
+    upd = updates.select(F.col(update_key or key).alias("_k"), F.col(order).alias("_o"), F.lit(0).alias("_kind"),
                          F.struct(F.col(order).alias("o"), F.col(value).alias("v")).alias("_u"))
     fact_cols = facts.columns
     fk = facts.select(F.col(key).alias("_k"), F.col(order).alias("_o"), F.lit(1).alias("_kind"),

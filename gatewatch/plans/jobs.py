@@ -1,0 +1,472 @@
+"""Jobs with user functions, side effects, custom sources and streams.
+
+Each reads the given tables (directly or as a stream), does its work on Spark
+and returns the resulting rows: for a sink, the content of the sink after the
+job, read back from the shared folder.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gatewatch import tables
+from gatewatch.functions import band
+from gatewatch.functions.render import render_reading
+from gatewatch.functions.user import (EqualsPredicate, PairwiseReducer, RichFunction, filter_by,
+                                      fold_by_key, map_with)
+from gatewatch.operators import joins, parse, relational, routing
+from gatewatch.plans.feeds import ACCEPTED_LINES_SQL, PARSED_LINES_SQL
+from gatewatch.plans.passengers import PARSED_PASSENGERS_SQL, accepted_registrations
+from gatewatch.plans.readings import IN_BAND_SQL, READING_OUT, TEXT_SQL, readings
+from gatewatch.session import scratch_path
+from gatewatch.sinks import files
+from gatewatch.sinks.stores import VersionedTable
+from gatewatch.sinks.task_files import TaskFileWriter
+from gatewatch.sinks.topic import TopicLog
+from gatewatch.sources import readings_source
+from gatewatch.streaming import jobs as stream_jobs
+from gatewatch.streaming.state import stream_change_alerts
+
+# -- user predicate ---------------------------------------------------------
+
+
+def udf_filter_device(spark: SparkSession, folder: str, device: str = "thm-north-a0010") -> DataFrame:
+    """Readings kept by a user predicate object constructed with a device id."""
+    return filter_by(readings(spark, folder).select(*READING_OUT), EqualsPredicate("device_id", device))
+
+
+UDF_FILTER_DEVICE_SQL = "SELECT * FROM thermo_readings WHERE device_id = 'thm-north-a0010'"
+
+# -- rich map with a lookup loaded in set-up ---------------------------------
+
+_CONTROL_OR_SPACE = "".join(chr(i) for i in range(0x21))
+
+
+class CodeLabeller(RichFunction):
+    """Labels passengers from the code table file, loaded once per task in ``open``.
+
+    Per code the entry with the largest ``entry_no`` wins; its label is stripped of
+    characters up to U+0020 and cut to its first character. A miss gives ×.
+    """
+
+    def __init__(self, lookup_path: str, default: str = joins.MISS):
+        self.lookup_path = lookup_path
+        self.default = default
+        self.labels: dict | None = None
+
+    def open(self, context) -> None:
+        import pyarrow.parquet as pq
+
+        table = pq.read_table(self.lookup_path, columns=["entry_no", "code", "label"]).to_pandas()
+        table = table.sort_values("entry_no", kind="stable").drop_duplicates("code", keep="last")
+        self.labels = {int(c): str(lbl).strip(_CONTROL_OR_SPACE)[:1]
+                       for c, lbl in zip(table["code"], table["label"])}
+
+    def process(self, batch: pd.DataFrame) -> pd.DataFrame:
+        codes = batch["gender_code"]
+        label = [self.labels.get(int(c), self.default) if pd.notna(c) else self.default for c in codes]
+        return pd.DataFrame({"passenger_id": batch["passenger_id"], "name": batch["name"],
+                             "label": label, "address": batch["address"]})
+
+    def close(self) -> None:
+        self.labels = None
+
+
+LABELLED_SCHEMA = "passenger_id long, name string, label string, address string"
+
+
+def udf_rich_map_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers labelled by a rich map function that loads the code table per task."""
+    p = tables.read_table(spark, folder, tables.PASSENGERS).select("passenger_id", "name", "gender_code", "address")
+    return map_with(p, CodeLabeller(tables.table_path(folder, tables.CODE_LABELS)), LABELLED_SCHEMA)
+
+
+UDF_RICH_MAP_LOOKUP_SQL = """
+SELECT passenger_id, name,
+       coalesce((SELECT substring(regexp_replace(c.label, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), 1, 1)
+                 FROM code_labels c WHERE c.code = p.gender_code ORDER BY entry_no DESC LIMIT 1), '×') AS label,
+       address
+FROM passengers p
+"""
+
+# -- flat map that publishes from the middle of the job -----------------------
+
+
+class DivertToTopic(RichFunction):
+    """Passes in-band rows on and publishes the others' rendered text to a topic.
+
+    The producer is opened in ``open`` and committed in ``close``, once per task.
+    """
+
+    def __init__(self, log_root: str, topic: str, columns: list[str]):
+        self.log_root = log_root
+        self.topic = topic
+        self.columns = columns
+
+    def open(self, context) -> None:
+        self.producer = TopicLog(self.log_root).producer(self.topic)
+        self.producer.open(context.partitionId())
+
+    def process(self, batch: pd.DataFrame) -> pd.DataFrame:
+        keep = batch["_in_band"].astype(bool)
+        self.producer.send([t.encode("utf-8") for t in batch.loc[~keep, "_text"]])
+        return batch.loc[keep, self.columns]
+
+    def close(self) -> None:
+        self.producer.close()
+
+
+def divert_with_flat_map(df: DataFrame, log_root: str, topic: str) -> DataFrame:
+    cols = df.columns
+    staged = df.select(*cols, band.in_band("temperature").alias("_in_band"),
+                       render_reading("Reading").alias("_text"))
+    return map_with(staged, DivertToTopic(log_root, topic, cols), df.schema)
+
+
+def udtf_divert(spark: SparkSession, folder: str, topic: str = "out_of_band") -> DataFrame:
+    """In-band readings returned by a user flat map that publishes the rest to a topic."""
+    log_root = scratch_path(spark, "topics")
+    return divert_with_flat_map(readings(spark, folder).select(*READING_OUT), log_root, topic)
+
+
+UDTF_DIVERT_SQL = f"SELECT * FROM thermo_readings WHERE {IN_BAND_SQL}"
+
+# -- pairwise reducer -----------------------------------------------------------
+
+
+class HottestEarliest(PairwiseReducer):
+    """Keeps the highest usable temperature and the earliest ts, blanking name and location."""
+
+    def reduce(self, before: dict, after: dict) -> dict:
+        temps = [t for t in (before["temperature"], after["temperature"]) if t is not None and t == t]
+        return {"seq": before["seq"], "device_id": before["device_id"],
+                "temperature": max(temps) if temps else None, "name": "",
+                "ts": min(before["ts"], after["ts"]), "location": ""}
+
+
+def udaf_reduce(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's readings folded in arrival order with a user pairwise reducer."""
+    df = readings(spark, folder).select("seq", "device_id", "temperature", "name", "ts", "location")
+    folded = fold_by_key(df, "device_id", "seq", HottestEarliest())
+    return folded.select("device_id", "temperature", "name", "ts", "location")
+
+
+UDAF_REDUCE_SQL = """
+SELECT device_id,
+       CASE WHEN count(*) = 1 THEN any_value(temperature)
+            ELSE max(CASE WHEN NOT isnan(temperature) THEN temperature END) END AS temperature,
+       CASE WHEN count(*) = 1 THEN any_value(name) ELSE '' END AS name,
+       CASE WHEN count(*) = 1 THEN any_value(ts) ELSE min(ts) END AS ts,
+       CASE WHEN count(*) = 1 THEN any_value(location) ELSE '' END AS location
+FROM thermo_readings GROUP BY device_id
+"""
+
+# -- user sink -----------------------------------------------------------------
+
+ROW_SINK_COLUMNS = ["seq", "device_id", "temperature", "name", "ts", "location"]
+ROW_SINK_SCHEMA = pa.schema([("seq", pa.int64()), ("device_id", pa.string()), ("temperature", pa.float64()),
+                             ("name", pa.string()), ("ts", pa.int64()), ("location", pa.string())])
+
+
+class KeyedRowSink(RichFunction):
+    """Writes rows to an external table keyed by ``seq``: one connection per task.
+
+    Here the table is a folder of per-task files (see ``TaskFileWriter``); reading
+    it resolves a key written more than once to one row.
+    """
+
+    arrow = True
+
+    def __init__(self, table_root: str):
+        self.table_root = table_root
+
+    def open(self, context) -> None:
+        self.connection = TaskFileWriter(self.table_root, ROW_SINK_SCHEMA)
+        self.connection.open(context.partitionId())
+        self.written = 0
+
+    def process(self, batch: pa.RecordBatch) -> None:
+        self.connection.write(pa.Table.from_batches([batch]))
+        self.written += batch.num_rows
+        return None
+
+    def close(self) -> None:
+        self.connection.close()
+
+
+def write_with_sink(df: DataFrame, sink: RichFunction) -> None:
+    """Run a user sink over every partition (an action; its output rows are discarded)."""
+    map_with(df, sink, "written long").write.format("noop").mode("overwrite").save()
+
+
+def read_keyed_rows(spark: SparkSession, table_root: str) -> DataFrame:
+    return spark.read.parquet(table_root).dropDuplicates(["seq"])
+
+
+def custom_row_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Abnormal readings written by a user sink to a table keyed by seq, read back after the job."""
+    root = scratch_path(spark, "row-sink")
+    abnormal = routing.filter_out_of_band(readings(spark, folder)).select(*ROW_SINK_COLUMNS)
+    write_with_sink(abnormal, KeyedRowSink(root))
+    return read_keyed_rows(spark, root)
+
+
+CUSTOM_ROW_SINK_SQL = f"""
+SELECT DISTINCT seq, device_id, temperature, name, ts, location FROM thermo_readings WHERE NOT {IN_BAND_SQL}
+"""
+
+# -- counters ------------------------------------------------------------------
+
+
+def screen_with_counters(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """Pass every reading on with its verdict while counting total, normal and abnormal."""
+    classified = routing.classify_band(df)
+    counters = Observation("screening")
+    observed = classified.observe(
+        counters, F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("verdict") == "normal").alias("normal"),
+        F.count_if(F.col("verdict") == "abnormal").alias("abnormal"))
+    return observed, counters
+
+
+def screening_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """The three counters reported when the pass-through job ends."""
+    passed, counters = screen_with_counters(readings(spark, folder))
+    passed.write.mode("overwrite").parquet(scratch_path(spark, "screened"))
+    m = counters.get
+    return spark.createDataFrame([(m["total"], m["normal"], m["abnormal"])],
+                                 "total long, normal long, abnormal long")
+
+
+SCREENING_COUNTERS_SQL = f"""
+SELECT count(*) AS total, count(*) FILTER (WHERE {IN_BAND_SQL}) AS normal,
+       count(*) FILTER (WHERE NOT {IN_BAND_SQL}) AS abnormal FROM thermo_readings
+"""
+
+# -- divert from the middle of a job --------------------------------------------
+
+
+def divert(df: DataFrame, log: TopicLog, topic: str, batch_id: int | str = 0) -> DataFrame:
+    """Publish out-of-band rows to ``topic`` (idempotent per batch id) and return the in-band rows."""
+    from gatewatch.sinks.topic import to_records
+
+    log.publish(to_records(routing.filter_out_of_band(df), topic, render_reading("Reading")), topic, batch_id)
+    return routing.filter_in_band(df)
+
+
+def divert_out_of_band(spark: SparkSession, folder: str, topic: str = "out_of_band") -> DataFrame:
+    log = TopicLog(scratch_path(spark, "topics"))
+    return divert(readings(spark, folder).select(*READING_OUT), log, topic)
+
+
+DIVERT_OUT_OF_BAND_SQL = UDTF_DIVERT_SQL
+
+# -- custom source ----------------------------------------------------------------
+
+
+def custom_reading_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored readings through the partitioned custom source, one partition per file."""
+    readings_source.register(spark)
+    return (spark.read.format(readings_source.SOURCE_NAME).option("path", folder)
+            .option("pattern", f"{tables.READINGS}.parquet").load())
+
+
+CUSTOM_READING_SOURCE_SQL = "SELECT * FROM thermo_readings"
+
+# -- delimited round trip ------------------------------------------------------------
+
+SCORE_SCHEMA = T.StructType([T.StructField("entry_id", T.LongType()), T.StructField("name", T.StringType()),
+                             T.StructField("score", T.DoubleType()), T.StructField("age", T.IntegerType())])
+
+
+def write_delimited(spark: SparkSession, folder: str, sep: str = "|", line_sep: str = "\n") -> DataFrame:
+    """Scores written as delimited text with the given separators, then read back."""
+    target = scratch_path(spark, "delimited")
+    files.write_delimited(tables.read_table(spark, folder, tables.SCORES).select("entry_id", "name", "score", "age"),
+                          target, sep, line_sep)
+    return files.read_delimited(spark, target, SCORE_SCHEMA, sep, line_sep)
+
+
+WRITE_DELIMITED_SQL = "SELECT entry_id, name, score, age FROM scores"
+
+# -- streams --------------------------------------------------------------------------
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def alert_travellers_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Change alerts per traveller from a stream of reading lines, state kept per name."""
+    lines = tables.stream_table(spark, folder, tables.READING_LINES)
+    parsed = parse.accepted(parse.parse_readings(lines, keep=["seq"]))
+    sink, checkpoint = _stream_paths(spark, "feed-alerts")
+    stream_jobs.run(stream_change_alerts(parsed), sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+ALERT_TRAVELLERS_FROM_FEED_SQL = f"""
+WITH c AS (
+  SELECT seq, name, device_id, temperature, lag(temperature) OVER (PARTITION BY name ORDER BY seq) AS previous
+  FROM ({ACCEPTED_LINES_SQL})),
+r AS (SELECT *, CASE WHEN temperature < 36.3::DOUBLE OR temperature > 37.2::DOUBLE THEN 'out_of_band'
+                     WHEN previous > 0 AND abs(temperature - previous) > 0.8::DOUBLE THEN 'jump' END AS reason FROM c)
+SELECT seq, name, device_id, temperature, previous, abs(temperature - previous) AS delta, reason
+FROM r WHERE reason IS NOT NULL
+"""
+
+
+def dedupe_replayed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading stream with replayed deliveries (same seq) passed once."""
+    stream = tables.stream_table(spark, folder, tables.READINGS)
+    unique = relational.drop_repeats(stream, ["seq"], "received_at", "1 hour")
+    sink, checkpoint = _stream_paths(spark, "dedupe")
+    stream_jobs.run(unique, sink, checkpoint)
+    return spark.read.parquet(sink).select(*READING_OUT)
+
+
+DEDUPE_REPLAYED_READINGS_SQL = "SELECT * FROM thermo_readings QUALIFY row_number() OVER (PARTITION BY seq) = 1"
+
+
+def word_count_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Final word totals of a streaming word count that emits changed totals per batch."""
+    lines = tables.stream_table(spark, folder, tables.TEXT_LINES)
+    root = scratch_path(spark, "word-totals")
+    store = stream_jobs.word_totals_to_store(spark, lines, f"{root}/store", f"{root}/checkpoint")
+    return store.read()
+
+
+def screen_topic_to_topic(spark: SparkSession, folder: str, topic: str = "screened") -> DataFrame:
+    """Out-of-band readings from the line topic, rendered and published to another topic."""
+    lines = tables.stream_table(spark, folder, tables.READING_LINES)
+    root = scratch_path(spark, "topic-job")
+    log = TopicLog(f"{root}/topics")
+    stream_jobs.publish_screened(spark, lines, log, topic, f"{root}/checkpoint")
+    return log.read(spark, topic).select("seq", "topic", "value")
+
+
+_SCREENED_SQL = f"""
+SELECT * FROM ({ACCEPTED_LINES_SQL}) WHERE temperature < 36.3::DOUBLE OR temperature > 37.2::DOUBLE
+"""
+_RENDER_SQL = ("'Reading(' || device_id || ',' || " + TEXT_SQL.format(c="temperature")
+               + " || ',' || name || ',' || CAST(ts AS VARCHAR) || ',' || location || ')'")
+
+SCREEN_TOPIC_TO_TOPIC_SQL = f"SELECT seq, 'screened' AS topic, encode({_RENDER_SQL}) AS value FROM ({_SCREENED_SQL})"
+
+
+def screen_topic_exactly_once(spark: SparkSession, folder: str, topic: str = "screened") -> DataFrame:
+    """The topic job with repeats removed and a stable record id per message."""
+    lines = tables.stream_table(spark, folder, tables.READING_LINES)
+    sink, checkpoint = _stream_paths(spark, "topic-once")
+    stream_jobs.publish_screened_once(lines, sink, checkpoint, topic)
+    return spark.read.parquet(sink).select("record_id", "topic", "value")
+
+
+SCREEN_TOPIC_EXACTLY_ONCE_SQL = f"""
+SELECT seq AS record_id, 'screened' AS topic, encode({_RENDER_SQL}) AS value FROM ({_SCREENED_SQL})
+QUALIFY row_number() OVER (PARTITION BY seq) = 1
+"""
+
+
+def screen_to_hash_store(spark: SparkSession, folder: str, hash_name: str = "out_of_band") -> DataFrame:
+    """Latest out-of-band reading per device+traveller field in a key-value hash."""
+    lines = tables.stream_table(spark, folder, tables.READING_LINES)
+    root = scratch_path(spark, "hash-store")
+    store = VersionedTable(spark, f"{root}/store", ["hash", "field"])
+    store.initialize(spark.createDataFrame([], "hash string, field string, value string, seq long"))
+    stream_jobs.merge_screened(spark, lines, store, stream_jobs.hash_entries(hash_name), f"{root}/checkpoint",
+                               how="latest")
+    return store.read().select("hash", "field", "value")
+
+
+SCREEN_TO_HASH_STORE_SQL = f"""
+SELECT 'out_of_band' AS hash, device_id || name AS field, {_RENDER_SQL} AS value FROM ({_SCREENED_SQL})
+QUALIFY row_number() OVER (PARTITION BY device_id || name ORDER BY seq DESC) = 1
+"""
+
+
+def screen_to_search_index(spark: SparkSession, folder: str, index: str = "readings",
+                           doc_type: str = "traveller") -> DataFrame:
+    """Latest out-of-band reading per device and traveller as an all-string document."""
+    lines = tables.stream_table(spark, folder, tables.READING_LINES)
+    root = scratch_path(spark, "search-index")
+    store = VersionedTable(spark, f"{root}/store", ["doc_id"])
+    store.initialize(spark.createDataFrame(
+        [], "index_name string, doc_type string, doc_id string, source map<string,string>, seq long"))
+    stream_jobs.merge_screened(spark, lines, store, stream_jobs.index_documents(index, doc_type),
+                               f"{root}/checkpoint", how="latest")
+    return store.read().select("index_name", "doc_type", "doc_id", "source")
+
+
+SCREEN_TO_SEARCH_INDEX_SQL = f"""
+SELECT 'readings' AS index_name, 'traveller' AS doc_type, device_id || '→' || name AS doc_id,
+       MAP {{'id': device_id, 'temperature': {TEXT_SQL.format(c='temperature')}, 'name': name,
+            'timestamp': CAST(ts AS VARCHAR), 'location': location}} AS source
+FROM ({_SCREENED_SQL})
+QUALIFY row_number() OVER (PARTITION BY device_id || '→' || name ORDER BY seq DESC) = 1
+"""
+
+
+def _screen_to_table(spark: SparkSession, folder: str, how: str) -> DataFrame:
+    lines = tables.stream_table(spark, folder, tables.READING_LINES)
+    root = scratch_path(spark, f"table-{how}")
+    store = VersionedTable(spark, f"{root}/store", ["device_id", "name"])
+    store.initialize(tables.read_table(spark, folder, tables.ALERT_STORE)
+                     .select("device_id", "name", "temperature", "ts", "location"))
+    stream_jobs.merge_screened(spark, lines, store, stream_jobs.table_rows, f"{root}/checkpoint", how=how)
+    return store.read().select("device_id", "name", "temperature", "ts", "location")
+
+
+def screen_update_insert_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert table after merging the latest out-of-band readings: update, else insert."""
+    return _screen_to_table(spark, folder, "update_insert")
+
+
+def screen_upsert_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert table after one insert-or-update per key."""
+    return _screen_to_table(spark, folder, "upsert")
+
+
+SCREEN_STORE_MERGE_SQL = f"""
+WITH k AS (SELECT device_id, name, temperature, ts, location FROM ({_SCREENED_SQL})
+           QUALIFY row_number() OVER (PARTITION BY device_id, name ORDER BY seq DESC) = 1)
+SELECT device_id, name, temperature, ts, location FROM alert_store a
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.device_id = a.device_id AND k.name = a.name)
+UNION ALL SELECT * FROM k
+"""
+
+
+def enrich_feed_changing_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Registration lines streamed and labelled with the latest code update received so far.
+
+    Each micro-batch is joined as-of against the update log (append-only, in
+    arrival order), so a replayed batch gives the same labels.
+    """
+    feed = tables.stream_table(spark, folder, tables.PASSENGER_FEED)
+    updates_path = tables.table_path(folder, tables.CODE_UPDATES)
+    root = scratch_path(spark, "changing-codes")
+    out = f"{root}/out"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        regs = parse.accepted(parse.parse_passengers(batch, keep=["seq"]))
+        updates = spark.read.parquet(updates_path)
+        labelled = joins.lookup_as_of(regs, updates, "gender_code", "seq", "label", "label", update_key="code")
+        (labelled.select("seq", "passenger_id", "name", "label", "address")
+         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+
+    stream_jobs.run_batches(feed, handle, f"{root}/checkpoint")
+    return spark.read.parquet(f"{out}/batch=*").select("seq", "passenger_id", "name", "label", "address")
+
+
+ENRICH_FEED_CHANGING_CODES_SQL = f"""
+SELECT p.seq, passenger_id, name, coalesce(u.label, '×') AS label, address
+FROM (SELECT * FROM ({PARSED_PASSENGERS_SQL}) WHERE reason IS NULL) p
+ASOF LEFT JOIN code_updates u ON p.gender_code = u.code AND p.seq >= u.seq
+"""
+
+__all__ = ["PARSED_LINES_SQL", "accepted_registrations"]
