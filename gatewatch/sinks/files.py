@@ -35,11 +35,16 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", line_sep: str = "\
        .csv(path))
 
 
+# Marker the reader returns for an unquoted empty field, so that it reads as null while a
+# quoted empty field ("") reads as an empty string.
+_NULL_MARKER = "\u0000null\u0000"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
                    line_sep: str = "\n") -> DataFrame:
     """Read back what :func:`write_delimited` wrote, with the same separators and schema."""
     return (spark.read.schema(schema)
             .option("sep", sep).option("lineSep", line_sep).option("header", "false")
-            .option("quote", '"').option("escape", '"').option("nullValue", "")
+            .option("quote", '"').option("escape", '"').option("nullValue", _NULL_MARKER)
             .option("emptyValue", "").option("multiLine", "true").option("mode", "FAILFAST")
             .csv(path))

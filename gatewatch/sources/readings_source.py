@@ -36,12 +36,16 @@ class FilePartition(InputPartition):
         self.path = path
 
 
-def _read_file(path: str, columns: list[str]) -> Iterator:
+def _read_file(path: str, schema: StructType) -> Iterator:
+    """Arrow record batches of one file, cast to the source's schema."""
+    import pyarrow as pa
     import pyarrow.parquet as pq
+    from pyspark.sql.pandas.types import to_arrow_schema
 
+    target = to_arrow_schema(schema)
     handle = pq.ParquetFile(path)
-    for batch in handle.iter_batches(batch_size=8192, columns=columns):
-        yield batch
+    for batch in handle.iter_batches(batch_size=8192, columns=target.names):
+        yield from pa.Table.from_batches([batch]).cast(target).to_batches()
 
 
 class StoredReadingsReader(DataSourceReader):
@@ -54,7 +58,7 @@ class StoredReadingsReader(DataSourceReader):
         return [FilePartition(p) for p in _list_files(self.path, self.pattern)]
 
     def read(self, partition: FilePartition):
-        yield from _read_file(partition.path, [f.name for f in self.schema.fields])
+        yield from _read_file(partition.path, self.schema)
 
 
 class StoredReadingsStreamReader(DataSourceStreamReader):
@@ -74,7 +78,7 @@ class StoredReadingsStreamReader(DataSourceStreamReader):
         return [FilePartition(p) for p in files[start["files"]:end["files"]]]
 
     def read(self, partition: FilePartition):
-        yield from _read_file(partition.path, [f.name for f in self.schema.fields])
+        yield from _read_file(partition.path, self.schema)
 
     def commit(self, end: dict) -> None:
         pass
