@@ -81,8 +81,12 @@ def parse_lines(df: DataFrame, fields: list[FieldSpec], line: str = "line",
     for spec, value in zip(fields, typed):
         if spec.reason:
             reason = reason.when(value.isNull(), F.lit(spec.reason))
-    staged = src.select(*keep, F.col(line), *[v.alias(f"_f{i}") for i, v in enumerate(typed)],
-                        reason.alias("reason"))
+    # The typed fields are produced once per line inside one struct and released by
+    # ``inline``: a generator is a barrier that keeps later filters on the parsed
+    # columns from being pushed below it and re-evaluating the split and regexes.
+    parsed = F.struct(*[v.alias(f"_f{i}") for i, v in enumerate(typed)], reason.alias("reason"))
+    staged = (src.select(*keep, F.col(line), parsed.alias("_parsed"))
+                 .select(*keep, F.col(line), F.inline(F.array("_parsed"))))
     accepted = F.col("reason").isNull()
     return staged.select(*keep, F.col(line),
                          *[F.when(accepted, F.col(f"_f{i}")).alias(spec.name) for i, spec in enumerate(fields)],

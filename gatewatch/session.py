@@ -10,13 +10,18 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC so that days and hours are UTC calendar
 # units, adaptive execution for runtime re-planning (partition coalescing,
-# skew-join splitting, broadcast conversion from measured sizes).
+# skew-join splitting, broadcast conversion from measured sizes), and streaming
+# state kept in RocksDB on local disk with changelog checkpoints, so keyed state
+# is not bounded by executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
