@@ -7,17 +7,17 @@ from gatewatch.operators import alerts, joins, parse, relational, routing, runni
 from gatewatch.functions.render import render_reading
 from gatewatch.tables import READING_SCHEMA
 
-# Nine gate readings: id, temperature, name, timestamp, location; seq is the line number.
+# Nine made-up gate readings: id, temperature, name, timestamp, location; seq is arrival order.
 SAMPLE = [
-    (1, "raytek_3", 37.889, "leslie", 1582641130, "北京西站-地铁站"),
-    (2, "raytek_1", 36.3, "jack", 1582641121, "北京西站-北广场"),
-    (3, "raytek_3", 36.389, "john", 1582641123, "北京西站-地铁站"),
-    (4, "raytek_9", 37.3, "tom", 1582641124, "北京西站-公交车站"),
-    (5, "raytek_2", 35.4, "leon", 1582641127, "北京西站北广场3号停车场"),
-    (6, "raytek_3", 36.4, "kate", 1582641128, "北京西站-东5号停车场"),
-    (7, "raytek_3", 36.389, "alice", 1582641129, "北京西站南广场-公交站"),
-    (8, "raytek_2", 37.777, "john", 1582641131, "北京西站北广场3号停车场"),
-    (9, "raytek_9", 39.888, "tom", 1582641166, "北京西站-南广场"),
+    (1, "gate_3", 37.889, "lena", 1582641130, "Metro Hall"),
+    (2, "gate_1", 36.3, "jonas", 1582641121, "North Plaza"),
+    (3, "gate_3", 36.389, "ivo", 1582641123, "Metro Hall"),
+    (4, "gate_9", 37.3, "tara", 1582641124, "Bus Bay"),
+    (5, "gate_2", 35.4, "lars", 1582641127, "Car Park 3"),
+    (6, "gate_3", 36.4, "kim", 1582641128, "East Car Park 5"),
+    (7, "gate_3", 36.389, "ada", 1582641129, "South Bus Stop"),
+    (8, "gate_2", 37.777, "ivo", 1582641131, "Car Park 3"),
+    (9, "gate_9", 39.888, "tara", 1582641166, "南广场"),
 ]
 SCHEMA = "seq long, device_id string, temperature double, name string, ts long, location string"
 
@@ -49,7 +49,7 @@ def test_band_edges(spark):
 def test_running_max_keeps_first_fields(sample):
     rows = running.running_extreme_per_device(sample, "max", "max_temperature", n_buckets=3).orderBy("seq").collect()
     assert [r.max_temperature for r in rows] == [37.889, 36.3, 37.889, 37.3, 35.4, 37.889, 37.889, 37.777, 39.888]
-    assert rows[7].name == "leon"
+    assert rows[7].name == "lars"
 
 
 def test_running_reduce_final(sample):
@@ -57,23 +57,23 @@ def test_running_reduce_final(sample):
     last = {}
     for r in sorted(rows, key=lambda r: r.seq):
         last[r.device_id] = r
-    assert (last["raytek_2"].temperature, last["raytek_2"].ts) == (37.777, 1582641127)
-    assert (last["raytek_3"].temperature, last["raytek_3"].ts) == (37.889, 1582641123)
-    assert last["raytek_1"].name == "jack" and last["raytek_2"].name == ""
+    assert (last["gate_2"].temperature, last["gate_2"].ts) == (37.777, 1582641127)
+    assert (last["gate_3"].temperature, last["gate_3"].ts) == (37.889, 1582641123)
+    assert last["gate_1"].name == "jonas" and last["gate_2"].name == ""
 
 
 def test_tumbling_time_windows(sample):
     got = {(r.device_id, int(r.window_start.timestamp()) - 1582641100, r.seq)
            for r in windows.time_window_best(sample, "4 seconds").collect()}
-    assert got == {("raytek_1", 20, 2), ("raytek_2", 24, 5), ("raytek_2", 28, 8), ("raytek_3", 20, 3),
-                   ("raytek_3", 28, 1), ("raytek_9", 24, 4), ("raytek_9", 64, 9)}
+    assert got == {("gate_1", 20, 2), ("gate_2", 24, 5), ("gate_2", 28, 8), ("gate_3", 20, 3),
+                   ("gate_3", 28, 1), ("gate_9", 24, 4), ("gate_9", 64, 9)}
 
 
 def test_count_windows(sample, spark):
     third = windows.count_window_best(sample, 3, 3, n_buckets=2).collect()
-    assert [(r.device_id, r.seq) for r in third] == [("raytek_3", 1)]
+    assert [(r.device_id, r.seq) for r in third] == [("gate_3", 1)]
     sliding = sorted((r.device_id, r.fire_position, r.seq) for r in windows.count_window_best(sample, 5, 2).collect())
-    assert sliding == [("raytek_2", 2, 8), ("raytek_3", 2, 1), ("raytek_3", 4, 1), ("raytek_9", 2, 9)]
+    assert sliding == [("gate_2", 2, 8), ("gate_3", 2, 1), ("gate_3", 4, 1), ("gate_9", 2, 9)]
     tie = windows.count_window_best(readings(spark, [37.0, 37.0, 36.5]), 3, 3).collect()
     assert [r.seq for r in tie] == [2]
     evict = windows.count_window_best(readings(spark, [39.0, 38.0, 36.1, 36.2, 36.3, 36.4, 36.5, 36.6]), 5, 2)
@@ -99,16 +99,16 @@ def test_sample_alerts(sample):
 
 
 def test_render_and_documents(sample):
-    row = sample.filter("seq = 9").select(render_reading("Raytek").alias("t")).first()
-    assert row.t == "Raytek(raytek_9,39.888,tom,1582641166,北京西站-南广场)"
+    row = sample.filter("seq = 9").select(render_reading("Reading").alias("t")).first()
+    assert row.t == "Reading(gate_9,39.888,tara,1582641166,南广场)"
 
 
 def test_lookups_and_misses(spark):
-    students = spark.createDataFrame([(101, "jackson", 1, "上海"), (104, "jone", 2, "天津"), (108, "leon", 1, "重庆"),
+    students = spark.createDataFrame([(101, "mira", 1, "Harbour Rd"), (104, "olek", 2, "Mill Lane"), (108, "lars", 1, "青砚路"),
                                       (110, "x", 3, "y")], "id int, name string, gender_code int, address string")
-    codes = spark.createDataFrame([(1, "男"), (2, "女")], "code int, label string")
+    codes = spark.createDataFrame([(1, "M"), (2, "F")], "code int, label string")
     inner = joins.join_inner(students, codes, "gender_code", "code").select("id", "label").collect()
-    assert sorted((r.id, r.label) for r in inner) == [(101, "男"), (104, "女"), (108, "男")]
+    assert sorted((r.id, r.label) for r in inner) == [(101, "M"), (104, "F"), (108, "M")]
     looked = joins.lookup(students, codes, "gender_code", "code", "label", "label").collect()
     assert {r.id: r.label for r in looked}[110] == "×"
     right = joins.join_outer(codes, students, "code", "gender_code", "right").collect()
