@@ -9,7 +9,6 @@ neither repeats nor skips rows; stopping the query simply stops planning.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
@@ -21,13 +20,29 @@ from gatewatch.tables import READING_SCHEMA
 SOURCE_NAME = "stored_readings"
 
 
+def _filesystem(path: str):
+    from pyarrow import fs
+
+    if "://" in path and not path.startswith("file:"):
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
+
+
 def _list_files(path: str, pattern: str) -> list[str]:
+    """Files directly in ``path`` whose names match ``pattern``, in sorted order (or ``path`` itself)."""
     import fnmatch
 
-    if os.path.isfile(path):
+    from pyarrow import fs
+
+    filesystem, base = _filesystem(path)
+    info = filesystem.get_file_info(base)
+    if info.type == fs.FileType.File:
         return [path]
-    names = sorted(n for n in os.listdir(path) if fnmatch.fnmatch(n, pattern))
-    return [os.path.join(path, n) for n in names if os.path.isfile(os.path.join(path, n))]
+    entries = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
+    prefix = path.rstrip("/")
+    names = sorted(e.base_name for e in entries
+                   if e.type == fs.FileType.File and fnmatch.fnmatch(e.base_name, pattern))
+    return [f"{prefix}/{n}" for n in names]
 
 
 class FilePartition(InputPartition):
@@ -43,7 +58,8 @@ def _read_file(path: str, schema: StructType) -> Iterator:
     from pyspark.sql.pandas.types import to_arrow_schema
 
     target = to_arrow_schema(schema)
-    handle = pq.ParquetFile(path)
+    filesystem, local = _filesystem(path)
+    handle = pq.ParquetFile(filesystem.open_input_file(local))
     for batch in handle.iter_batches(batch_size=8192, columns=target.names):
         yield from pa.Table.from_batches([batch]).cast(target).to_batches()
 

@@ -157,3 +157,37 @@ def test_delimited_round_trip_with_odd_values(spark, sep):
     files.write_delimited(df, path, sep, "\n")
     back = files.read_delimited(spark, path, jobs.SCORE_SCHEMA, sep, "\n")
     assert sorted(back.collect(), key=lambda r: r.entry_id) == sorted(df.collect(), key=lambda r: r.entry_id)
+
+
+def test_stream_windows_match_batch_for_closed_windows(spark):
+    from gatewatch.operators import windows
+    from gatewatch.streaming.operators import stream_window_best
+
+    temps = [36.5, 37.9, 36.1, 38.2, 36.6, 36.7, 39.1, 36.2]
+    rows = [(i + 1, "d" if i % 3 else "e", t, "n", 1000 + 3 * i, "x", None) for i, t in enumerate(temps)]
+    df = spark.createDataFrame(rows, READING_SCHEMA)
+    root = scratch_path(spark, "stream-windows")
+    for i, (lo, hi) in enumerate([(1, 4), (5, 8)]):
+        df.filter((F.col("seq") >= lo) & (F.col("seq") <= hi)).write.parquet(f"{root}/in/round-{i}")
+        stream = spark.readStream.schema(READING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        stream_jobs.run(stream_window_best(stream, "4 seconds", delay="0 seconds"), f"{root}/out", f"{root}/cp")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
+    expected = sorted(tuple(r) for r in windows.time_window_best(df, "4 seconds").collect())
+    assert got and set(got) <= set(expected)
+    # Windows that ended before the last watermark are final and all present.
+    closed_before = max(r.window_end for r in spark.read.parquet(f"{root}/out").collect())
+    assert [r for r in expected if r[2] <= closed_before] == got
+
+
+def test_stream_counters_count_each_batch_once(spark):
+    from gatewatch.streaming.operators import count_screened_stream
+
+    df = spark.createDataFrame(READING_ROWS, READING_SCHEMA)
+    root = scratch_path(spark, "stream-counters")
+    for i, (lo, hi) in enumerate([(1, 3), (4, 6)]):
+        df.filter((F.col("seq") >= lo) & (F.col("seq") <= hi)).write.parquet(f"{root}/in/round-{i}")
+        stream = spark.readStream.schema(READING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        totals = count_screened_stream(spark, stream, f"{root}/counters", f"{root}/cp", f"{root}/passed")
+    row = totals.first()
+    assert (row.total, row.normal, row.abnormal) == (6, 2, 4)
+    assert spark.read.parquet(f"{root}/passed/batch=*").count() == 6
