@@ -19,8 +19,8 @@ from gatewatch.functions.render import render_reading
 from gatewatch.functions.user import (EqualsPredicate, PairwiseReducer, RichFunction, filter_by,
                                       fold_by_key, map_with)
 from gatewatch.operators import joins, parse, relational, routing
-from gatewatch.plans.feeds import ACCEPTED_LINES_SQL, PARSED_LINES_SQL
-from gatewatch.plans.passengers import PARSED_PASSENGERS_SQL, accepted_registrations
+from gatewatch.plans.feeds import ACCEPTED_LINES_SQL
+from gatewatch.plans.passengers import PARSED_PASSENGERS_SQL
 from gatewatch.plans.readings import IN_BAND_SQL, READING_OUT, TEXT_SQL, readings
 from gatewatch.session import scratch_path
 from gatewatch.sinks import files
@@ -468,5 +468,3 @@ SELECT p.seq, passenger_id, name, coalesce(u.label, '×') AS label, address
 FROM (SELECT * FROM ({PARSED_PASSENGERS_SQL}) WHERE reason IS NULL) p
 ASOF LEFT JOIN code_updates u ON p.gender_code = u.code AND p.seq >= u.seq
 """
-
-__all__ = ["PARSED_LINES_SQL", "accepted_registrations"]
