@@ -30,7 +30,9 @@ def device_sum_max_min(df: DataFrame, device: str = "device_id", temp: str = "te
 
 def hottest_per_device(df: DataFrame, device: str = "device_id", temp: str = "temperature",
                        payload: tuple[str, ...] = ("seq", "temperature", "name", "ts", "location")) -> DataFrame:
-    best = F.max_by(F.struct(*payload), F.struct(F.col(temp).alias("_t"), F.col("seq").alias("_o")))
+    from gatewatch.operators.windows import hottest
+
+    best = hottest(payload, temp, "seq")
     return (df.filter(band.usable(temp)).groupBy(device).agg(best.alias("_b"))
               .select(device, *[F.col(f"_b.{c}").alias(c) for c in payload]))
 

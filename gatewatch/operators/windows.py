@@ -25,9 +25,13 @@ def event_time(ts: str = "ts") -> Column:
 
 def hottest(payload: tuple[str, ...] = READING_PAYLOAD, temp: str = "temperature",
             tie: str = "seq") -> Column:
-    """The whole reading with the highest temperature; on a tie the larger ``tie`` wins."""
-    ordering = F.struct(F.col(temp).alias("_t"), F.col(tie).alias("_o"))
-    return F.max_by(F.struct(*payload), ordering)
+    """The whole reading with the highest temperature; on a tie the larger ``tie`` wins.
+
+    Structs compare field by field, so the maximum of ``(temperature, tie, payload)``
+    is that reading; the result struct holds the payload fields by name.
+    """
+    rest = [c for c in payload if c not in (temp, tie)]
+    return F.max(F.struct(F.col(temp).alias(temp), F.col(tie).alias(tie), *rest))
 
 
 def time_window_best(df: DataFrame, size: str, slide: str | None = None, device: str = "device_id",
@@ -73,8 +77,6 @@ def count_window_best(df: DataFrame, size: int, slide: int, device: str = "devic
     exploded = numbered.select(device, "_pos", *payload, F.explode(fires).alias("fire_position"))
     members = exploded.filter(F.col("fire_position") >= F.col("_pos"))
     agg = members.groupBy(device, "fire_position").agg(
-        F.max("_pos").alias("_last"),
-        F.max_by(F.struct(*payload), F.struct(F.col(temp).alias("_t"), F.col("_pos").alias("_o")))
-         .alias("_best"))
+        F.max("_pos").alias("_last"), hottest(tuple(payload) + ("_pos",), temp, "_pos").alias("_best"))
     return (agg.filter(F.col("_last") == F.col("fire_position"))
                .select(device, "fire_position", *[F.col(f"_best.{c}").alias(c) for c in payload]))
