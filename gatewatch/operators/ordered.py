@@ -25,10 +25,13 @@ BUCKET = "_bucket"
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Enough ranges that a key holding most rows still spreads over every shuffle partition."""
+    """Enough ranges that a key holding most rows still spreads over every shuffle
+    partition, and at least two per input split, so that one (key, range) holds no
+    more than about half a split of input even if one key held every row."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(64, 4 * parts)
+    splits = df.rdd.getNumPartitions()
+    return max(64, 4 * parts, 2 * splits)
 
 
 def add_order_buckets(df: DataFrame, order: str, n_buckets: int | None = None) -> DataFrame:
