@@ -29,7 +29,7 @@ from gatewatch.sinks.task_files import TaskFileWriter
 from gatewatch.sinks.topic import TopicLog
 from gatewatch.sources import readings_source
 from gatewatch.streaming import jobs as stream_jobs
-from gatewatch.streaming.state import stream_change_alerts
+from gatewatch.streaming.batched import change_alerts_by_batch
 
 # -- user predicate ---------------------------------------------------------
 
@@ -302,12 +302,15 @@ def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def alert_travellers_from_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Change alerts per traveller from a stream of reading lines, state kept per name."""
+    """Change alerts per traveller from a stream of reading lines.
+
+    The last temperature per name is kept as a keyed state table that each
+    micro-batch reads and updates set-based (see ``streaming.batched``).
+    """
     lines = tables.stream_table(spark, folder, tables.READING_LINES)
     parsed = parse.accepted(parse.parse_readings(lines, keep=["seq"]))
-    sink, checkpoint = _stream_paths(spark, "feed-alerts")
-    stream_jobs.run(stream_change_alerts(parsed), sink, checkpoint)
-    return spark.read.parquet(sink)
+    root = scratch_path(spark, "feed-alerts")
+    return change_alerts_by_batch(spark, parsed, f"{root}/out", f"{root}/state", f"{root}/checkpoint")
 
 
 ALERT_TRAVELLERS_FROM_FEED_SQL = f"""

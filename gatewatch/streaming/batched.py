@@ -1,0 +1,76 @@
+"""Change alerts on a stream, computed set-based per micro-batch.
+
+The keyed-state form (:mod:`gatewatch.streaming.state`) calls Python once per
+key per micro-batch, which costs about half a millisecond per key. This form
+keeps the same state — the last counted temperature per name — as a keyed
+table and computes each micro-batch with JVM-side operators:
+
+1. The batch's alerts come from the skew-proof "previous row" scan
+   (:func:`gatewatch.operators.ordered.previous_value`).
+2. Only the first row of each name in the batch lacks a previous value; those
+   rows alone are joined with the state table.
+3. Alerts are written to a folder named by batch id, then the state's new
+   version is committed under the same id. A replayed batch either finds its
+   id committed and is skipped, or recomputes from the unchanged prior state
+   and replaces its own output, so no alert is lost or repeated.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gatewatch.functions import band
+from gatewatch.operators.alerts import ALERT_COLUMNS, JUMP_THRESHOLD, alert_rule
+from gatewatch.operators.ordered import previous_value
+from gatewatch.sinks.stores import VersionedTable, latest_by_key
+from gatewatch.streaming.jobs import run_batches
+
+STATE_SCHEMA = "name string, last_seq long, last_temperature double"
+
+
+def alerts_with_state(batch: DataFrame, prior: DataFrame, threshold: float = JUMP_THRESHOLD,
+                      positive_previous: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Alerts of one batch given the prior state; returns ``(alerts, new state rows)``."""
+    counted = (batch.filter(F.col("name").isNotNull() & band.usable("temperature"))
+                    .select("seq", "name", "device_id", "temperature"))
+    with_prev = previous_value(counted, ["name"], ["seq"], "temperature", "previous")
+    firsts = with_prev.filter(F.col("previous").isNull()).drop("previous")
+    carried = (firsts.join(prior.select("name", F.col("last_temperature").alias("previous")), "name", "left")
+                     .select(*with_prev.columns))
+    rows = with_prev.filter(F.col("previous").isNotNull()).unionByName(carried)
+    t, p = F.col("temperature"), F.col("previous")
+    reasoned = rows.withColumn("reason", alert_rule(t, p, threshold, positive_previous))
+    alerts = (reasoned.filter(F.col("reason").isNotNull())
+                      .withColumn("delta", F.abs(t - p)).select(*ALERT_COLUMNS))
+    latest = latest_by_key(counted.select("name", F.col("seq").alias("last_seq"),
+                                          F.col("temperature").alias("last_temperature")),
+                           ["name"], "last_seq")
+    return alerts, latest
+
+
+def change_alerts_by_batch(spark: SparkSession, stream: DataFrame, out_root: str, state_root: str,
+                           checkpoint: str, threshold: float = JUMP_THRESHOLD, positive_previous: bool = True,
+                           trigger: dict | None = None) -> DataFrame:
+    """Run the stream to completion (or until stopped) and return all alerts written so far."""
+    state = VersionedTable(spark, state_root, ["name"])
+    if state.current_version() is None:
+        state.initialize(spark.createDataFrame([], STATE_SCHEMA))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch-{batch_id}"
+        if tag in state.committed_batches():
+            return
+        # The batch feeds three jobs (range bounds, alerts, new state); keep it for them.
+        kept = batch.persist()
+        try:
+            alerts, latest = alerts_with_state(kept, state.read(), threshold, positive_previous)
+            alerts.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+            state.merge(latest, tag, how="upsert")
+        finally:
+            kept.unpersist()
+
+    run_batches(stream, handle, checkpoint, trigger)
+    return spark.read.schema(
+        "seq long, name string, device_id string, temperature double, previous double, delta double, "
+        "reason string").parquet(f"{out_root}/batch=*")

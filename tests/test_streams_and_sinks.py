@@ -191,3 +191,20 @@ def test_stream_counters_count_each_batch_once(spark):
     row = totals.first()
     assert (row.total, row.normal, row.abnormal) == (6, 2, 4)
     assert spark.read.parquet(f"{root}/passed/batch=*").count() == 6
+
+
+def test_batched_alert_stream_matches_batch_across_cuts(spark):
+    from gatewatch.streaming.batched import change_alerts_by_batch
+
+    temps = [36.3, 37.1, 35.5, 36.3, 39.0, 36.5, 0.0, 36.5, 36.6, 37.9, float("nan"), 36.4]
+    rows = [(i + 1, "d", t, "n" if i % 2 else "m", 100 + i, "x", None) for i, t in enumerate(temps)]
+    rows.append((13, "d", 38.0, None, 200, "x", None))
+    df = spark.createDataFrame(rows, READING_SCHEMA)
+    expected = sorted(tuple(r) for r in alerts.change_alerts(df, n_buckets=3).collect())
+    root = scratch_path(spark, "batched-cuts")
+    got = None
+    for i, (lo, hi) in enumerate([(1, 2), (3, 3), (4, 9), (10, 13)]):
+        df.filter((F.col("seq") >= lo) & (F.col("seq") <= hi)).write.parquet(f"{root}/in/round-{i}")
+        stream = spark.readStream.schema(READING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        got = change_alerts_by_batch(spark, stream, f"{root}/out", f"{root}/state", f"{root}/cp")
+    assert sorted(tuple(r) for r in got.collect()) == expected
