@@ -24,6 +24,7 @@ from gatewatch.plans.passengers import PARSED_PASSENGERS_SQL
 from gatewatch.plans.readings import IN_BAND_SQL, READING_OUT, TEXT_SQL, readings
 from gatewatch.session import scratch_path
 from gatewatch.sinks import files
+from gatewatch.sinks.clients import read_file_store
 from gatewatch.sinks.stores import VersionedTable
 from gatewatch.sinks.task_files import TaskFileWriter
 from gatewatch.sinks.topic import TopicLog
@@ -380,11 +381,10 @@ def screen_to_hash_store(spark: SparkSession, folder: str, hash_name: str = "out
     """Latest out-of-band reading per device+traveller field in a key-value hash."""
     lines = tables.stream_table(spark, folder, tables.READING_LINES)
     root = scratch_path(spark, "hash-store")
-    store = VersionedTable(spark, f"{root}/store", ["hash", "field"])
-    store.initialize(spark.createDataFrame([], "hash string, field string, value string, seq long"))
-    stream_jobs.merge_screened(spark, lines, store, stream_jobs.hash_entries(hash_name), f"{root}/checkpoint",
-                               how="latest")
-    return store.read().select("hash", "field", "value")
+    keys = ["hash", "field"]
+    stream_jobs.write_screened(spark, lines, stream_jobs.hash_entries(hash_name), keys, f"{root}/store",
+                               f"{root}/checkpoint")
+    return read_file_store(spark, f"{root}/store", keys, "seq").select("hash", "field", "value")
 
 
 SCREEN_TO_HASH_STORE_SQL = f"""
@@ -398,12 +398,10 @@ def screen_to_search_index(spark: SparkSession, folder: str, index: str = "readi
     """Latest out-of-band reading per device and traveller as an all-string document."""
     lines = tables.stream_table(spark, folder, tables.READING_LINES)
     root = scratch_path(spark, "search-index")
-    store = VersionedTable(spark, f"{root}/store", ["doc_id"])
-    store.initialize(spark.createDataFrame(
-        [], "index_name string, doc_type string, doc_id string, source map<string,string>, seq long"))
-    stream_jobs.merge_screened(spark, lines, store, stream_jobs.index_documents(index, doc_type),
-                               f"{root}/checkpoint", how="latest")
-    return store.read().select("index_name", "doc_type", "doc_id", "source")
+    stream_jobs.write_screened(spark, lines, stream_jobs.index_documents(index, doc_type), ["doc_id"],
+                               f"{root}/store", f"{root}/checkpoint")
+    return read_file_store(spark, f"{root}/store", ["doc_id"], "seq").select("index_name", "doc_type", "doc_id",
+                                                                             "source")
 
 
 SCREEN_TO_SEARCH_INDEX_SQL = f"""

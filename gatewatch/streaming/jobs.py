@@ -104,6 +104,22 @@ def merge_screened(spark: SparkSession, lines: DataFrame, store: VersionedTable,
     run_batches(screened(lines), handle, checkpoint, trigger)
 
 
+def write_screened(spark: SparkSession, lines: DataFrame, to_rows: Callable[[DataFrame], DataFrame],
+                   keys: list[str], store_root: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Write the latest kept reading per store key of each batch through per-task store clients.
+
+    Here the clients are file-backed stand-ins under ``store_root``, one folder per batch
+    id; pass a Redis or bulk-index client factory to write to a live store instead.
+    """
+    from gatewatch.sinks.clients import arrow_schema, file_client_factory, write_with_client
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = latest_by_key(to_rows(batch), keys, "seq")
+        write_with_client(rows, file_client_factory(f"{store_root}/batch={batch_id}", arrow_schema(rows)))
+
+    run_batches(screened(lines), handle, checkpoint, trigger)
+
+
 def hash_entries(hash_name: str) -> Callable[[DataFrame], DataFrame]:
     def to_rows(df: DataFrame) -> DataFrame:
         return df.select(F.lit(hash_name).alias("hash"), F.concat("device_id", "name").alias("field"),

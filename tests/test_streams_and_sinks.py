@@ -208,3 +208,22 @@ def test_batched_alert_stream_matches_batch_across_cuts(spark):
         stream = spark.readStream.schema(READING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/in")
         got = change_alerts_by_batch(spark, stream, f"{root}/out", f"{root}/state", f"{root}/cp")
     assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+def test_client_store_replay_leaves_content_unchanged(spark):
+    from gatewatch.sinks.clients import read_file_store
+
+    # Made-up gate messages; two out-of-band readings for the same field, then a replay.
+    rows = [(1, "t", None, "d,39.0,ann,5,x"), (2, "t", None, "d,35.0,ann,1,y"), (3, "t", None, "d,36.5,ann,9,z"),
+            (4, "t", None, "e,38.0,bo,2,w")]
+    schema = "seq long, topic string, received_at timestamp, line string"
+    df = spark.createDataFrame(rows, schema)
+    root = scratch_path(spark, "client-store")
+    df.write.parquet(f"{root}/in")
+    keys = ["hash", "field"]
+    for attempt in range(2):
+        stream = spark.readStream.schema(schema).parquet(f"{root}/in")
+        stream_jobs.write_screened(spark, stream, stream_jobs.hash_entries("out_of_band"), keys,
+                                   f"{root}/store", f"{root}/cp-{attempt}")
+        got = sorted((r.field, r.value) for r in read_file_store(spark, f"{root}/store", keys, "seq").collect())
+        assert got == [("dann", "Reading(d,35.0,ann,1,y)"), ("ebo", "Reading(e,38.0,bo,2,w)")]
