@@ -117,10 +117,14 @@ class PairwiseReducer:
         raise NotImplementedError
 
 
+# Rows folded per pandas group at most (about); larger keys are cut into order ranges.
+FOLD_ROWS_PER_GROUP = 200_000
+
+
 def fold_by_key(df: DataFrame, key: str, order: str, reducer: PairwiseReducer,
-                n_buckets: int | None = None) -> DataFrame:
+                rows_per_group: int = FOLD_ROWS_PER_GROUP) -> DataFrame:
     """The fold of each key's rows in ``order`` with a user pairwise reducer, one row per key."""
-    from gatewatch.operators.ordered import BUCKET, add_order_buckets
+    from gatewatch.operators.ordered import BUCKET, add_key_range_buckets
     from gatewatch.session import ship_package
 
     ship_package(df.sparkSession)
@@ -133,7 +137,7 @@ def fold_by_key(df: DataFrame, key: str, order: str, reducer: PairwiseReducer,
         result = functools.reduce(reducer.reduce, rows)
         return pd.DataFrame([result])
 
-    bucketed = add_order_buckets(df, order, n_buckets)
+    bucketed = add_key_range_buckets(df, [key], order, rows_per_group)
     partial_schema = T.StructType(out_fields + [T.StructField(BUCKET, T.LongType())])
 
     def fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -49,6 +49,27 @@ def add_order_buckets(df: DataFrame, order: str, n_buckets: int | None = None) -
                          .cast("long"))
 
 
+def add_key_range_buckets(df: DataFrame, keys: list[str], order: str, rows_per_bucket: int,
+                          max_keys_broadcast: int = 1_000_000) -> DataFrame:
+    """Add ``_bucket``: ranges of ``order`` sized per key so each holds about ``rows_per_bucket`` rows.
+
+    A key with few rows stays whole; a hot key is cut into as many equal-width
+    ranges as its row count needs. The per-key bounds (one row per key) are
+    computed with partial aggregation and joined back, broadcast when their
+    count is within ``max_keys_broadcast``.
+    """
+    from gatewatch.operators.joins import bounded
+
+    stats = df.groupBy(*keys).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"),
+                                  F.count(F.lit(1)).alias("_n"))
+    pieces = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
+    stats = stats.select(*keys, "_lo", (F.floor((F.col("_hi") - F.col("_lo")) / pieces) + 1).alias("_w"))
+    side, _ = bounded(stats, max_keys_broadcast)
+    joined = df.join(side, keys, "inner")
+    bucket = F.floor((F.col(order) - F.col("_lo")) / F.col("_w")).cast("long")
+    return joined.withColumn(BUCKET, bucket).drop("_lo", "_w")
+
+
 def carry_in(bucketed: DataFrame, keys: list[str], aggs: dict[str, tuple[Column, str]]) -> DataFrame:
     """Per (key, bucket), each aggregate over all *earlier* buckets of the key.
 

@@ -153,3 +153,15 @@ def test_union_and_distinct(sample):
 def test_reading_schema_fields():
     assert [f.name for f in READING_SCHEMA.fields][:2] == ["seq", "device_id"]
     assert F.col("seq") is not None
+
+
+def test_fold_cuts_hot_keys_and_matches_running_reduce(spark):
+    from gatewatch.functions.user import fold_by_key
+    from gatewatch.plans.jobs import HottestEarliest
+
+    temps = [36.5, 39.0, None, 35.0, 38.2, float("nan"), 37.7]
+    rows = [(i + 1, "hot", t, "n", 100 - i, "x") for i, t in enumerate(temps)] + [(50, "cold", 36.6, "m", 7, "y")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    folded = {r.device_id: r for r in fold_by_key(df, "device_id", "seq", HottestEarliest(), rows_per_group=2).collect()}
+    assert (folded["hot"].temperature, folded["hot"].ts, folded["hot"].name) == (39.0, 94, "")
+    assert (folded["cold"].temperature, folded["cold"].ts, folded["cold"].name) == (36.6, 7, "m")
