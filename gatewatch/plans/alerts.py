@@ -42,6 +42,7 @@ CHANGE_ALERTS_ANY_PREVIOUS_SQL = ("SELECT seq, name, device_id, temperature, pre
 
 
 def traveller_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts per traveller by reason."""
     return reports.alert_counts(alerts.change_alerts(readings(spark, folder)), ["name"])
 
 
@@ -53,6 +54,7 @@ FROM ({_ALERTS_WITH_PLACE_SQL}) GROUP BY name
 
 
 def location_hourly_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts per screening location and UTC hour, by reason."""
     found = alerts.change_alerts(readings(spark, folder), extra=("ts", "location"))
     return reports.alert_counts(found, ["location", reports.utc_hour("ts").alias("hour_start")])
 

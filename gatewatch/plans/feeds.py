@@ -15,6 +15,7 @@ from gatewatch.plans.readings import IN_BAND_SQL, readings
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw reading-line feed."""
     return tables.read_table(spark, folder, tables.READING_LINES)
 
 

@@ -260,6 +260,7 @@ def divert(df: DataFrame, log: TopicLog, topic: str, batch_id: int | str = 0) ->
 
 
 def divert_out_of_band(spark: SparkSession, folder: str, topic: str = "out_of_band") -> DataFrame:
+    """In-band readings passed on; the others published to a topic from the middle of the job."""
     log = TopicLog(scratch_path(spark, "topics"))
     return divert(readings(spark, folder).select(*READING_OUT), log, topic)
 

@@ -14,10 +14,12 @@ MAX_CODE_ROWS = 100_000
 
 
 def passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """The passenger roster."""
     return tables.read_table(spark, folder, tables.PASSENGERS)
 
 
 def code_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The gender-code table, in entry order."""
     return tables.read_table(spark, folder, tables.CODE_LABELS)
 
 
@@ -35,6 +37,7 @@ SELECT passenger_id, name, label, address FROM passengers p JOIN code_labels c O
 
 
 def last_label_per_code(spark: SparkSession, folder: str) -> DataFrame:
+    """One label per code: that of the entry with the largest entry number."""
     return joins.latest_per_key(code_labels(spark, folder), "code", "entry_no", ["label"])
 
 
@@ -73,14 +76,17 @@ def _outer(spark: SparkSession, folder: str, how: str) -> DataFrame:
 
 
 def join_outer_left(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers left-outer-joined with the code table on gender code."""
     return _outer(spark, folder, "left")
 
 
 def join_outer_right(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers right-outer-joined with the code table on gender code."""
     return _outer(spark, folder, "right")
 
 
 def join_outer_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers full-outer-joined with the code table on gender code."""
     return _outer(spark, folder, "full")
 
 
@@ -107,6 +113,7 @@ CROSS_CODES_SQL = "SELECT passenger_id, entry_no, code, label FROM passengers CR
 
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw registration-line feed."""
     return tables.read_table(spark, folder, tables.PASSENGER_FEED)
 
 
@@ -135,6 +142,7 @@ PARSE_PASSENGER_LINES_SQL = PARSED_PASSENGERS_SQL
 
 
 def accepted_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations parsed from the feed, blank and rejected lines dropped."""
     return parse.accepted(parse.parse_passengers(feed(spark, folder), keep=["seq"]))
 
 

@@ -18,6 +18,7 @@ TEXT_SQL = "CASE WHEN isnan({c}) THEN 'NaN' ELSE CAST({c} AS VARCHAR) END"
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed reading feed."""
     return tables.read_table(spark, folder, tables.READINGS)
 
 
@@ -99,6 +100,7 @@ SELECT seq, device_id, temperature, name, ts, location FROM thermo_readings ORDE
 
 
 def distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct reading row once (nulls equal nulls, NaN equals NaN)."""
     return relational.distinct_rows(readings(spark, folder).select(*READING_OUT))
 
 
@@ -145,6 +147,7 @@ FROM thermo_readings
 
 
 def device_sum_max_min(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device: readings, and sum, highest and lowest usable temperature."""
     return reports.device_sum_max_min(readings(spark, folder))
 
 
@@ -158,6 +161,7 @@ FROM thermo_readings GROUP BY device_id
 
 
 def hottest_reading_per_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device, its hottest usable reading; the later one wins ties."""
     return reports.hottest_per_device(readings(spark, folder))
 
 
@@ -169,6 +173,7 @@ QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY temperature DESC, seq
 
 
 def device_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and UTC day: readings, normal and abnormal counts, lowest, highest and mean temperature."""
     return reports.device_daily_summary(readings(spark, folder))
 
 
@@ -185,6 +190,7 @@ FROM thermo_readings GROUP BY device_id, day
 
 
 def late_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device: readings, late arrivals (over 60 s), readings stamped after arrival, worst delay."""
     return reports.late_arrivals(readings(spark, folder))
 
 
@@ -197,6 +203,7 @@ FROM d GROUP BY device_id
 
 
 def latest_status_per_traveller(spark: SparkSession, folder: str) -> DataFrame:
+    """Per traveller name, the last reading received and whether it was normal."""
     latest = reports.latest_per_key(readings(spark, folder), "name", "seq",
                                     ["seq", "device_id", "temperature", "ts", "location"])
     return latest.withColumn("normal", band.in_band("temperature"))
@@ -210,11 +217,13 @@ QUALIFY row_number() OVER (PARTITION BY name ORDER BY seq DESC) = 1
 
 
 def approx_distinct_travellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct travellers per location and UTC day (HyperLogLog++, about 1% error)."""
     df = readings(spark, folder)
     return reports.approx_distinct(df, ["location", reports.utc_day("ts").alias("day")], "name",
                                    "travellers_approx")
 
 
 def approx_temperature_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of usable temperature per device."""
     df = readings(spark, folder).filter(band.usable("temperature"))
     return reports.approx_percentiles(df, "device_id", "temperature", {"p50": 0.5, "p90": 0.9, "p99": 0.99})

@@ -10,6 +10,7 @@ from gatewatch.operators import routing
 
 
 def scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The score records."""
     return tables.read_table(spark, folder, tables.SCORES)
 
 

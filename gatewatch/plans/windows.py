@@ -21,6 +21,7 @@ SELECT seq, class, count(*) OVER (PARTITION BY class ORDER BY seq
 
 
 def running_max_per_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest temperature so far per device, one row per reading; other fields from the device's first reading."""
     return running.running_extreme_per_device(readings(spark, folder), "max", "max_temperature")
 
 
@@ -39,6 +40,7 @@ RUNNING_MAX_PER_DEVICE_SQL = _running_extreme_sql("max", "max_temperature")
 
 
 def running_min_per_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest temperature so far per device, one row per reading; other fields from the device's first reading."""
     return running.running_extreme_per_device(readings(spark, folder), "min", "min_temperature")
 
 
@@ -46,6 +48,7 @@ RUNNING_MIN_PER_DEVICE_SQL = _running_extreme_sql("min", "min_temperature")
 
 
 def running_reduce_per_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device, highest temperature and earliest ts so far, name and location blanked after the first reading."""
     return running.running_reduce_per_device(readings(spark, folder))
 
 

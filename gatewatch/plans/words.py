@@ -10,6 +10,7 @@ from gatewatch.plans.feeds import TOKENS_SQL
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The shift-note text lines."""
     return tables.read_table(spark, folder, tables.TEXT_LINES)
 
 
@@ -22,6 +23,7 @@ TOKENIZE_LINES_SQL = TOKENS_SQL
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each whitespace-separated word over all lines."""
     return running.word_count(text_lines(spark, folder))
 
 
