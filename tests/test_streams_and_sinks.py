@@ -17,6 +17,7 @@ from gatewatch.streaming import jobs as stream_jobs
 from gatewatch.streaming.state import stream_change_alerts
 from gatewatch.tables import READING_SCHEMA
 
+# Made-up readings with a null temperature, a NaN, a null name and a null location.
 READING_ROWS = [
     (1, "d1", 36.5, "ann", 100, "gate", None), (2, "d1", 39.0, "ann", 101, "gate", None),
     (3, "d2", 36.5, "ann", 102, "hall", None), (4, "d2", float("nan"), "bob", 103, None, None),

@@ -16,6 +16,7 @@ def _write(folder, name, text):
 
 
 def test_scan_text_skips_subfolders_and_handles_carriage_returns(spark):
+    # Made-up note files: padded lines, a CRLF ending, a blank line and a lone carriage return.
     root = local_path(scratch_path(spark, "scan-text"))
     _write(root, "a.txt", "  lead and trail \t\nword \r\n\nin\rside\n")
     _write(root, "b.txt", "gate gate\n")
