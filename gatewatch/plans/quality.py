@@ -38,13 +38,14 @@ FROM thermo_readings GROUP BY device_id, hour_start
 def replays_by_topic_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per gate topic and UTC day of arrival: lines delivered, distinct messages and replays."""
     lines = tables.read_table(spark, folder, tables.READING_LINES)
-    agg = lines.groupBy("topic", F.to_date("received_at").alias("day")).agg(
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / F.lit(86400)).cast("int"))
+    agg = lines.groupBy("topic", day.alias("day")).agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("seq").alias("messages"))
     return agg.withColumn("replays", F.col("lines") - F.col("messages"))
 
 
 REPLAYS_BY_TOPIC_DAY_SQL = """
-SELECT topic, CAST(received_at AS DATE) AS day, count(*) AS lines, count(DISTINCT seq) AS messages,
+SELECT topic, DATE '1970-01-01' + CAST(floor(epoch(received_at) / 86400) AS INTEGER) AS day, count(*) AS lines, count(DISTINCT seq) AS messages,
        count(*) - count(DISTINCT seq) AS replays
 FROM thermo_lines GROUP BY topic, day
 """
