@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 
-def _filesystem(folder: str):
+def filesystem_of(folder: str):
+    """A pyarrow file system and path for a local path, ``file:`` URI or remote URI."""
     from pyarrow import fs
 
     if "://" in folder and not folder.startswith("file:"):
@@ -32,7 +33,7 @@ class TaskFileWriter:
         self._fs = None
 
     def open(self, partition_id: int) -> None:
-        self._fs, self._base = _filesystem(self.folder)
+        self._fs, self._base = filesystem_of(self.folder)
         self._partition = partition_id
         self._chunks = []
 

@@ -15,26 +15,19 @@ from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStre
                                     InputPartition)
 from pyspark.sql.types import StructType
 
+from gatewatch.sinks.task_files import filesystem_of
 from gatewatch.tables import READING_SCHEMA
 
 SOURCE_NAME = "stored_readings"
 
 
-def _filesystem(path: str):
-    from pyarrow import fs
-
-    if "://" in path and not path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
-
-
 def _list_files(path: str, pattern: str) -> list[str]:
     """Files directly in ``path`` whose names match ``pattern``, in sorted order (or ``path`` itself)."""
     import fnmatch
 
     from pyarrow import fs
 
-    filesystem, base = _filesystem(path)
+    filesystem, base = filesystem_of(path)
     info = filesystem.get_file_info(base)
     if info.type == fs.FileType.File:
         return [path]
@@ -58,7 +51,7 @@ def _read_file(path: str, schema: StructType) -> Iterator:
     from pyspark.sql.pandas.types import to_arrow_schema
 
     target = to_arrow_schema(schema)
-    filesystem, local = _filesystem(path)
+    filesystem, local = filesystem_of(path)
     handle = pq.ParquetFile(filesystem.open_input_file(local))
     for batch in handle.iter_batches(batch_size=8192, columns=target.names):
         yield from pa.Table.from_batches([batch]).cast(target).to_batches()
