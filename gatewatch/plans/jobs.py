@@ -62,7 +62,10 @@ class CodeLabeller(RichFunction):
     def open(self, context) -> None:
         import pyarrow.parquet as pq
 
-        table = pq.read_table(self.lookup_path, columns=["entry_no", "code", "label"]).to_pandas()
+        from gatewatch.sinks.task_files import filesystem_of
+
+        filesystem, path = filesystem_of(self.lookup_path)
+        table = pq.read_table(path, columns=["entry_no", "code", "label"], filesystem=filesystem).to_pandas()
         table = table.sort_values("entry_no", kind="stable").drop_duplicates("code", keep="last")
         self.labels = {int(c): str(lbl).strip(_CONTROL_OR_SPACE)[:1]
                        for c, lbl in zip(table["code"], table["label"])}
