@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: what a JVM ``trim`` removes and what a blank line holds.
-CONTROL_OR_SPACE = "[\\x00-\\x20]"
-_EDGES = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+CONTROL_OR_SPACE = "".join(chr(i) for i in range(0x21))
 
 # Word separators: space, tab, newline, vertical tab, form feed, carriage return.
 # A no-break space (U+00A0) is not among them and stays inside a word.
@@ -19,13 +18,13 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_controls(c: str | Column) -> Column:
-    """Remove characters up to U+0020 from both ends (Spark's ``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), _EDGES, "")
+    """Remove characters up to U+0020 from both ends (plain ``trim`` removes spaces only)."""
+    return F.trim(_col(c), F.lit(CONTROL_OR_SPACE))
 
 
 def has_content(c: str | Column) -> Column:
     """True when a string holds at least one character above U+0020."""
-    return F.coalesce(_col(c).rlike("[^\\x00-\\x20]"), F.lit(False))
+    return F.coalesce(F.length(strip_controls(c)) > 0, F.lit(False))
 
 
 def words(c: str | Column) -> Column:

@@ -43,8 +43,9 @@ def test_parse_runs_once_per_line(spark, sf001):
 
     plan = plan_of(screened(feeds.lines(spark, sf001)))
     assert "Generate" in plan
-    filter_lines = [ln for ln in plan.splitlines() if ln.startswith("Condition")]
-    assert all("regexp_replace" not in ln for ln in filter_lines[1:])
+    # Filters on parsed values stay above the generator and never split the line again.
+    filters = [ln for ln in plan.splitlines() if ln.startswith("Condition")]
+    assert filters and all("split(" not in ln for ln in filters)
 
 
 def test_running_scan_shuffles_rows_by_device_and_range(spark, sf001):
