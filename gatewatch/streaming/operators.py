@@ -60,3 +60,76 @@ def count_screened_stream(spark: SparkSession, df: DataFrame, counters_root: str
     per_batch = spark.read.parquet(f"{counters_root}/batch=*")
     return per_batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
                            for c in ("total", "normal", "abnormal")])
+
+
+COUNT_WINDOW_SCHEMA = ("device_id string, fire_position long, seq long, temperature double, name string, "
+                       "ts long, location string")
+COUNT_STATE_SCHEMA = ("n long, b_pos array<long>, b_seq array<long>, b_temp array<double>, "
+                      "b_name array<string>, b_ts array<long>, b_loc array<string>")
+
+
+def count_window_step(size: int, slide: int):
+    """Per device: number usable readings in seq order across batches and fire every
+    ``slide``-th one over the last ``size``; the state keeps the counter and the last
+    ``size - 1`` readings."""
+    import numpy as np
+    import pandas as pd
+
+    fields = ["seq", "temperature", "name", "ts", "location"]
+
+    def step(key, chunks, state):
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+        if state.exists:
+            n, b_pos, *saved = state.get
+            prior = pd.DataFrame({f: list(v) for f, v in zip(fields, saved)})
+            prior["pos"] = list(b_pos)
+        else:
+            n, prior = 0, pd.DataFrame(columns=fields + ["pos"])
+        pdf = pdf[fields].copy()
+        pdf["pos"] = np.arange(n + 1, n + len(pdf) + 1)
+        rows = pd.concat([prior, pdf], ignore_index=True) if len(prior) else pdf.reset_index(drop=True)
+        pos = rows["pos"].to_numpy()
+        temps = rows["temperature"].to_numpy(dtype="float64")
+        out = []
+        for p in range(n + 1, n + len(pdf) + 1):
+            if p % slide:
+                continue
+            members = np.flatnonzero((pos > p - size) & (pos <= p))
+            best = members[np.lexsort((pos[members], temps[members]))[-1]]
+            r = rows.iloc[best]
+            out.append((key[0], p, int(r["seq"]), float(r["temperature"]), r["name"], int(r["ts"]), r["location"]))
+        last = n + len(pdf)
+        keep = rows[rows["pos"] > last - (size - 1)]
+        state.update((last, [int(x) for x in keep["pos"]],
+                      *[[None if pd.isna(x) else x for x in keep[f]] for f in fields]))
+        if out:
+            yield pd.DataFrame(out, columns=["device_id", "fire_position"] + fields)
+
+    return step
+
+
+def stream_count_window_best(df: DataFrame, size: int, slide: int) -> DataFrame:
+    """Count windows per device on a stream of readings (append mode), equal to
+    :func:`gatewatch.operators.windows.count_window_best` when the input arrives in seq order."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from gatewatch.session import ship_package
+
+    ship_package(df.sparkSession)
+    usable = df.filter(band.usable("temperature")).select("device_id", "seq", "temperature", "name", "ts",
+                                                          "location")
+    return usable.groupBy("device_id").applyInPandasWithState(
+        count_window_step(size, slide), COUNT_WINDOW_SCHEMA, COUNT_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def stream_running_extremes(df: DataFrame, device: str = "device_id", temp: str = "temperature") -> DataFrame:
+    """Highest and lowest usable temperature so far per device, with the fields of the
+    device's first reading; in ``update`` mode each micro-batch emits one row per
+    changed device (partial aggregation, no Python)."""
+    t = band.usable_or_null(temp)
+    first = F.min_by(F.struct("name", "ts", "location"), F.col("seq"))
+    agg = df.groupBy(device).agg(F.max(t).alias("max_temperature"), F.min(t).alias("min_temperature"),
+                                 F.max("seq").alias("seq"), first.alias("_first"))
+    return agg.select("seq", device, "max_temperature", "min_temperature",
+                      *[F.col(f"_first.{c}").alias(c) for c in ("name", "ts", "location")])

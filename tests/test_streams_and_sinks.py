@@ -228,3 +228,45 @@ def test_client_store_replay_leaves_content_unchanged(spark):
                                    f"{root}/store", f"{root}/cp-{attempt}")
         got = sorted((r.field, r.value) for r in read_file_store(spark, f"{root}/store", keys, "seq").collect())
         assert got == [("dann", "Reading(d,35.0,ann,1,y)"), ("ebo", "Reading(e,38.0,bo,2,w)")]
+
+
+@pytest.mark.parametrize("size,slide", [(3, 3), (5, 2)])
+def test_stream_count_windows_match_batch(spark, size, slide):
+    from gatewatch.operators import windows
+    from gatewatch.streaming.operators import stream_count_window_best
+
+    temps = [37.0, 37.0, 36.5, 39.0, 38.0, float("nan"), 36.1, 36.2, 36.3, None, 36.4, 36.5, 36.6]
+    rows = [(i + 1, "d" if i % 4 else "e", t, "n", 100 + i, "x", None) for i, t in enumerate(temps)]
+    df = spark.createDataFrame(rows, READING_SCHEMA)
+    expected = sorted(tuple(r) for r in windows.count_window_best(df, size, slide, n_buckets=2).collect())
+    root = scratch_path(spark, f"count-windows-{size}")
+    for i, (lo, hi) in enumerate([(1, 2), (3, 7), (8, 13)]):
+        df.filter((F.col("seq") >= lo) & (F.col("seq") <= hi)).write.parquet(f"{root}/in/round-{i}")
+        stream = spark.readStream.schema(READING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        stream_jobs.run(stream_count_window_best(stream, size, slide), f"{root}/out", f"{root}/cp")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == expected
+
+
+def test_stream_running_extremes_final_state(spark):
+    from gatewatch.operators import running
+    from gatewatch.streaming.operators import stream_running_extremes
+
+    df = spark.createDataFrame(READING_ROWS, READING_SCHEMA)
+    root = scratch_path(spark, "stream-extremes")
+    df.write.parquet(f"{root}/in")
+    stream = spark.readStream.schema(READING_SCHEMA).parquet(f"{root}/in")
+
+    final = {}
+
+    def keep(batch, batch_id):
+        for r in batch.collect():
+            final[r.device_id] = r
+
+    stream_jobs.run_batches(stream_running_extremes(stream), keep, f"{root}/cp", mode="update")
+    batch = running.running_extreme_per_device(df, "max", "max_temperature").collect()
+    last = {}
+    for r in sorted(batch, key=lambda r: r.seq):
+        last[r.device_id] = r
+    assert {d: (r.max_temperature, r.name, r.ts) for d, r in final.items()} == \
+        {d: (r.max_temperature, r.name, r.ts) for d, r in last.items()}
