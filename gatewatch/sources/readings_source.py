@@ -53,7 +53,7 @@ def _read_file(path: str, schema: StructType) -> Iterator:
     target = to_arrow_schema(schema)
     filesystem, local = filesystem_of(path)
     handle = pq.ParquetFile(filesystem.open_input_file(local))
-    for batch in handle.iter_batches(batch_size=8192, columns=target.names):
+    for batch in handle.iter_batches(batch_size=65536, columns=target.names):
         yield from pa.Table.from_batches([batch]).cast(target).to_batches()
 
 
