@@ -110,7 +110,11 @@ def count_window_step(size: int, slide: int):
 
 def stream_count_window_best(df: DataFrame, size: int, slide: int) -> DataFrame:
     """Count windows per device on a stream of readings (append mode), equal to
-    :func:`gatewatch.operators.windows.count_window_best` when the input arrives in seq order."""
+    :func:`gatewatch.operators.windows.count_window_best` when the input arrives in seq order.
+
+    A device's rows of one micro-batch are handled together in one Python worker, so
+    the source's batch size must be bounded (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``).
+    """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     from gatewatch.session import ship_package
