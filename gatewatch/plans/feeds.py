@@ -65,7 +65,8 @@ def drop_blank_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DROP_BLANK_LINES_SQL = """
-SELECT seq, topic, received_at, line FROM thermo_lines WHERE regexp_matches(line, '[^\\x00-\\x20]')
+SELECT seq, topic, timezone('UTC', received_at) AS received_at, line FROM thermo_lines
+WHERE regexp_matches(line, '[^\\x00-\\x20]')
 """
 
 

@@ -21,7 +21,7 @@ from gatewatch.functions.user import (EqualsPredicate, PairwiseReducer, RichFunc
 from gatewatch.operators import joins, parse, relational, routing
 from gatewatch.plans.feeds import ACCEPTED_LINES_SQL
 from gatewatch.plans.passengers import PARSED_PASSENGERS_SQL
-from gatewatch.plans.readings import IN_BAND_SQL, READING_OUT, TEXT_SQL, readings
+from gatewatch.plans.readings import IN_BAND_SQL, READING_COLUMNS_SQL, READING_OUT, TEXT_SQL, readings
 from gatewatch.session import scratch_path
 from gatewatch.sinks import files
 from gatewatch.sinks.clients import read_file_store
@@ -40,7 +40,7 @@ def udf_filter_device(spark: SparkSession, folder: str, device: str = "thm-north
     return filter_by(readings(spark, folder).select(*READING_OUT), EqualsPredicate("device_id", device))
 
 
-UDF_FILTER_DEVICE_SQL = "SELECT * FROM thermo_readings WHERE device_id = 'thm-north-a0010'"
+UDF_FILTER_DEVICE_SQL = f"SELECT {READING_COLUMNS_SQL} FROM thermo_readings WHERE device_id = 'thm-north-a0010'"
 
 # -- rich map with a lookup loaded in set-up ---------------------------------
 
@@ -137,7 +137,7 @@ def udtf_divert(spark: SparkSession, folder: str, topic: str = "out_of_band") ->
     return divert_with_flat_map(readings(spark, folder).select(*READING_OUT), log_root, topic)
 
 
-UDTF_DIVERT_SQL = f"SELECT * FROM thermo_readings WHERE {IN_BAND_SQL}"
+UDTF_DIVERT_SQL = f"SELECT {READING_COLUMNS_SQL} FROM thermo_readings WHERE {IN_BAND_SQL}"
 
 # -- pairwise reducer -----------------------------------------------------------
 
@@ -280,7 +280,7 @@ def custom_reading_source(spark: SparkSession, folder: str) -> DataFrame:
             .option("pattern", f"{tables.READINGS}.parquet").load())
 
 
-CUSTOM_READING_SOURCE_SQL = "SELECT * FROM thermo_readings"
+CUSTOM_READING_SOURCE_SQL = f"SELECT {READING_COLUMNS_SQL} FROM thermo_readings"
 
 # -- delimited round trip ------------------------------------------------------------
 
@@ -338,7 +338,9 @@ def dedupe_replayed_readings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(sink).select(*READING_OUT)
 
 
-DEDUPE_REPLAYED_READINGS_SQL = "SELECT * FROM thermo_readings QUALIFY row_number() OVER (PARTITION BY seq) = 1"
+DEDUPE_REPLAYED_READINGS_SQL = f"""
+SELECT {READING_COLUMNS_SQL} FROM thermo_readings QUALIFY row_number() OVER (PARTITION BY seq) = 1
+"""
 
 
 def word_count_stream_totals(spark: SparkSession, folder: str) -> DataFrame:

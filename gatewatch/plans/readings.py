@@ -12,7 +12,10 @@ from gatewatch.operators import relational, reports, routing
 
 READING_OUT = ["seq", "device_id", "temperature", "name", "ts", "location", "received_at"]
 
-# Shared SQL fragments for the oracle statements below.
+# Shared SQL fragments for the oracle statements below. Arrival times are given as
+# naive UTC timestamps, the form Spark returns them in.
+READING_COLUMNS_SQL = ("seq, device_id, temperature, name, ts, location, "
+                       "timezone('UTC', received_at) AS received_at")
 IN_BAND_SQL = "coalesce(temperature >= 36.3::DOUBLE AND temperature <= 37.2::DOUBLE AND NOT isnan(temperature), false)"
 TEXT_SQL = "CASE WHEN isnan({c}) THEN 'NaN' ELSE CAST({c} AS VARCHAR) END"
 
@@ -27,7 +30,7 @@ def filter_device(spark: SparkSession, folder: str, device: str = "thm-hall-c-00
     return routing.filter_equals(readings(spark, folder), "device_id", device).select(*READING_OUT)
 
 
-FILTER_DEVICE_SQL = "SELECT * FROM thermo_readings WHERE device_id = 'thm-hall-c-0001'"
+FILTER_DEVICE_SQL = f"SELECT {READING_COLUMNS_SQL} FROM thermo_readings WHERE device_id = 'thm-hall-c-0001'"
 
 
 def filter_out_of_band(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +38,7 @@ def filter_out_of_band(spark: SparkSession, folder: str) -> DataFrame:
     return routing.filter_out_of_band(readings(spark, folder)).select(*READING_OUT)
 
 
-FILTER_OUT_OF_BAND_SQL = f"SELECT * FROM thermo_readings WHERE NOT {IN_BAND_SQL}"
+FILTER_OUT_OF_BAND_SQL = f"SELECT {READING_COLUMNS_SQL} FROM thermo_readings WHERE NOT {IN_BAND_SQL}"
 
 
 def classify_band(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +75,7 @@ def side_output_by_band(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SIDE_OUTPUT_BY_BAND_SQL = f"""
-SELECT CASE WHEN {IN_BAND_SQL} THEN 'main' ELSE 'out_of_band' END AS output, *
+SELECT CASE WHEN {IN_BAND_SQL} THEN 'main' ELSE 'out_of_band' END AS output, {READING_COLUMNS_SQL}
 FROM thermo_readings
 """
 
@@ -104,7 +107,7 @@ def distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
     return relational.distinct_rows(readings(spark, folder).select(*READING_OUT))
 
 
-DISTINCT_READINGS_SQL = "SELECT DISTINCT * FROM thermo_readings"
+DISTINCT_READINGS_SQL = f"SELECT DISTINCT {READING_COLUMNS_SQL} FROM thermo_readings"
 
 
 def render_records(spark: SparkSession, folder: str, prefix: str = "Reading") -> DataFrame:
