@@ -21,27 +21,36 @@ from gatewatch.sinks.stores import VersionedTable, latest_by_key
 from gatewatch.sinks.topic import TopicLog, to_records
 
 
+def _finish(query, trigger: dict) -> None:
+    """Wait for a bounded run: ``availableNow`` stops by itself; a processing-time
+    trigger (checkpointing at that interval) is stopped once it has caught up."""
+    if "availableNow" in trigger or "once" in trigger:
+        query.awaitTermination()
+    else:
+        query.processAllAvailable()
+        query.stop()
+    if query.exception():
+        raise query.exception()
+
+
 def run(query_df: DataFrame, sink: str, checkpoint: str, mode: str = "append",
         trigger: dict | None = None, options: dict | None = None) -> None:
-    """Start a streaming query into a file sink and wait for it to finish its input."""
+    """Run a streaming query into a file sink until it has processed its available input."""
+    trigger = trigger or {"availableNow": True}
     writer = (query_df.writeStream.format("parquet").outputMode(mode)
               .option("checkpointLocation", checkpoint).option("path", sink))
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    _finish(writer.trigger(**trigger).start(), trigger)
 
 
 def run_batches(query_df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                 trigger: dict | None = None, mode: str = "append") -> None:
     """Run ``handler(batch, batch_id)`` for every micro-batch; batch ids make writes idempotent."""
+    trigger = trigger or {"availableNow": True}
     query = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-             .foreachBatch(handler).trigger(**(trigger or {"availableNow": True})).start())
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+             .foreachBatch(handler).trigger(**trigger).start())
+    _finish(query, trigger)
 
 
 def screened(lines: DataFrame) -> DataFrame:
@@ -81,6 +90,11 @@ def publish_screened(spark: SparkSession, lines: DataFrame, log: TopicLog, topic
     run_batches(records, handle, checkpoint, trigger)
 
 
+# Checkpoint intervals of the long-running jobs.
+EXACTLY_ONCE_TRIGGER = {"processingTime": "2 seconds"}
+WORD_TOTALS_TRIGGER = {"processingTime": "10 seconds"}
+
+
 def publish_screened_once(lines: DataFrame, sink: str, checkpoint: str, topic: str,
                           trigger: dict | None = None, delay: str = "1 hour") -> None:
     """Exactly-once topic job: repeats of a message (same ``seq``) are dropped within the
@@ -89,7 +103,7 @@ def publish_screened_once(lines: DataFrame, sink: str, checkpoint: str, topic: s
     unique = lines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["seq"])
     records = to_records(screened(unique), topic, render_reading("Reading"), extra=["seq"])
     run(records.select(F.col("seq").alias("record_id"), "topic", "key", "value"), sink, checkpoint,
-        trigger=trigger or {"availableNow": True})
+        trigger=trigger or EXACTLY_ONCE_TRIGGER)
 
 
 def merge_screened(spark: SparkSession, lines: DataFrame, store: VersionedTable,
