@@ -68,3 +68,24 @@ SELECT device_id, count(*) AS readings,
        count(*) FILTER (WHERE NOT isnan(temperature) AND (temperature < 30 OR temperature > 45)) AS implausible
 FROM thermo_readings GROUP BY device_id
 """
+
+
+def traveller_daily_screenings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per traveller name and UTC day of device time: screenings, distinct devices passed,
+    abnormal screenings and the highest usable temperature — the follow-up list for
+    travellers screened repeatedly or abnormally."""
+    from gatewatch.operators.reports import utc_day
+
+    df = readings(spark, folder).filter(F.col("name").isNotNull())
+    return df.groupBy("name", utc_day("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("screenings"), F.countDistinct("device_id").alias("devices"),
+        F.count_if(band.out_of_band("temperature")).alias("abnormal"),
+        F.max(band.usable_or_null("temperature")).alias("max_temperature"))
+
+
+TRAVELLER_DAILY_SCREENINGS_SQL = f"""
+SELECT name, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, count(*) AS screenings,
+       count(DISTINCT device_id) AS devices, count(*) FILTER (WHERE NOT {IN_BAND_SQL}) AS abnormal,
+       max(CASE WHEN NOT isnan(temperature) THEN temperature END) AS max_temperature
+FROM thermo_readings WHERE name IS NOT NULL GROUP BY name, day
+"""
