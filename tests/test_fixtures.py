@@ -157,7 +157,7 @@ def test_reading_schema_fields():
 
 def test_fold_cuts_hot_keys_and_matches_running_reduce(spark):
     from gatewatch.functions.user import fold_by_key
-    from gatewatch.plans.jobs import HottestEarliest
+    from gatewatch.plans.user_functions import HottestEarliest
 
     temps = [36.5, 39.0, None, 35.0, 38.2, float("nan"), 37.7]
     rows = [(i + 1, "hot", t, "n", 100 - i, "x") for i, t in enumerate(temps)] + [(50, "cold", 36.6, "m", 7, "y")]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatewatch.operators import alerts, routing
-from gatewatch.plans import jobs, text_jobs
+from gatewatch.plans import side_effects, text_jobs, user_functions
 from gatewatch.session import local_path, scratch_path
 from gatewatch.sinks.stores import VersionedTable
 from gatewatch.sinks.topic import TopicLog
@@ -102,21 +102,21 @@ def test_alert_stream_matches_batch_across_cuts(spark):
 def test_divert_publishes_the_rest(spark):
     df = spark.createDataFrame(READING_ROWS, READING_SCHEMA)
     log = TopicLog(scratch_path(spark, "divert-test"))
-    kept = jobs.divert(df, log, "out_of_band")
+    kept = side_effects.divert(df, log, "out_of_band")
     published = log.read(spark, "out_of_band")
     assert kept.count() + published.count() == df.count()
     texts = sorted(r.value.decode() for r in published.collect())
     assert "Reading(d1,39.0,ann,101,gate)" in texts and "Reading(d1,null,bob,104,gate)" in texts
     assert "Reading(d2,NaN,bob,103,null)" in texts
     n_published = len(texts)
-    jobs.divert(df, log, "out_of_band")
+    side_effects.divert(df, log, "out_of_band")
     assert log.read(spark, "out_of_band").count() == n_published
 
 
 def test_udtf_divert_publishes_once_per_partition(spark):
     df = spark.createDataFrame(READING_ROWS, READING_SCHEMA).repartition(3)
     root = scratch_path(spark, "udtf-test")
-    kept = jobs.divert_with_flat_map(df, root, "out_of_band")
+    kept = user_functions.divert_with_flat_map(df, root, "out_of_band")
     assert sorted(r.seq for r in kept.collect()) == [1, 3]
     kept.collect()
     published = TopicLog(root).read(spark, "out_of_band")
@@ -126,10 +126,10 @@ def test_udtf_divert_publishes_once_per_partition(spark):
 def test_row_sink_rewrite_leaves_one_row_per_key(spark):
     df = spark.createDataFrame(READING_ROWS + READING_ROWS[:2], READING_SCHEMA)
     root = scratch_path(spark, "row-sink-test")
-    abnormal = routing.filter_out_of_band(df).select(*jobs.ROW_SINK_COLUMNS)
-    jobs.write_with_sink(abnormal, jobs.KeyedRowSink(root))
-    jobs.write_with_sink(abnormal, jobs.KeyedRowSink(root))
-    assert sorted(r.seq for r in jobs.read_keyed_rows(spark, root).collect()) == [2, 4, 5, 6]
+    abnormal = routing.filter_out_of_band(df).select(*user_functions.ROW_SINK_COLUMNS)
+    user_functions.write_with_sink(abnormal, user_functions.KeyedRowSink(root))
+    user_functions.write_with_sink(abnormal, user_functions.KeyedRowSink(root))
+    assert sorted(r.seq for r in user_functions.read_keyed_rows(spark, root).collect()) == [2, 4, 5, 6]
 
 
 def test_exactly_once_topic_restart(spark):
@@ -153,10 +153,10 @@ def test_delimited_round_trip_with_odd_values(spark, sep):
     from gatewatch.sinks import files
 
     rows = [(1, 'a|b', 1.5, 3), (2, "", None, None), (3, None, 2.0, 1), (4, 'say "hi"', 3.25, 2), (5, "x\ny", 0.0, 0)]
-    df = spark.createDataFrame(rows, jobs.SCORE_SCHEMA)
+    df = spark.createDataFrame(rows, side_effects.SCORE_SCHEMA)
     path = scratch_path(spark, "delim-test")
     files.write_delimited(df, path, sep, "\n")
-    back = files.read_delimited(spark, path, jobs.SCORE_SCHEMA, sep, "\n")
+    back = files.read_delimited(spark, path, side_effects.SCORE_SCHEMA, sep, "\n")
     assert sorted(back.collect(), key=lambda r: r.entry_id) == sorted(df.collect(), key=lambda r: r.entry_id)
 
 
