@@ -88,14 +88,16 @@ def count_window_step(size: int, slide: int):
         pdf = pdf[fields].copy()
         pdf["pos"] = np.arange(n + 1, n + len(pdf) + 1)
         rows = pd.concat([prior, pdf], ignore_index=True) if len(prior) else pdf.reset_index(drop=True)
+        # Positions are consecutive, so the window of firing p is a slice of at most ``size`` rows.
         pos = rows["pos"].to_numpy()
         temps = rows["temperature"].to_numpy(dtype="float64")
+        first = int(pos[0])
         out = []
         for p in range(n + 1, n + len(pdf) + 1):
             if p % slide:
                 continue
-            members = np.flatnonzero((pos > p - size) & (pos <= p))
-            best = members[np.lexsort((pos[members], temps[members]))[-1]]
+            lo, hi = max(0, p - size + 1 - first), p - first + 1
+            best = lo + int(np.lexsort((pos[lo:hi], temps[lo:hi]))[-1])
             r = rows.iloc[best]
             out.append((key[0], p, int(r["seq"]), float(r["temperature"]), r["name"], int(r["ts"]), r["location"]))
         last = n + len(pdf)
