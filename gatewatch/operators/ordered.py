@@ -59,11 +59,15 @@ def add_key_range_buckets(df: DataFrame, keys: list[str], order: str, rows_per_b
     count is within ``max_keys_broadcast``.
     """
     from gatewatch.operators.joins import bounded
+    from gatewatch.session import shared_dir
 
     stats = df.groupBy(*keys).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"),
                                   F.count(F.lit(1)).alias("_n"))
     pieces = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
     stats = stats.select(*keys, "_lo", (F.floor((F.col("_hi") - F.col("_lo")) / pieces) + 1).alias("_w"))
+    # Written once to the shared checkpoint folder: the size check and the join both read it.
+    shared_dir(df.sparkSession)
+    stats = stats.checkpoint(eager=True)
     side, _ = bounded(stats, max_keys_broadcast)
     joined = df.join(side, keys, "inner")
     bucket = F.floor((F.col(order) - F.col("_lo")) / F.col("_w")).cast("long")
