@@ -78,3 +78,29 @@ def test_jdbc_merge_statements():
     (merge,) = table.upsert_sql("staged")
     assert merge.startswith("MERGE INTO alerts t USING staged s ON (t.device_id = s.device_id AND t.name = s.name)")
     assert "WHEN NOT MATCHED THEN INSERT" in merge
+
+
+def test_task_files_retry_replaces_and_failed_attempt_leaves_nothing(tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from gatewatch.sinks.task_files import TaskFileWriter
+
+    schema = pa.schema([("seq", pa.int64()), ("value", pa.string())])
+    rows = pa.table({"seq": [1, 2], "value": ["a", "b"]}, schema=schema)
+    folder = str(tmp_path / "out")
+
+    failed = TaskFileWriter(folder, schema)
+    failed.open(0)
+    failed.write(rows)
+    failed.close(commit=False)
+    assert not (tmp_path / "out").exists() or not list((tmp_path / "out").glob("part-*"))
+
+    for _ in range(2):
+        attempt = TaskFileWriter(folder, schema)
+        attempt.open(0)
+        attempt.write(rows)
+        attempt.close()
+    parts = sorted((tmp_path / "out").glob("part-*"))
+    assert [p.name for p in parts] == ["part-00000.parquet"]
+    assert pq.read_table(parts[0]).to_pylist() == rows.to_pylist()
