@@ -7,7 +7,8 @@ logic and run it in Arrow batches (``pandas_udf``, ``mapInPandas``,
 A :class:`RichFunction` is copied to every task: ``open`` runs once per task
 before its first batch (load lookups, open connections), ``process`` maps each
 Arrow batch to zero or more output rows per input row, and ``close`` always runs
-when the task ends, also on failure.
+when the task ends, also on failure; ``succeeded`` tells it whether every batch
+was processed, so writers commit only complete output.
 """
 
 from __future__ import annotations
@@ -65,6 +66,7 @@ class RichFunction:
     """
 
     arrow = False
+    succeeded = False
 
     def open(self, context) -> None:
         pass
@@ -80,6 +82,7 @@ def _run_per_task(fn: RichFunction):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
+        fn.succeeded = False
         fn.open(TaskContext.get())
         try:
             for batch in batches:
@@ -89,6 +92,7 @@ def _run_per_task(fn: RichFunction):
                         yield from out.to_batches()
                     else:
                         yield out
+            fn.succeeded = True
         finally:
             fn.close()
 

@@ -111,7 +111,7 @@ class DivertToTopic(RichFunction):
         return batch.loc[keep, self.columns]
 
     def close(self) -> None:
-        self.producer.close()
+        self.producer.close(commit=self.succeeded)
 
 
 def divert_with_flat_map(df: DataFrame, log_root: str, topic: str) -> DataFrame:
@@ -189,7 +189,7 @@ class KeyedRowSink(RichFunction):
         return None
 
     def close(self) -> None:
-        self.connection.close()
+        self.connection.close(commit=self.succeeded)
 
 
 def write_with_sink(df: DataFrame, sink: RichFunction) -> None:

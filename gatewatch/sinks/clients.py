@@ -23,12 +23,17 @@ from gatewatch.sinks.task_files import TaskFileWriter
 
 
 class KeyedClient:
-    """A connection to a keyed store: ``put_many`` writes records given as dicts."""
+    """A connection to a keyed store: ``put_many`` writes records given as dicts.
+
+    ``close(commit=False)`` is called when the task failed; stores that write
+    immediately (Redis, a search index) have nothing to undo, because every record
+    is a keyed overwrite that a retry repeats with the same value.
+    """
 
     def put_many(self, records: list[dict]) -> None:
         raise NotImplementedError
 
-    def close(self) -> None:
+    def close(self, commit: bool = True) -> None:
         pass
 
 
@@ -49,7 +54,7 @@ class RedisHashClient(KeyedClient):
             pipe.hset(r[h], r[f], r[v])
         pipe.execute()
 
-    def close(self) -> None:
+    def close(self, commit: bool = True) -> None:
         self.conn.close()
 
 
@@ -89,8 +94,8 @@ class FileKeyedClient(KeyedClient):
     def put_many(self, records: list[dict]) -> None:
         self.writer.write(pa.Table.from_pylist(records, schema=self.schema))
 
-    def close(self) -> None:
-        self.writer.close()
+    def close(self, commit: bool = True) -> None:
+        self.writer.close(commit)
 
 
 def read_file_store(spark: SparkSession, root: str, keys: list[str], order: str) -> DataFrame:
@@ -119,7 +124,7 @@ class _ClientWriter(RichFunction):
         return None
 
     def close(self) -> None:
-        self.client.close()
+        self.client.close(commit=self.succeeded)
 
 
 def write_with_client(df: DataFrame, factory, batch_rows: int = 500) -> None:
