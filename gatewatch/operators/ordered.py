@@ -45,8 +45,8 @@ def add_order_buckets(df: DataFrame, order: str, n_buckets: int | None = None) -
     if lo is None:
         return df.withColumn(BUCKET, F.lit(0).cast("long"))
     width = max(1, (int(hi) - int(lo)) // n + 1)
-    return df.withColumn(BUCKET, ((F.col(order).cast("long") - F.lit(int(lo))) / F.lit(width))
-                         .cast("long"))
+    # Exact integer arithmetic: (order - lo) div width, in 0 .. n - 1.
+    return df.withColumn(BUCKET, F.expr(f"(CAST(`{order}` AS BIGINT) - {int(lo)}L) div {width}L"))
 
 
 def add_key_range_buckets(df: DataFrame, keys: list[str], order: str, rows_per_bucket: int,
@@ -63,14 +63,15 @@ def add_key_range_buckets(df: DataFrame, keys: list[str], order: str, rows_per_b
 
     stats = df.groupBy(*keys).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"),
                                   F.count(F.lit(1)).alias("_n"))
-    pieces = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
-    stats = stats.select(*keys, "_lo", (F.floor((F.col("_hi") - F.col("_lo")) / pieces) + 1).alias("_w"))
+    # Width of each of the key's ceil(n / rows_per_bucket) ranges, in exact integer arithmetic.
+    width = F.expr(f"(CAST(_hi AS BIGINT) - CAST(_lo AS BIGINT)) div CAST(ceil(_n / {int(rows_per_bucket)}) AS BIGINT) + 1")
+    stats = stats.select(*keys, F.col("_lo").cast("long").alias("_lo"), width.alias("_w"))
     # Written once to the shared checkpoint folder: the size check and the join both read it.
     shared_dir(df.sparkSession)
     stats = stats.checkpoint(eager=True)
     side, _ = bounded(stats, max_keys_broadcast)
     joined = df.join(side, keys, "inner")
-    bucket = F.floor((F.col(order) - F.col("_lo")) / F.col("_w")).cast("long")
+    bucket = F.expr(f"(CAST(`{order}` AS BIGINT) - _lo) div _w")
     return joined.withColumn(BUCKET, bucket).drop("_lo", "_w")
 
 
