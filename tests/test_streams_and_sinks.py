@@ -270,3 +270,19 @@ def test_stream_running_extremes_final_state(spark):
         last[r.device_id] = r
     assert {d: (r.max_temperature, r.name, r.ts) for d, r in final.items()} == \
         {d: (r.max_temperature, r.name, r.ts) for d, r in last.items()}
+
+
+def test_console_label_and_topic_log_round_trip(spark, capsys):
+    from gatewatch.sinks.console import show
+    from gatewatch.sinks.topic import to_records
+    from gatewatch.sources.topics import read_topic_log
+    from gatewatch.functions.render import render_reading
+
+    df = spark.createDataFrame(READING_ROWS, READING_SCHEMA)
+    show(df.select("seq", "device_id"), label="readings", n=2)
+    printed = capsys.readouterr().out
+    assert "label" in printed and "readings" in printed and "only showing top 2 rows" in printed
+    log = TopicLog(scratch_path(spark, "topic-read"))
+    log.publish(to_records(df, "all", render_reading("Reading")), "all", 7)
+    lines = sorted(r.line for r in read_topic_log(spark, log.root, "all").collect())
+    assert len(lines) == 6 and lines[0] == "Reading(d1,36.5,ann,100,gate)"
