@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 # units, adaptive execution for runtime re-planning (partition coalescing,
 # skew-join splitting, broadcast conversion from measured sizes), and streaming
 # state kept in RocksDB on local disk with changelog checkpoints, so keyed state
-# is not bounded by executor memory.
+# is not bounded by executor memory. A query restarted from an existing checkpoint
+# must keep the provider it was started with.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
