@@ -286,3 +286,20 @@ def test_console_label_and_topic_log_round_trip(spark, capsys):
     log.publish(to_records(df, "all", render_reading("Reading")), "all", 7)
     lines = sorted(r.line for r in read_topic_log(spark, log.root, "all").collect())
     assert len(lines) == 6 and lines[0] == "Reading(d1,36.5,ann,100,gate)"
+
+
+def test_dedupe_holds_across_batches_and_restart(spark):
+    from gatewatch.operators.relational import drop_repeats
+
+    base = [(i, "d", 36.5 + i / 10, "n", 100 + i, "x") for i in range(1, 7)]
+    schema = "seq long, device_id string, temperature double, name string, ts long, location string"
+    df = spark.createDataFrame(base, schema).withColumn("received_at", F.timestamp_seconds(F.col("ts") + 1000))
+    root = scratch_path(spark, "dedupe-restart")
+    cuts = [[1, 2, 3], [3, 4], [2, 5, 6, 6]]
+    for i, seqs in enumerate(cuts):
+        df.filter(F.col("seq").isin(seqs)).unionByName(df.filter(F.col("seq") == seqs[-1])) \
+          .write.parquet(f"{root}/in/round-{i}")
+        stream = spark.readStream.schema(df.schema).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        stream_jobs.run(drop_repeats(stream, ["seq"], "received_at", "1 hour"), f"{root}/out", f"{root}/cp")
+    got = sorted(r.seq for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [1, 2, 3, 4, 5, 6]
