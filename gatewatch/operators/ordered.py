@@ -79,12 +79,14 @@ def carry_in(bucketed: DataFrame, keys: list[str], aggs: dict[str, tuple[Column,
     """Per (key, bucket), each aggregate over all *earlier* buckets of the key.
 
     ``aggs`` maps an output name to ``(per-bucket aggregate, combine)``, where
-    combine is ``sum``, ``max`` or ``min``. Buckets with no earlier bucket get null.
+    combine is ``sum``, ``max``, ``min`` or ``last`` (the value of the latest earlier
+    bucket that has one). Buckets with no earlier bucket get null.
     """
     summary = bucketed.groupBy(*keys, BUCKET).agg(*[a.alias(name) for name, (a, _) in aggs.items()])
     earlier = (Window.partitionBy(*keys).orderBy(BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
-    combine = {"sum": F.sum, "max": F.max, "min": F.min}
+    combine = {"sum": F.sum, "max": F.max, "min": F.min,
+               "last": lambda c: F.last(c, ignorenulls=True)}
     return summary.select(*keys, BUCKET,
                           *[combine[how](F.col(name)).over(earlier).alias(name)
                             for name, (_, how) in aggs.items()])
@@ -119,10 +121,14 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
     """
     b = add_order_buckets(df, order[0], n_buckets)
     local = b.withColumn("_lag", F.lag(value).over(in_bucket(keys, order)))
-    last = F.max(F.struct(*[F.col(o) for o in order], F.col(value).alias("_v")))
-    carries = carry_in(b, keys, {"_last": (last, "max")})
+    if len(order) == 1:
+        # One order column: the bucket's last value with a hash-aggregatable max_by.
+        last = F.max_by(F.col(value), F.col(order[0]))
+    else:
+        last = F.max(F.struct(*[F.col(o) for o in order], F.col(value).alias("_v")))["_v"]
+    carries = carry_in(b, keys, {"_last": (last, "last")})
     return (local.join(carries, keys + [BUCKET], "left")
-            .withColumn(out, F.coalesce(F.col("_lag"), F.col("_last._v")))
+            .withColumn(out, F.coalesce(F.col("_lag"), F.col("_last")))
             .drop("_lag", "_last", BUCKET))
 
 
