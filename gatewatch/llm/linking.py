@@ -2,9 +2,10 @@
 
 Operators bring *nodes* (distinct sets, named by a 64-bit hash of their content) with *keys* such that
 similar sets share one. A key may be shared by very many nodes, so pairs are not listed within a key:
-each member is first compared with the key's smallest node, which joins a family of copies in as many
-comparisons as it has members. Only where a key still holds nodes of different groups are the pairs
-across groups compared as well, so no link that decides a group is lost.
+each node is first compared with the smallest node that heads one of its keys, which joins a family of
+copies in as many comparisons as it has members; then with the heads of its other keys. Only where a key
+still holds nodes of different groups are the pairs across groups compared as well, so no link that
+decides a group is lost.
 """
 
 from __future__ import annotations
@@ -105,30 +106,45 @@ def groups(nodes: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: i
     profiles = stage(nodes.join(members.select("node").distinct(), "node", "left_semi")
                      .groupBy("node", "profile").agg(F.lit(1).alias("one")).drop("one"), "profiles")
 
-    def likely(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(profiles.select(F.col("node").alias("a"), F.col("profile").alias("p")), "a")
-                .join(profiles.select(F.col("node").alias("b"), F.col("profile").alias("q")), "b")
-                .where(possible(F.col("p"), F.col("q"))).select("a", "b"))
+    links = tested = members.select(F.col("node").alias("a"), F.col("pivot").alias("b")).limit(0)
+    grouped = members.select("node", F.col("node").alias("component")).limit(0)
+    for propose in (_nearest, _pivots, _across):
+        labelled = members.join(grouped, "node", "left").select(
+            "key", "node", "pivot", F.coalesce("component", "node").alias("label"))
+        pairs = propose(labelled, profiles, possible).join(tested, ["a", "b"], "left_anti")
+        pairs = stage(pairs.join(_as(profiles, "a", "p"), "a").join(_as(profiles, "b", "q"), "b")
+                      .where(possible(F.col("p"), F.col("q"))).select("a", "b"), "pairs")
+        if pairs.isEmpty():
+            continue
+        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        links = stage(links.union(verified(pairs, stage(fetch(wanted), "sets"), percent)), "similar")
+        tested = tested.union(pairs)
+        grouped = components(links)
+    return grouped
 
-    first = stage(likely(members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-                         .distinct()), "pairs")
-    wanted = first.select(F.col("a").alias("node")).union(first.select("b")).distinct()
-    links = stage(verified(first, stage(fetch(wanted), "sets"), percent), "similar")
 
-    # Keys that still hold nodes of more than one group: compare across groups.
-    grouped = components(links)
-    labelled = stage(members.join(grouped, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("label")), "labelled")
+def _as(profiles: DataFrame, node: str, profile: str) -> DataFrame:
+    return profiles.select(F.col("node").alias(node), F.col("profile").alias(profile))
+
+
+def _nearest(labelled: DataFrame, _profiles: DataFrame, _possible: Callable) -> DataFrame:
+    """Each node with one other: the smallest that heads any of its keys."""
+    return labelled.groupBy("node").agg(F.min("pivot").alias("a")).where("a <> node").select("a", F.col("node").alias("b"))
+
+
+def _pivots(labelled: DataFrame, _profiles: DataFrame, _possible: Callable) -> DataFrame:
+    """Each node with the heads of all its keys, where they are not yet in one group."""
+    heads = labelled.select(F.col("node").alias("pivot"), F.col("label").alias("head")).distinct()
+    return (labelled.where("node <> pivot").select("node", "pivot", "label").distinct().join(heads, "pivot")
+            .where("label <> head").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
+
+
+def _across(labelled: DataFrame, profiles: DataFrame, possible: Callable[[Column, Column], Column]) -> DataFrame:
+    """All pairs across groups within the keys that still hold nodes of several groups."""
     mixed = (labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count(F.lit(1)).alias("n"))
              .where("x < y AND n > 2").select("key"))
-    open_ = labelled.join(mixed, "key", "left_semi").join(profiles, "node")
-    a, b = open_.alias("s"), open_.alias("t")
-    across = a.join(b, (F.col("s.key") == F.col("t.key")) & (F.col("s.node") < F.col("t.node"))
-                    & (F.col("s.label") != F.col("t.label")) & possible(F.col("s.profile"), F.col("t.profile")))
-    rest = stage(across.select(F.col("s.node").alias("a"), F.col("t.node").alias("b")).distinct()
-                 .join(first, ["a", "b"], "left_anti"), "pairs")
-    if rest.isEmpty():
-        return grouped
-    wanted = rest.select(F.col("a").alias("node")).union(rest.select("b")).distinct()
-    more = verified(rest, stage(fetch(wanted), "sets"), percent)
-    return components(links.union(more))
+    rest = labelled.join(mixed, "key", "left_semi").join(profiles, "node")
+    s, t = rest.alias("s"), rest.alias("t")
+    found = s.join(t, (F.col("s.key") == F.col("t.key")) & (F.col("s.node") < F.col("t.node"))
+                   & (F.col("s.label") != F.col("t.label")) & possible(F.col("s.profile"), F.col("t.profile")))
+    return found.select(F.col("s.node").alias("a"), F.col("t.node").alias("b")).distinct()
