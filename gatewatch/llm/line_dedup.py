@@ -140,7 +140,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     own = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     read = stage(map_batches(own, _read, "doc_id long, row long, names array<long>, "
                              "lines array<struct<node: long, keys: array<long>, n: int>>"), "lines")
-    nodes = read.select(F.explode("lines").alias("l")).select("l.node", "l.keys", F.struct("l.n").alias("profile"))
+    nodes = read.select(F.explode("lines").alias("l")).select("l.node", "l.keys", F.struct("l.n", F.lit(0).alias("counts")).alias("profile"))
 
     def fetch(wanted: DataFrame) -> DataFrame:
         wanted = stage(wanted, "wanted")
@@ -148,9 +148,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return sets.join(wanted, "node", "left_semi").dropDuplicates(["node"])
 
     def possible(p: Column, q: Column) -> Column:
-        return F.lit(True)
+        # The size counts repeated shingles, which are few; a fifth more leaves room for them.
+        return F.least(p["n"], q["n"]) * 120 >= F.greatest(p["n"], q["n"]) * PERCENT
 
-    linked = groups(nodes, fetch, PERCENT, possible)
+    linked = groups(nodes, fetch, PERCENT, possible, possible)
     lines = read.select("doc_id", "row", F.posexplode("names").alias("line", "node")).where("node IS NOT NULL")
     placed = lines.join(linked, "node", "left").select("doc_id", "row", "line", F.coalesce("component", "node").alias("group"))
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "line")

@@ -2,8 +2,8 @@
 
 Operators bring *nodes* (distinct sets, named by a 64-bit hash of their content) with *keys* such that
 similar sets share one. A key may be shared by very many nodes, so pairs are not listed within a key:
-each node is first compared with the smallest node that heads one of its keys, which joins a family of
-copies in as many comparisons as it has members; then with the heads of its other keys. Only where a key
+each node is first compared with the node that heads its keys, which joins a family of copies in as many
+comparisons as it has members; then with the heads of its other keys. Only where a key
 still holds nodes of different groups are the pairs across groups compared as well, so no link that
 decides a group is lost.
 """
@@ -93,16 +93,20 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def groups(nodes: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int,
-           possible: Callable[[Column, Column], Column]) -> DataFrame:
+           possible: Callable[[Column, Column], Column], close: Callable[[Column, Column], Column]) -> DataFrame:
     """Groups of nodes linked by a Jaccard similarity of at least ``percent`` %: ``node``, ``component``.
 
     ``nodes`` has ``node``, ``keys`` (array) and ``profile`` (struct), and may repeat rows. ``possible``
-    says from two profiles whether the similarity can be reached. ``fetch`` returns ``node`` and
+    and ``close`` say from two profiles whether the similarity can be reached, ``close`` in few instructions. ``fetch`` returns ``node`` and
     ``items`` for a table of wanted nodes. Nodes without a link are not returned.
     """
     posted = nodes.select("node", F.explode("keys").alias("key"))
-    shared = posted.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    members = stage(posted.join(stage(shared.select("key", "pivot"), "shared"), "key").distinct(), "members")
+    shared = posted.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count(F.lit(1)).alias("n"))
+    members = stage(posted.join(stage(shared.where("x < y").select("key", "n"), "shared"), "key").distinct(), "members")
+    # The head of a key is its node that meets most others in all its keys, such as the original of edited copies.
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    heads = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node")).alias("head"))
+    members = stage(members.select("key", "node").join(heads, "key").select("key", "node", "head.met", F.col("head.node").alias("pivot")), "members")
     profiles = stage(nodes.join(members.select("node").distinct(), "node", "left_semi")
                      .groupBy("node", "profile").agg(F.lit(1).alias("one")).drop("one"), "profiles")
 
@@ -110,8 +114,8 @@ def groups(nodes: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: i
     grouped = members.select("node", F.col("node").alias("component")).limit(0)
     for propose in (_nearest, _pivots, _across):
         labelled = members.join(grouped, "node", "left").select(
-            "key", "node", "pivot", F.coalesce("component", "node").alias("label"))
-        pairs = propose(labelled, profiles, possible).join(tested, ["a", "b"], "left_anti")
+            "key", "node", "met", "pivot", F.coalesce("component", "node").alias("label"))
+        pairs = propose(labelled, profiles, close).join(tested, ["a", "b"], "left_anti")
         pairs = stage(pairs.join(_as(profiles, "a", "p"), "a").join(_as(profiles, "b", "q"), "b")
                       .where(possible(F.col("p"), F.col("q"))).select("a", "b"), "pairs")
         if pairs.isEmpty():
@@ -127,24 +131,26 @@ def _as(profiles: DataFrame, node: str, profile: str) -> DataFrame:
     return profiles.select(F.col("node").alias(node), F.col("profile").alias(profile))
 
 
-def _nearest(labelled: DataFrame, _profiles: DataFrame, _possible: Callable) -> DataFrame:
-    """Each node with one other: the smallest that heads any of its keys."""
-    return labelled.groupBy("node").agg(F.min("pivot").alias("a")).where("a <> node").select("a", F.col("node").alias("b"))
+def _nearest(labelled: DataFrame, _profiles: DataFrame, _close: Callable) -> DataFrame:
+    """Each node with one other: the foremost of the heads of its keys."""
+    return (labelled.groupBy("node").agg(F.max(F.struct("met", "pivot")).alias("head")).where("head.pivot <> node")
+            .select(F.col("head.pivot").alias("a"), F.col("node").alias("b")))
 
 
-def _pivots(labelled: DataFrame, _profiles: DataFrame, _possible: Callable) -> DataFrame:
+def _pivots(labelled: DataFrame, _profiles: DataFrame, _close: Callable) -> DataFrame:
     """Each node with the heads of all its keys, where they are not yet in one group."""
     heads = labelled.select(F.col("node").alias("pivot"), F.col("label").alias("head")).distinct()
     return (labelled.where("node <> pivot").select("node", "pivot", "label").distinct().join(heads, "pivot")
             .where("label <> head").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
 
 
-def _across(labelled: DataFrame, profiles: DataFrame, possible: Callable[[Column, Column], Column]) -> DataFrame:
+def _across(labelled: DataFrame, profiles: DataFrame, close: Callable[[Column, Column], Column]) -> DataFrame:
     """All pairs across groups within the keys that still hold nodes of several groups."""
     mixed = (labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count(F.lit(1)).alias("n"))
              .where("x < y AND n > 2").select("key"))
-    rest = labelled.join(mixed, "key", "left_semi").join(profiles, "node")
+    small = profiles.select("node", F.col("profile").dropFields("counts").alias("profile"))
+    rest = labelled.select("key", "node", "label").join(mixed, "key", "left_semi").join(small, "node")
     s, t = rest.alias("s"), rest.alias("t")
     found = s.join(t, (F.col("s.key") == F.col("t.key")) & (F.col("s.node") < F.col("t.node"))
-                   & (F.col("s.label") != F.col("t.label")) & possible(F.col("s.profile"), F.col("t.profile")))
+                   & (F.col("s.label") != F.col("t.label")) & close(F.col("s.profile"), F.col("t.profile")))
     return found.select(F.col("s.node").alias("a"), F.col("t.node").alias("b")).distinct()
