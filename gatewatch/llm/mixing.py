@@ -43,7 +43,8 @@ def learn_topics(docs: DataFrame) -> np.ndarray:
     texts = docs.select("text").where("text IS NOT NULL")
     share = TOPIC_SAMPLE / max(texts.count(), 1)
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    v = np.array([r["v"] for r in map_batches(chosen, _sampled, "v array<float>").collect()], np.float32).reshape(-1, _DIMENSIONS)
+    found = map_batches(chosen, _sampled, "v array<float>").toArrow().column(0).combine_chunks()
+    v = found.flatten().to_numpy().reshape(-1, _DIMENSIONS)
     v = v[np.lexsort(v.T[:8])]  # the order in which rows arrive does not matter
     if not len(v):
         return np.zeros((1, _DIMENSIONS), np.float32)
@@ -88,13 +89,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     cells = stage(cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double")), "cells")
     targets = {by: stage(t, "target") for by, t in targets.items()}
     for _ in range(MOST_SWEEPS):
-        off = []
         for by, target in targets.items():
             sums = cells.groupBy(F.col(by).alias("value")).agg(F.sum("weight").alias("sum"))
             scale = sums.join(target.withColumnRenamed("value", "v"), F.expr("value <=> v"), "left").select(
                 "value", F.when(F.col("sum") > 0, F.coalesce("share", F.lit(0.0)) / F.col("sum")).otherwise(0.0).alias("scale"))
             cells = cells.join(scale, F.col(by).eqNullSafe(F.col("value"))).withColumn("weight", F.col("weight") * F.col("scale"))
-            off.append(F.max(F.when(F.col("scale") > 0, F.abs(F.col("scale") - 1))).alias(by))
             cells = cells.withColumnRenamed("scale", f"scale_{by}").drop("value")
         cells = stage(cells, "cells")
         worst = cells.agg(*(F.max(F.when(F.col(f"scale_{by}") > 0, F.abs(F.col(f"scale_{by}") - 1))) for by in targets)).first()
