@@ -53,9 +53,10 @@ class Items:
     @classmethod
     def build(cls, ids: list[int], texts: list[str]) -> Items:
         hashes, rows = words(pa.array(texts, pa.string()))
-        values, begins = shingles(hashes, rows, SHINGLE)
         have = np.flatnonzero(np.diff(rows) > 0)
-        own = [values[begins[i]:begins[i + 1]] for i in have]
+        short = np.minimum(np.diff(rows)[have], SHINGLE)
+        by_length = {n: shingles(hashes, rows, n) for n in set(short.tolist())}
+        own = [values[begins[i]:begins[i + 1]] for i, (values, begins) in zip(have, (by_length[n] for n in short.tolist()), strict=True)]
         prints = fingerprints(np.stack([_votes(x).sum(0) for x in own])) if own else np.zeros(0, np.uint64)
         parts = prints.view(np.uint8).reshape(-1, BLOCKS)
         flips = np.array([0, *(1 << np.arange(8))], np.uint8)
@@ -65,7 +66,7 @@ class Items:
             order = np.argsort(value, kind="stable")
             near.append((np.searchsorted(value[order], np.arange(257)), order // len(flips)))
         return cls(np.array(ids, np.int64)[have], np.array([len(x) for x in own], np.int64),
-                   np.minimum(np.diff(rows)[have], SHINGLE), own, prints, near)
+                   short, own, prints, near)
 
     def within(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs (place in ``prints``, item) whose fingerprints differ in at most ``RADIUS`` bits."""

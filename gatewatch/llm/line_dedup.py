@@ -121,11 +121,12 @@ BITMAP_BYTES = 8 << 20
 
 def _bitmap(nodes: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with one bit set for each node: it never lacks one, and lets few others through."""
-    place = F.pmod(F.col("node"), F.lit(BITMAP_BYTES * 8))  # a power of two: the same for signed and unsigned
+    # The modulus is a power of two, so signed and unsigned names agree. Bitmap functions count from 1.
+    place = F.pmod(F.col("node"), F.lit(BITMAP_BYTES * 8)) + 1
     bits = nodes.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
-    out = np.zeros(BITMAP_BYTES + 8192, np.uint8)
-    for r in bits.collect():  # bucket b has the places from 32768 (b - 1) + 1, its first at bit 0
+    out = np.zeros(BITMAP_BYTES, np.uint8)
+    for r in bits.collect():
         out[(r["bucket"] - 1) * 4096:r["bucket"] * 4096] |= np.frombuffer(bytes(r["bits"]), np.uint8)
     return out
 

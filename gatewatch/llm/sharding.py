@@ -45,7 +45,7 @@ def shard(docs: DataFrame, most: int = SHARD_BYTES) -> DataFrame:
             F.min(F.when(F.col("fits"), F.col("depth"))).alias("depth"), F.first("size").alias("size"),
             (F.min("low") == F.max("high")).alias("single"))
         name = F.concat(F.lit("s"), F.when(F.col("depth") > 0, F.lpad(F.bin(F.call_function(
-            "shiftrightunsigned", F.col("slot"), (bits - F.col("depth")).cast("int"))), F.col("depth"), F.lit("0"))).otherwise(""))
+            "shiftrightunsigned", F.col("slot"), (bits - F.col("depth")).cast("int"))), F.col("depth"), F.lit("0"))).when(F.col("depth") == 0, ""))  # null: no depth so far fits
         pages = F.when(F.col("single") & (F.col("size") > most), F.ceil(2 * F.col("size") / most)).otherwise(1)
         slots = stage(slots.select("slot", name.alias("name"), pages.alias("pages")), "directory")
         levels.append(slots)
