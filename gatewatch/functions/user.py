@@ -17,9 +17,11 @@ import functools
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 class RowPredicate:
@@ -135,28 +137,23 @@ def fold_by_key(df: DataFrame, key: str, order: str, reducer: PairwiseReducer,
     schema = df.schema
     out_fields = [f for f in schema.fields]
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        rows = pdf.to_dict("records")
-        result = functools.reduce(reducer.reduce, rows)
-        return pd.DataFrame([result])
+    # Arrow rows keep null and NaN apart, which pandas does not.
+    def fold(rows: list[dict]) -> dict:
+        return functools.reduce(reducer.reduce, rows)
 
     bucketed = add_key_range_buckets(df, [key], order, rows_per_group)
     partial_schema = T.StructType(out_fields + [T.StructField(BUCKET, T.LongType())])
 
-    def fold_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        bucket = pdf[BUCKET].iloc[0]
-        first_order = pdf[order].min()
-        folded = fold(pdf.drop(columns=[BUCKET]))
-        folded[order] = first_order
-        folded[BUCKET] = bucket
-        return folded[[f.name for f in partial_schema.fields]]
+    def fold_bucket(table: pa.Table) -> pa.Table:
+        rows = sorted(table.drop_columns([BUCKET]).to_pylist(), key=lambda r: r[order])
+        folded = {**fold(rows), order: rows[0][order], BUCKET: table[BUCKET][0].as_py()}
+        return pa.Table.from_pylist([folded], to_arrow_schema(partial_schema))
 
-    partials = bucketed.groupBy(key, BUCKET).applyInPandas(fold_bucket, partial_schema)
+    partials = bucketed.groupBy(key, BUCKET).applyInArrow(fold_bucket, partial_schema)
 
-    def fold_partials(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BUCKET, kind="stable").drop(columns=[BUCKET])
-        folded = fold(pdf)
-        return folded[[f.name for f in out_fields]]
+    def fold_partials(table: pa.Table) -> pa.Table:
+        rows = sorted(table.to_pylist(), key=lambda r: r[BUCKET])
+        folded = fold([{k: v for k, v in r.items() if k != BUCKET} for r in rows])
+        return pa.Table.from_pylist([folded], to_arrow_schema(T.StructType(out_fields)))
 
-    return partials.groupBy(key).applyInPandas(fold_partials, T.StructType(out_fields))
+    return partials.groupBy(key).applyInArrow(fold_partials, T.StructType(out_fields))

@@ -60,10 +60,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def drop_repeats(df: DataFrame, key: list[str], event_time: str | None = None,
-                 delay: str | None = None) -> DataFrame:
-    """Pass each key once. On a stream with ``event_time`` the seen-key state is
-    bounded by the watermark; without it the state keeps every key."""
-    if df.isStreaming and event_time:
-        return df.withWatermark(event_time, delay or "1 hour").dropDuplicatesWithinWatermark(key)
+def drop_repeats(df: DataFrame, key: list[str]) -> DataFrame:
+    """Pass each key once. On a stream the state store keeps every key seen, so neither a late
+    first delivery is lost nor a late repeat passed."""
     return df.dropDuplicates(key)

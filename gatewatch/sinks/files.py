@@ -32,6 +32,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", line_sep: str = "\
        .option("sep", sep).option("lineSep", line_sep).option("header", "false")
        .option("quote", '"').option("escape", '"').option("nullValue", "")
        .option("emptyValue", '""').option("quoteAll", "false")
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
 
 

@@ -2,9 +2,9 @@
 
 Registered as the data source ``stored_readings``. The batch reader plans one
 input partition per file and reads it with Arrow inside the task, in record
-batches. The stream reader's offset is the number of files consumed, in sorted
-path order, so a restarted query resumes after the last committed file and
-neither repeats nor skips rows; stopping the query simply stops planning.
+batches. The stream reader's offset names the files consumed, so a restarted query
+reads exactly the others, in whatever order of names they arrive; stopping the query
+simply stops planning.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ SOURCE_NAME = "stored_readings"
 
 
 def _list_files(path: str, pattern: str) -> list[str]:
-    """Files directly in ``path`` whose names match ``pattern``, in sorted order (or ``path`` itself)."""
+    """Files directly in ``path`` whose names match ``pattern``, in sorted order (or ``path`` itself).
+
+    A folder whose name matches is a table of several files, and counts as its parquet files.
+    """
     import fnmatch
 
     from pyarrow import fs
@@ -33,9 +36,13 @@ def _list_files(path: str, pattern: str) -> list[str]:
         return [path]
     entries = filesystem.get_file_info(fs.FileSelector(base, recursive=False))
     prefix = path.rstrip("/")
-    names = sorted(e.base_name for e in entries
-                   if e.type == fs.FileType.File and fnmatch.fnmatch(e.base_name, pattern))
-    return [f"{prefix}/{n}" for n in names]
+    found = []
+    for entry in sorted((e for e in entries if fnmatch.fnmatch(e.base_name, pattern)), key=lambda e: e.base_name):
+        if entry.type == fs.FileType.File:
+            found.append(f"{prefix}/{entry.base_name}")
+        elif entry.type == fs.FileType.Directory:
+            found += _list_files(f"{prefix}/{entry.base_name}", "[!._]*.parquet")
+    return found
 
 
 class FilePartition(InputPartition):
@@ -77,14 +84,14 @@ class StoredReadingsStreamReader(DataSourceStreamReader):
         self.schema = schema
 
     def initialOffset(self) -> dict:
-        return {"files": 0}
+        return {"files": []}
 
     def latestOffset(self) -> dict:
-        return {"files": len(_list_files(self.path, self.pattern))}
+        return {"files": _list_files(self.path, self.pattern)}
 
     def partitions(self, start: dict, end: dict):
-        files = _list_files(self.path, self.pattern)
-        return [FilePartition(p) for p in files[start["files"]:end["files"]]]
+        read = set(start["files"])
+        return [FilePartition(p) for p in end["files"] if p not in read]
 
     def read(self, partition: FilePartition):
         yield from _read_file(partition.path, self.schema)

@@ -24,7 +24,7 @@ from gatewatch.functions import band
 from gatewatch.operators.alerts import ALERT_COLUMNS, JUMP_THRESHOLD, alert_rule
 from gatewatch.operators.ordered import previous_value
 from gatewatch.sinks.stores import VersionedTable, latest_by_key
-from gatewatch.streaming.jobs import run_batches
+from gatewatch.streaming.jobs import batch_name, run_batches
 
 STATE_SCHEMA = "name string, last_seq long, last_temperature double"
 
@@ -58,7 +58,7 @@ def change_alerts_by_batch(spark: SparkSession, stream: DataFrame, out_root: str
         state.initialize(spark.createDataFrame([], STATE_SCHEMA))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_name(spark, checkpoint, batch_id)
         if tag in state.committed_batches():
             return
         # The batch feeds three jobs (range bounds, alerts, new state); keep it for them.

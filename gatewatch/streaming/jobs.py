@@ -8,6 +8,7 @@ instead, e.g. every 10 s for word counts or 2 s for the exactly-once topic job.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,12 @@ def run_batches(query_df: DataFrame, handler: Callable[[DataFrame, int], None],
     _finish(query, trigger)
 
 
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that no other query's batch has: a new checkpoint counts from 0 again,
+    but has a new query id."""
+    return f"{json.loads(spark.read.text(f'{checkpoint}/metadata').first()[0])['id']}-{batch_id}"
+
+
 def screened(lines: DataFrame) -> DataFrame:
     """Blank lines dropped, the rest parsed, rejects dropped, out-of-band readings kept."""
     accepted = parse.accepted(parse.parse_readings(lines.filter(has_content("line")), keep=["seq"]))
@@ -73,7 +80,7 @@ def word_totals_to_store(spark: SparkSession, lines: DataFrame, store_root: str,
         store.initialize(spark.createDataFrame([], "word string, count bigint"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"batch-{batch_id}", how="upsert")
+        store.merge(batch, batch_name(spark, checkpoint, batch_id), how="upsert")
 
     run_batches(word_totals(lines), handle, checkpoint, trigger, mode="update")
     return store
@@ -96,11 +103,11 @@ WORD_TOTALS_TRIGGER = {"processingTime": "10 seconds"}
 
 
 def publish_screened_once(lines: DataFrame, sink: str, checkpoint: str, topic: str,
-                          trigger: dict | None = None, delay: str = "1 hour") -> None:
-    """Exactly-once topic job: repeats of a message (same ``seq``) are dropped within the
-    watermark, each record carries ``record_id = seq``, and the file sink commits
-    each micro-batch once with the checkpoint."""
-    unique = lines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["seq"])
+                          trigger: dict | None = None) -> None:
+    """Exactly-once topic job: repeats of a message (same ``seq``) are dropped however late they
+    or the first delivery come, each record carries ``record_id = seq``, and the file sink commits
+    each micro-batch once with the checkpoint. The ids seen stay in the state store on disk."""
+    unique = lines.dropDuplicates(["seq"])
     records = to_records(screened(unique), topic, render_reading("Reading"), extra=["seq"])
     run(records.select(F.col("seq").alias("record_id"), "topic", "key", "value"), sink, checkpoint,
         trigger=trigger or EXACTLY_ONCE_TRIGGER)
@@ -113,7 +120,7 @@ def merge_screened(spark: SparkSession, lines: DataFrame, store: VersionedTable,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = latest_by_key(to_rows(batch), store.keys, "seq")
-        store.merge(rows, f"batch-{batch_id}", how=how, order="seq")
+        store.merge(rows, batch_name(spark, checkpoint, batch_id), how=how, order="seq")
 
     run_batches(screened(lines), handle, checkpoint, trigger)
 

@@ -78,9 +78,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one table of a data folder as a stream of its parquet files."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Read one table of a data folder as a stream of its parquet files.
+
+    A table is one file or a folder of part files. The last letter is written as a pattern because a
+    stream lists files anew only for patterns and folders.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{table_path(folder, name)[:-1]}[t]")

@@ -7,17 +7,16 @@ from gatewatch.operators import alerts, joins, parse, relational, routing, runni
 from gatewatch.functions.render import render_reading
 from gatewatch.tables import READING_SCHEMA
 
-# Nine made-up gate readings: id, temperature, name, timestamp, location; seq is arrival order.
+# Invented gate readings: a tie of the hottest, a late device clock, both ends of the normal band, a traveller at two gates.
+T0 = 1_700_000_000  # a multiple of 4
 SAMPLE = [
-    (1, "gate_3", 37.889, "lena", 1582641130, "Metro Hall"),
-    (2, "gate_1", 36.3, "jonas", 1582641121, "North Plaza"),
-    (3, "gate_3", 36.389, "ivo", 1582641123, "Metro Hall"),
-    (4, "gate_9", 37.3, "tara", 1582641124, "Bus Bay"),
-    (5, "gate_2", 35.4, "lars", 1582641127, "Car Park 3"),
-    (6, "gate_3", 36.4, "kim", 1582641128, "East Car Park 5"),
-    (7, "gate_3", 36.389, "ada", 1582641129, "South Bus Stop"),
-    (8, "gate_2", 37.777, "ivo", 1582641131, "Car Park 3"),
-    (9, "gate_9", 39.888, "tara", 1582641166, "南广场"),
+    (1, "arch-n", 36.8, "Odile", T0 + 2, "Pier 1"),
+    (2, "arch-s", 38.4, "Bram", T0 + 1, "Pier 2"),
+    (3, "arch-n", 37.6, "Yusuf", T0 + 3, "Pier 1"),
+    (4, "arch-n", 36.2, "Noor", T0 + 9, "Pier 1"),
+    (5, "desk", 37.2, "Odile", T0 + 5, "东门"),
+    (6, "arch-s", 36.3, "Ines", T0 + 6, "Pier 2"),
+    (7, "arch-n", 37.6, "Bram", T0 + 8, "Pier 1"),
 ]
 SCHEMA = "seq long, device_id string, temperature double, name string, ts long, location string"
 
@@ -34,10 +33,10 @@ def readings(spark, temps, name="n", device="d"):
 
 def test_band_routing(sample):
     out = sorted(r.seq for r in routing.filter_out_of_band(sample).collect())
-    assert out == [1, 4, 5, 8, 9]
+    assert out == [2, 3, 4, 7]
     labelled = routing.side_output(sample)
-    assert sorted(r.seq for r in routing.select_output(labelled, "main").collect()) == [2, 3, 6, 7]
-    assert labelled.count() == 9
+    assert sorted(r.seq for r in routing.select_output(labelled, "main").collect()) == [1, 5, 6]
+    assert labelled.count() == 7
 
 
 def test_band_edges(spark):
@@ -48,8 +47,8 @@ def test_band_edges(spark):
 
 def test_running_max_keeps_first_fields(sample):
     rows = running.running_extreme_per_device(sample, "max", "max_temperature", n_buckets=3).orderBy("seq").collect()
-    assert [r.max_temperature for r in rows] == [37.889, 36.3, 37.889, 37.3, 35.4, 37.889, 37.889, 37.777, 39.888]
-    assert rows[7].name == "lars"
+    assert [r.max_temperature for r in rows] == [36.8, 38.4, 37.6, 37.6, 37.2, 38.4, 37.6]
+    assert rows[5].name == "Bram"
 
 
 def test_running_reduce_final(sample):
@@ -57,23 +56,22 @@ def test_running_reduce_final(sample):
     last = {}
     for r in sorted(rows, key=lambda r: r.seq):
         last[r.device_id] = r
-    assert (last["gate_2"].temperature, last["gate_2"].ts) == (37.777, 1582641127)
-    assert (last["gate_3"].temperature, last["gate_3"].ts) == (37.889, 1582641123)
-    assert last["gate_1"].name == "jonas" and last["gate_2"].name == ""
+    assert (last["arch-s"].temperature, last["arch-s"].ts) == (38.4, T0 + 1)
+    assert (last["arch-n"].temperature, last["arch-n"].ts) == (37.6, T0 + 2)
+    assert last["desk"].name == "Odile" and last["arch-s"].name == ""
 
 
 def test_tumbling_time_windows(sample):
-    got = {(r.device_id, int(r.window_start.timestamp()) - 1582641100, r.seq)
+    got = {(r.device_id, int(r.window_start.timestamp()) - T0, r.seq)
            for r in windows.time_window_best(sample, "4 seconds").collect()}
-    assert got == {("gate_1", 20, 2), ("gate_2", 24, 5), ("gate_2", 28, 8), ("gate_3", 20, 3),
-                   ("gate_3", 28, 1), ("gate_9", 24, 4), ("gate_9", 64, 9)}
+    assert got == {("arch-n", 0, 3), ("arch-s", 0, 2), ("desk", 4, 5), ("arch-s", 4, 6), ("arch-n", 8, 7)}
 
 
 def test_count_windows(sample, spark):
     third = windows.count_window_best(sample, 3, 3, n_buckets=2).collect()
-    assert [(r.device_id, r.seq) for r in third] == [("gate_3", 1)]
+    assert [(r.device_id, r.seq) for r in third] == [("arch-n", 3)]
     sliding = sorted((r.device_id, r.fire_position, r.seq) for r in windows.count_window_best(sample, 5, 2).collect())
-    assert sliding == [("gate_2", 2, 8), ("gate_3", 2, 1), ("gate_3", 4, 1), ("gate_9", 2, 9)]
+    assert sliding == [("arch-n", 2, 3), ("arch-n", 4, 7), ("arch-s", 2, 2)]
     tie = windows.count_window_best(readings(spark, [37.0, 37.0, 36.5]), 3, 3).collect()
     assert [r.seq for r in tie] == [2]
     evict = windows.count_window_best(readings(spark, [39.0, 38.0, 36.1, 36.2, 36.3, 36.4, 36.5, 36.6]), 5, 2)
@@ -95,22 +93,22 @@ def test_alert_rule_edges(spark, temps, expected, positive):
 
 def test_sample_alerts(sample):
     got = sorted((r.seq, r.reason) for r in alerts.change_alerts(sample).collect())
-    assert got == [(1, "out_of_band"), (4, "out_of_band"), (5, "out_of_band"), (8, "out_of_band"), (9, "out_of_band")]
+    assert got == [(2, "out_of_band"), (3, "out_of_band"), (4, "out_of_band"), (7, "out_of_band")]
 
 
 def test_render_and_documents(sample):
-    row = sample.filter("seq = 9").select(render_reading("Reading").alias("t")).first()
-    assert row.t == "Reading(gate_9,39.888,tara,1582641166,南广场)"
+    row = sample.filter("seq = 5").select(render_reading("Reading").alias("t")).first()
+    assert row.t == f"Reading(desk,37.2,Odile,{T0 + 5},东门)"
 
 
 def test_lookups_and_misses(spark):
-    students = spark.createDataFrame([(101, "mira", 1, "Harbour Rd"), (104, "olek", 2, "Mill Lane"), (108, "lars", 1, "青砚路"),
-                                      (110, "x", 3, "y")], "id int, name string, gender_code int, address string")
-    codes = spark.createDataFrame([(1, "M"), (2, "F")], "code int, label string")
+    students = spark.createDataFrame([(7, "wim", 2, "Quay 4"), (9, "sofia", 5, "Hill 2"), (12, "taro", 1, "北路"),
+                                      (15, "edda", 2, "Lock 1")], "id int, name string, gender_code int, address string")
+    codes = spark.createDataFrame([(1, "A"), (2, "B")], "code int, label string")
     inner = joins.join_inner(students, codes, "gender_code", "code").select("id", "label").collect()
-    assert sorted((r.id, r.label) for r in inner) == [(101, "M"), (104, "F"), (108, "M")]
+    assert sorted((r.id, r.label) for r in inner) == [(7, "B"), (12, "A"), (15, "B")]
     looked = joins.lookup(students, codes, "gender_code", "code", "label", "label").collect()
-    assert {r.id: r.label for r in looked}[110] == "×"
+    assert {r.id: r.label for r in looked}[9] == "×"
     right = joins.join_outer(codes, students, "code", "gender_code", "right").collect()
     assert len(right) == 4
 
@@ -147,7 +145,7 @@ def test_ordered_scan_independent_of_bucket_count(spark, sf001):
 
 def test_union_and_distinct(sample):
     both = relational.union_all(sample, sample)
-    assert both.count() == 18 and relational.distinct_rows(both).count() == 9
+    assert both.count() == 14 and relational.distinct_rows(both).count() == 7
 
 
 def test_reading_schema_fields():
@@ -165,3 +163,13 @@ def test_fold_cuts_hot_keys_and_matches_running_reduce(spark):
     folded = {r.device_id: r for r in fold_by_key(df, "device_id", "seq", HottestEarliest(), rows_per_group=2).collect()}
     assert (folded["hot"].temperature, folded["hot"].ts, folded["hot"].name) == (39.0, 94, "")
     assert (folded["cold"].temperature, folded["cold"].ts, folded["cold"].name) == (36.6, 7, "m")
+
+
+def test_fold_keeps_nan_of_a_single_reading(spark):
+    import math
+
+    from gatewatch.functions.user import fold_by_key
+    from gatewatch.plans.user_functions import HottestEarliest
+
+    got = fold_by_key(readings(spark, [float("nan")]), "device_id", "seq", HottestEarliest()).first()
+    assert math.isnan(got.temperature)

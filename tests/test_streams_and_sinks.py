@@ -300,6 +300,6 @@ def test_dedupe_holds_across_batches_and_restart(spark):
         df.filter(F.col("seq").isin(seqs)).unionByName(df.filter(F.col("seq") == seqs[-1])) \
           .write.parquet(f"{root}/in/round-{i}")
         stream = spark.readStream.schema(df.schema).option("recursiveFileLookup", "true").parquet(f"{root}/in")
-        stream_jobs.run(drop_repeats(stream, ["seq"], "received_at", "1 hour"), f"{root}/out", f"{root}/cp")
+        stream_jobs.run(drop_repeats(stream, ["seq"]), f"{root}/out", f"{root}/cp")
     got = sorted(r.seq for r in spark.read.parquet(f"{root}/out").collect())
     assert got == [1, 2, 3, 4, 5, 6]
