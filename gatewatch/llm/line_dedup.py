@@ -24,6 +24,8 @@ PERCENT = 80
 BANDS, BAND_ROWS = 12, 5
 #: Shorter lines, such as headings, list marks and brackets, are left alone.
 LEAST_BYTES = 24
+#: Groups of shingles of which is kept whether their counts are odd: two lines differ in at least as many shingles as parities.
+PARITIES = 256
 
 _LANES = 4 * -(-BANDS * BAND_ROWS // 4)
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, _LANES // 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -87,10 +89,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begins = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(starts[own] - base - begins[:-1], sizes) + np.arange(begins[-1])
         keys = signature(hashes[at], begins).view(np.int64) if len(own) else np.zeros((0, BANDS), np.int64)
+        group = np.repeat(np.arange(len(own)), sizes) * PARITIES + (hashes[at] % np.uint64(PARITIES)).astype(np.int64)
+        odd = np.packbits(np.bincount(group, minlength=len(own) * PARITIES).astype(np.uint8) & 1)
         count = np.concatenate([[0], np.cumsum(long)])[rows]
         struct = pa.StructArray.from_arrays(
-            [pa.array(names[own]), lists(pa.array(keys.ravel()), np.arange(len(own) + 1) * BANDS), pa.array(sizes.astype(np.int32))],
-            ["node", "keys", "n"])
+            [pa.array(names[own]), lists(pa.array(keys.ravel()), np.arange(len(own) + 1) * BANDS), pa.array(sizes.astype(np.int32)),
+             lists(pa.array(odd.view(np.int64)), np.arange(len(own) + 1) * (PARITIES // 64))],
+            ["node", "keys", "n", "odd"])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("row"), lists(pa.array(names, mask=~long), rows), lists(struct, count)],
             ["doc_id", "row", "names", "lines"])
@@ -140,8 +145,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     own = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     read = stage(map_batches(own, _read, "doc_id long, row long, names array<long>, "
-                             "lines array<struct<node: long, keys: array<long>, n: int>>"), "lines")
-    nodes = read.select(F.explode("lines").alias("l")).select("l.node", "l.keys", F.struct("l.n", F.lit(0).alias("counts")).alias("profile"))
+                             "lines array<struct<node: long, keys: array<long>, n: int, odd: array<long>>>"), "lines")
+    nodes = read.select(F.explode("lines").alias("l")).select("l.node", "l.keys", F.struct(
+        "l.n", F.lit(0).alias("counts"), *(F.col("l.odd")[i].alias(f"odd{i}") for i in range(PARITIES // 64))).alias("profile"))
 
     def fetch(wanted: DataFrame) -> DataFrame:
         wanted = stage(wanted, "wanted")
@@ -149,8 +155,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return sets.join(wanted, "node", "left_semi").dropDuplicates(["node"])
 
     def possible(p: Column, q: Column) -> Column:
-        # The size counts repeated shingles, which are few; a fifth more leaves room for them.
-        return F.least(p["n"], q["n"]) * 120 >= F.greatest(p["n"], q["n"]) * PERCENT
+        # Sizes and parities count the repeats of a shingle within a line, which are few; a fifth more leaves room for them.
+        apart = sum((F.bit_count(p[f"odd{i}"].bitwiseXOR(q[f"odd{i}"])) for i in range(PARITIES // 64)), F.lit(0))
+        return apart * (100 + PERCENT) * 5 <= (p["n"] + q["n"]) * (100 - PERCENT) * 6
 
     linked = groups(nodes, fetch, PERCENT, possible, possible)
     lines = read.select("doc_id", "row", F.posexplode("names").alias("line", "node")).where("node IS NOT NULL")
