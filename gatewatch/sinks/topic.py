@@ -1,7 +1,7 @@
 """Message topics: Kafka-shaped records and a file-backed topic log.
 
 A record is ``(topic, key, value)`` with ``value`` as UTF-8 bytes. On a cluster
-with the Kafka connector, :func:`publish_kafka` writes the same rows with
+with the Kafka connector, :class:`KafkaTopics` writes the same rows with
 Spark's Kafka sink. :class:`TopicLog` keeps topics as parquet folders under a
 shared path and makes every publish idempotent: a batch writes to its own
 folder named by batch id (replacing it on retry), and a per-task producer
@@ -36,10 +36,16 @@ def decode_values(df: DataFrame, out: str = "line") -> DataFrame:
     return df.withColumn(out, F.col("value").cast("string"))
 
 
-def publish_kafka(records: DataFrame, bootstrap_servers: str) -> None:
-    """Publish with Spark's Kafka sink (at-least-once; needs the Kafka connector)."""
-    (records.select("topic", "key", "value").write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers).save())
+class KafkaTopics:
+    """The topics of a Kafka cluster, written with Spark's Kafka sink (at least once; needs the Kafka connector)."""
+
+    def __init__(self, bootstrap_servers: str):
+        self.bootstrap_servers = bootstrap_servers
+
+    def publish(self, records: DataFrame, topic: str, batch_id: int | str = 0) -> None:
+        """Send one batch of records to ``topic``; a retried batch is sent again."""
+        (records.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
+            .option("topic", topic).save())
 
 
 class TopicLog:

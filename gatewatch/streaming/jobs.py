@@ -18,8 +18,9 @@ from gatewatch.functions import band
 from gatewatch.functions.render import document_id, document_source, render_reading
 from gatewatch.functions.text import has_content, words
 from gatewatch.operators import parse
-from gatewatch.sinks.stores import VersionedTable, latest_by_key
-from gatewatch.sinks.topic import TopicLog, to_records
+from gatewatch.sinks.clients import KeyedClient, arrow_schema, file_client_factory, write_with_client
+from gatewatch.sinks.stores import AppendedTable, JdbcTable, latest_by_key
+from gatewatch.sinks.topic import KafkaTopics, TopicLog, to_records
 
 
 def _finish(query, trigger: dict) -> None:
@@ -73,20 +74,23 @@ def word_totals(lines: DataFrame) -> DataFrame:
 
 
 def word_totals_to_store(spark: SparkSession, lines: DataFrame, store_root: str, checkpoint: str,
-                         trigger: dict | None = None) -> VersionedTable:
-    """Keep a keyed table of word totals, updated with each batch's changed totals."""
-    store = VersionedTable(spark, store_root, ["word"])
-    if store.current_version() is None:
-        store.initialize(spark.createDataFrame([], "word string, count bigint"))
+                         trigger: dict | None = None) -> AppendedTable:
+    """Keep a table of word totals, to which each batch adds the totals it changed.
+
+    A total only grows, so the largest is the latest. The table belongs to the checkpoint: a new
+    checkpoint counts from zero and needs a new table.
+    """
+    store = AppendedTable(spark, store_root, ["word"], order="count")
+    store.merge(spark.createDataFrame([], "word string, count bigint"), "empty")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, batch_name(spark, checkpoint, batch_id), how="upsert")
+        store.merge(batch, batch_name(spark, checkpoint, batch_id))
 
     run_batches(word_totals(lines), handle, checkpoint, trigger, mode="update")
     return store
 
 
-def publish_screened(spark: SparkSession, lines: DataFrame, log: TopicLog, topic: str, checkpoint: str,
+def publish_screened(spark: SparkSession, lines: DataFrame, log: TopicLog | KafkaTopics, topic: str, checkpoint: str,
                      trigger: dict | None = None) -> None:
     """At-least-once topic job: each kept line is published once per delivery, without a key."""
     records = to_records(screened(lines), topic, render_reading("Reading"), extra=["seq"])
@@ -113,30 +117,28 @@ def publish_screened_once(lines: DataFrame, sink: str, checkpoint: str, topic: s
         trigger=trigger or EXACTLY_ONCE_TRIGGER)
 
 
-def merge_screened(spark: SparkSession, lines: DataFrame, store: VersionedTable,
-                   to_rows: Callable[[DataFrame], DataFrame], checkpoint: str, how: str,
-                   trigger: dict | None = None) -> None:
-    """Reduce each batch to the latest kept reading per store key, then merge it by batch id."""
+def merge_screened(spark: SparkSession, lines: DataFrame, store: AppendedTable | JdbcTable,
+                   to_rows: Callable[[DataFrame], DataFrame], checkpoint: str, trigger: dict | None = None) -> None:
+    """Reduce each batch to the latest kept reading per key of the table, then merge it."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_by_key(to_rows(batch), store.keys, "seq")
-        store.merge(rows, batch_name(spark, checkpoint, batch_id), how=how, order="seq")
+        store.merge(latest_by_key(to_rows(batch), store.keys), batch_name(spark, checkpoint, batch_id))
 
     run_batches(screened(lines), handle, checkpoint, trigger)
 
 
-def write_screened(spark: SparkSession, lines: DataFrame, to_rows: Callable[[DataFrame], DataFrame],
-                   keys: list[str], store_root: str, checkpoint: str, trigger: dict | None = None) -> None:
+def write_screened(lines: DataFrame, to_rows: Callable[[DataFrame], DataFrame], keys: list[str],
+                   target: str | Callable[[int], KeyedClient], checkpoint: str, trigger: dict | None = None) -> None:
     """Write the latest kept reading per store key of each batch through per-task store clients.
 
-    Here the clients are file-backed stand-ins under ``store_root``, one folder per batch
-    id; pass a Redis or bulk-index client factory to write to a live store instead.
+    ``target`` makes the client of a task from its partition number, such as a ``RedisHashClient`` or
+    ``BulkIndexClient``; a path instead keeps the store as files there, in one folder per batch.
     """
-    from gatewatch.sinks.clients import arrow_schema, file_client_factory, write_with_client
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_by_key(to_rows(batch), keys, "seq")
-        write_with_client(rows, file_client_factory(f"{store_root}/batch={batch_id}", arrow_schema(rows)))
+        rows = latest_by_key(to_rows(batch), keys)
+        files = isinstance(target, str)
+        write_with_client(rows, file_client_factory(f"{target}/batch={batch_id}", arrow_schema(rows)) if files else target)
 
     run_batches(screened(lines), handle, checkpoint, trigger)
 

@@ -8,7 +8,7 @@ from gatewatch import tables
 from gatewatch.plans import streams
 from gatewatch.session import scratch_path
 from gatewatch.sinks import files
-from gatewatch.sinks.stores import VersionedTable
+from gatewatch.sinks.stores import AppendedTable
 from gatewatch.sources import readings_source
 from gatewatch.sources.text import scan_text
 from gatewatch.streaming import jobs
@@ -42,12 +42,11 @@ def test_late_first_delivery_is_published_and_late_repeat_is_not(spark):
 
 def test_store_survives_a_new_checkpoint_and_replays(spark):
     root = scratch_path(spark, "replay")
-    store = VersionedTable(spark, f"{root}/store", ["device_id", "name"])
-    store.initialize(spark.createDataFrame([], "device_id string, name string, temperature double, ts long, location string, seq long"))
+    store = AppendedTable(spark, f"{root}/store", ["device_id", "name"])
     for k, rows in enumerate([[(1, 10, 39.0), (2, 20, 35.0)], [(1, 10, 39.0)], [(3, 30, 40.0)]]):
         lines(spark, rows).write.parquet(f"{root}/in{k}")
         jobs.merge_screened(spark, spark.readStream.schema(LINE_ROWS).parquet(f"{root}/in{k}"), store, jobs.table_rows,
-                            f"{root}/checkpoint{k}", how="upsert", trigger={"availableNow": True})
+                            f"{root}/checkpoint{k}", trigger={"availableNow": True})
         assert store.read().first().temperature == [35.0, 35.0, 40.0][k]
 
 

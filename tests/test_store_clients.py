@@ -3,9 +3,13 @@
 import json
 import sys
 import types
+from unittest.mock import MagicMock
+
+import pytest
 
 from gatewatch.sinks.clients import BulkIndexClient, RedisHashClient
 from gatewatch.sinks.stores import JdbcTable
+from gatewatch.sources.topics import message_number
 
 
 def test_bulk_index_request_body(monkeypatch):
@@ -68,16 +72,28 @@ def test_redis_hash_client_pipelines(monkeypatch):
                      ("out_of_band", "ebo", "Reading(e,35.0,bo,2,y)"), "execute", "close"]
 
 
-def test_jdbc_merge_statements():
-    table = JdbcTable("jdbc:invalid", "alerts", ["device_id", "name"], ["temperature", "ts", "location"])
-    update, insert = table.update_insert_sql("staged")
-    assert update.startswith("UPDATE alerts t SET temperature = (SELECT s.temperature FROM staged s WHERE")
-    assert "WHERE EXISTS (SELECT 1 FROM staged s WHERE t.device_id = s.device_id AND t.name = s.name)" in update
-    assert insert.startswith("INSERT INTO alerts (device_id, name, temperature, ts, location) SELECT")
-    assert "WHERE NOT EXISTS" in insert
-    (merge,) = table.upsert_sql("staged")
-    assert merge.startswith("MERGE INTO alerts t USING staged s ON (t.device_id = s.device_id AND t.name = s.name)")
-    assert "WHEN NOT MATCHED THEN INSERT" in merge
+@pytest.mark.parametrize("form,expected", [
+    ("update_insert", ["UPDATE t t SET v = (SELECT s.v FROM t_staged s WHERE t.k = s.k), seq = (SELECT s.seq FROM t_staged s "
+                       "WHERE t.k = s.k) WHERE EXISTS (SELECT 1 FROM t_staged s WHERE t.k = s.k)",
+                       "INSERT INTO t (k, v, seq) SELECT k, v, seq FROM t_staged s WHERE NOT EXISTS (SELECT 1 FROM t t WHERE t.k = s.k)"]),
+    ("merge", ["MERGE INTO t t USING t_staged s ON (t.k = s.k) WHEN MATCHED THEN UPDATE SET v = s.v, seq = s.seq "
+               "WHEN NOT MATCHED THEN INSERT (k, v, seq) VALUES (s.k, s.v, s.seq)"]),
+    ("on_duplicate", ["INSERT INTO t (k, v, seq) SELECT k, v, seq FROM t_staged ON DUPLICATE KEY UPDATE v = VALUES(v), seq = VALUES(seq)"]),
+])
+def test_jdbc_merge_is_one_transaction(form, expected):
+    # Stand-ins for a batch and a database connection: they record what the table asks of them.
+    rows, connection = MagicMock(), MagicMock()
+    JdbcTable("jdbc:invalid", "t", ["k"], ["v"], lambda: connection, form=form).merge(rows, "b")
+    rows.write.mode.return_value.jdbc.assert_called_once_with("jdbc:invalid", "t_staged", properties={})
+    sent = [call.args[0] for call in connection.cursor.return_value.execute.call_args_list]
+    assert sent == ["DELETE FROM t_staged WHERE EXISTS (SELECT 1 FROM t t WHERE t.k = t_staged.k AND t.seq >= t_staged.seq)", *expected]
+    connection.commit.assert_called_once_with()
+    connection.close.assert_called_once_with()
+
+
+def test_message_numbers_tell_partitions_apart(spark):
+    df = spark.createDataFrame([(0, 7), (1, 7), (1, 8)], "partition int, offset long")
+    assert [r[0] for r in df.select(message_number()).collect()] == [7, 2**47 + 7, 2**47 + 8]
 
 
 def test_task_files_retry_replaces_and_failed_attempt_leaves_nothing(tmp_path):

@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from gatewatch.operators import alerts, routing
 from gatewatch.plans import side_effects, text_jobs, user_functions
 from gatewatch.session import local_path, scratch_path
-from gatewatch.sinks.stores import VersionedTable
+from gatewatch.sinks.stores import AppendedTable
 from gatewatch.sinks.topic import TopicLog
 from gatewatch.sources import readings_source
 from gatewatch.streaming import jobs as stream_jobs
-from gatewatch.streaming.state import stream_change_alerts
+from gatewatch.streaming.state import keyed_step, stream_change_alerts
 from gatewatch.tables import READING_SCHEMA
 
 # Made-up readings with a null temperature, a NaN, a null name and a null location.
@@ -70,28 +71,39 @@ def test_word_count_stream_restart_matches_batch(spark):
     assert got == {"gate": 2, "Gate": 1, "gate,": 1, "A": 1, "b": 2, "c\xa0d": 1}
 
 
-def test_store_merge_is_idempotent(spark):
-    root = scratch_path(spark, "store-test")
-    store = VersionedTable(spark, root, ["device_id", "name"])
-    store.initialize(spark.createDataFrame([("d1", "ann", 39.0, 1, "x")],
-                                           "device_id string, name string, temperature double, ts long, location string"))
-    batch = spark.createDataFrame([("d1", "ann", 38.0, 10, "y"), ("d2", "bob", 35.0, 5, "z")],
-                                  "device_id string, name string, temperature double, ts long, location string")
-    assert store.merge(batch, "b1", how="update_insert")
-    first = sorted(store.read().collect())
-    assert not store.merge(batch, "b1", how="update_insert")
-    assert store.merge(batch, "b2", how="upsert")
-    assert sorted(store.read().collect()) == first
-    assert [tuple(r) for r in first] == [("d1", "ann", 38.0, 10, "y"), ("d2", "bob", 35.0, 5, "z")]
+def test_store_keeps_the_latest_row_whatever_is_replayed(spark):
+    schema = "device_id string, name string, temperature double, seq long"
+    store = AppendedTable(spark, scratch_path(spark, "store-test"), ["device_id", "name"])
+    store.merge(spark.createDataFrame([("d1", "ann", 39.0, None), ("d9", "cy", 35.0, None)], schema), "before")
+    rows = [("d1", "ann", 38.0, 4), ("d2", "bob", 35.0, 5), ("d1", "ann", 40.0, 7)]
+    for batch, part in (("a", rows[:2]), ("b", rows[2:]), ("b", rows[2:]), ("c", rows[:1])):
+        store.merge(spark.createDataFrame(part, schema), batch)
+    assert sorted(tuple(r) for r in store.read().collect() if r.seq) == [("d1", "ann", 40.0, 7), ("d2", "bob", 35.0, 5)]
+    assert store.read().where("seq IS NULL").first().name == "cy" and store.read().count() == 3
+
+
+def test_keyed_step_takes_any_function(spark):
+    def gaps(rows, last):
+        seqs = rows["seq"].tolist()
+        before = [last[0] if last else None, *seqs[:-1]]
+        return pd.DataFrame({"seq": seqs, "gap": [None if b is None else s - b for s, b in zip(seqs, before)]}), (seqs[-1],)
+
+    root = scratch_path(spark, "gaps")
+    for i, seqs in enumerate([[4, 1], [9]]):
+        spark.createDataFrame([("d", s) for s in seqs], "device_id string, seq long").write.parquet(f"{root}/in/{i}")
+        stream = spark.readStream.schema("device_id string, seq long").option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        stream_jobs.run(keyed_step(stream, ["device_id"], gaps, "seq long, gap double", "last long"), f"{root}/out", f"{root}/cp")
+    assert sorted((r.seq, r.gap) for r in spark.read.parquet(f"{root}/out").collect()) == [(1, None), (4, 3.0), (9, 5.0)]
 
 
 def test_alert_stream_matches_batch_across_cuts(spark):
-    temps = [36.3, 37.1, 35.5, 36.3, 39.0, 36.5, 0.0, 36.5, 36.6, 37.9]
+    temps = [36.3, 37.1, 35.5, 36.3, 39.0, 36.5, 0.0, 36.5, 36.6, 37.9, float("nan"), 36.4]
     rows = [(i + 1, "d", t, "n" if i % 2 else "m", 100 + i, "x", None) for i, t in enumerate(temps)]
+    rows.append((13, "d", 38.0, None, 200, "x", None))
     df = spark.createDataFrame(rows, READING_SCHEMA)
     expected = sorted(tuple(r) for r in alerts.change_alerts(df, n_buckets=3).collect())
     root = scratch_path(spark, "alert-cuts")
-    for i, (lo, hi) in enumerate([(1, 3), (4, 4), (5, 10)]):
+    for i, (lo, hi) in enumerate([(1, 3), (4, 4), (5, 13)]):
         df.filter((F.col("seq") >= lo) & (F.col("seq") <= hi)).write.parquet(f"{root}/in/round-{i}")
         stream = spark.readStream.schema(READING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/in")
         stream_jobs.run(stream_change_alerts(stream), f"{root}/out", f"{root}/cp")
@@ -194,23 +206,6 @@ def test_stream_counters_count_each_batch_once(spark):
     assert spark.read.parquet(f"{root}/passed/batch=*").count() == 6
 
 
-def test_batched_alert_stream_matches_batch_across_cuts(spark):
-    from gatewatch.streaming.batched import change_alerts_by_batch
-
-    temps = [36.3, 37.1, 35.5, 36.3, 39.0, 36.5, 0.0, 36.5, 36.6, 37.9, float("nan"), 36.4]
-    rows = [(i + 1, "d", t, "n" if i % 2 else "m", 100 + i, "x", None) for i, t in enumerate(temps)]
-    rows.append((13, "d", 38.0, None, 200, "x", None))
-    df = spark.createDataFrame(rows, READING_SCHEMA)
-    expected = sorted(tuple(r) for r in alerts.change_alerts(df, n_buckets=3).collect())
-    root = scratch_path(spark, "batched-cuts")
-    got = None
-    for i, (lo, hi) in enumerate([(1, 2), (3, 3), (4, 9), (10, 13)]):
-        df.filter((F.col("seq") >= lo) & (F.col("seq") <= hi)).write.parquet(f"{root}/in/round-{i}")
-        stream = spark.readStream.schema(READING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/in")
-        got = change_alerts_by_batch(spark, stream, f"{root}/out", f"{root}/state", f"{root}/cp")
-    assert sorted(tuple(r) for r in got.collect()) == expected
-
-
 def test_client_store_replay_leaves_content_unchanged(spark):
     from gatewatch.sinks.clients import read_file_store
 
@@ -224,7 +219,7 @@ def test_client_store_replay_leaves_content_unchanged(spark):
     keys = ["hash", "field"]
     for attempt in range(2):
         stream = spark.readStream.schema(schema).parquet(f"{root}/in")
-        stream_jobs.write_screened(spark, stream, stream_jobs.hash_entries("out_of_band"), keys,
+        stream_jobs.write_screened(stream, stream_jobs.hash_entries("out_of_band"), keys,
                                    f"{root}/store", f"{root}/cp-{attempt}")
         got = sorted((r.field, r.value) for r in read_file_store(spark, f"{root}/store", keys, "seq").collect())
         assert got == [("dann", "Reading(d,35.0,ann,1,y)"), ("ebo", "Reading(e,38.0,bo,2,w)")]
