@@ -86,21 +86,23 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     in turn scales the weights to its shares, until all others agree within ``TOLERANCE``. Null is a value like any
     other; a value without a target gets no weight.
     """
-    cells = stage(cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double")), "cells")
-    targets = {by: stage(t, "target") for by, t in targets.items()}
+    cells = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
+    for by, target in targets.items():
+        wanted = target.select(F.col("value").alias("_value"), F.col("share").alias(f"share_{by}"))
+        cells = cells.join(wanted, F.col(by).eqNullSafe(F.col("_value")), "left").drop("_value")
+    cells = stage(cells, "cells")
     for _ in range(MOST_SWEEPS):
-        for by, target in targets.items():
-            sums = cells.groupBy(F.col(by).alias("value")).agg(F.sum("weight").alias("sum"))
-            scale = sums.join(target.withColumnRenamed("value", "v"), F.expr("value <=> v"), "left").select(
-                "value", F.when(F.col("sum") > 0, F.coalesce("share", F.lit(0.0)) / F.col("sum")).otherwise(0.0).alias("scale"))
-            cells = cells.join(scale, F.col(by).eqNullSafe(F.col("value"))).withColumn("weight", F.col("weight") * F.col("scale"))
-            cells = cells.withColumnRenamed("scale", f"scale_{by}").drop("value")
-        cells = stage(cells, "cells")
+        for by in targets:
+            # Written after each column: a plan of all three would compute the first one four times.
+            sums = cells.groupBy(F.col(by).alias("_value")).agg(F.sum("weight").alias("_sum"))
+            scale = F.when(F.col("_sum") > 0, F.coalesce(f"share_{by}", F.lit(0.0)) / F.col("_sum")).otherwise(0.0)
+            cells = stage(cells.join(sums, F.col(by).eqNullSafe(F.col("_value"))).withColumn(f"scale_{by}", scale)
+                          .withColumn("weight", F.col("weight") * F.col(f"scale_{by}")).drop("_value", "_sum"), "cells")
         worst = cells.agg(*(F.max(F.when(F.col(f"scale_{by}") > 0, F.abs(F.col(f"scale_{by}") - 1))) for by in targets)).first()
         cells = cells.drop(*(f"scale_{by}" for by in targets))
         if max((x or 0.0) for x in worst) <= TOLERANCE:
             break
-    return cells
+    return cells.drop(*(f"share_{by}" for by in targets))
 
 
 def probabilities(cells: DataFrame, share: float) -> DataFrame:
