@@ -25,7 +25,8 @@ BANDS, BAND_ROWS = 12, 5
 #: Shorter lines, such as headings, list marks and brackets, are left alone.
 LEAST_BYTES = 24
 #: Groups of shingles of which is kept whether their counts are odd: two lines differ in at least as many shingles as parities.
-PARITIES = 256
+#: With so many, lines of up to some thousand bytes that are not quite similar are told apart.
+PARITIES = 2048
 
 _LANES = 4 * -(-BANDS * BAND_ROWS // 4)
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, _LANES // 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -76,7 +77,7 @@ def mix_lanes(hashes: np.ndarray) -> np.ndarray:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document its lines' names, with null for those left alone, and for each named line its size and band keys."""
+    """For each document its lines' names, with null for those left alone, and for each named line its band keys."""
     for batch in (part for whole in batches for part in slices(whole, most=1 << 20)):
         data, offsets = raw(batch.column("text"))
         starts, stops, rows = _lines(data, offsets)
@@ -89,22 +90,18 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begins = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(starts[own] - base - begins[:-1], sizes) + np.arange(begins[-1])
         keys = signature(hashes[at], begins).view(np.int64) if len(own) else np.zeros((0, BANDS), np.int64)
-        group = np.repeat(np.arange(len(own)), sizes) * PARITIES + (hashes[at] % np.uint64(PARITIES)).astype(np.int64)
-        odd = np.packbits(np.bincount(group, minlength=len(own) * PARITIES).astype(np.uint8) & 1)
         count = np.concatenate([[0], np.cumsum(long)])[rows]
         struct = pa.StructArray.from_arrays(
-            [pa.array(names[own]), lists(pa.array(keys.ravel()), np.arange(len(own) + 1) * BANDS), pa.array(sizes.astype(np.int32)),
-             lists(pa.array(odd.view(np.int64)), np.arange(len(own) + 1) * (PARITIES // 64))],
-            ["node", "keys", "n", "odd"])
+            [pa.array(names[own]), lists(pa.array(keys.ravel()), np.arange(len(own) + 1) * BANDS)], ["node", "keys"])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("row"), lists(pa.array(names, mask=~long), rows), lists(struct, count)],
             ["doc_id", "row", "names", "lines"])
 
 
-def _sets(wanted: np.ndarray):
-    """Shingle sets of the lines that may be wanted, by a bitmap of their names."""
+def _texts(wanted: np.ndarray):
+    """The bytes of the lines that may be wanted, by a bitmap of their names. They take an eighth of the room of the shingles."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, most=1 << 20)):
+        for batch in (part for whole in batches for part in slices(whole)):
             data, offsets = raw(batch.column("text"))
             starts, stops, _ = _lines(data, offsets)
             keep = stops - starts >= max(LEAST_BYTES, SHINGLE)
@@ -112,15 +109,28 @@ def _sets(wanted: np.ndarray):
             names, first = np.unique(span_hashes(data, starts, stops), return_index=True)
             bit = names % np.uint64(len(wanted) * 8)
             some = (wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            found = [next(distinct(_shingles(data[a:b]), np.array([0, b - a - SHINGLE + 1]))) for a, b in
-                     zip(starts[first[some]].tolist(), stops[first[some]].tolist(), strict=True)]
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[some].view(np.int64)), lists(pa.array(np.concatenate(found).view(np.int64)),
-                                                                 np.concatenate([[0], np.cumsum([len(x) for x in found])]))], ["node", "items"])
+            found = [data[a:b].tobytes() for a, b in zip(starts[first[some]].tolist(), stops[first[some]].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(names[some].view(np.int64)), pa.array(found, pa.binary())], ["node", "items"])
     return read
 
 
+def line_sets(column: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct shingles of each line, sorted."""
+    for line in column:
+        hashes = _shingles(np.frombuffer(line.as_py(), np.uint8))
+        yield from distinct(hashes, np.array([0, len(hashes)]))
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of distinct shingles and parities of each line."""
+    for batch in batches:
+        sets = list(line_sets(batch.column("items")))
+        odd = [np.packbits(np.bincount((x % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES).astype(np.uint8) & 1) for x in sets]
+        odd = np.concatenate([np.zeros(0, np.uint8), *odd]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([len(x) for x in sets], pa.int32()),
+                                          lists(pa.array(odd), np.arange(len(sets) + 1) * (PARITIES // 64))], ["node", "n", "odd"])
+
+
 BITMAP_BYTES = 8 << 20
 
 
@@ -145,21 +155,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     own = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     read = stage(map_batches(own, _read, "doc_id long, row long, names array<long>, "
-                             "lines array<struct<node: long, keys: array<long>, n: int, odd: array<long>>>"), "lines")
-    nodes = read.select(F.explode("lines").alias("l")).select("l.node", "l.keys", F.struct(
-        "l.n", F.lit(0).alias("counts"), *(F.col("l.odd")[i].alias(f"odd{i}") for i in range(PARITIES // 64))).alias("profile"))
+                             "lines array<struct<node: long, keys: array<long>>>"), "lines")
+    nodes = read.select(F.explode("lines").alias("l")).select("l.node", "l.keys")
 
     def fetch(wanted: DataFrame) -> DataFrame:
         wanted = stage(wanted, "wanted")
-        sets = map_batches(docs.select("text"), _sets(_bitmap(wanted)), "node long, items array<long>")
-        return sets.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+        texts = map_batches(docs.select("text"), _texts(_bitmap(wanted)), "node long, items binary")
+        return texts.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+
+    def outline(texts: DataFrame) -> DataFrame:
+        return map_batches(texts, _outlines, "node long, n int, odd array<long>").select(
+            "node", F.struct("n", *(F.col("odd")[i].alias(f"odd{i}") for i in range(PARITIES // 64))).alias("profile"))
 
-    def possible(p: Column, q: Column) -> Column:
-        # Sizes and parities count the repeats of a shingle within a line, which are few; a fifth more leaves room for them.
+    def close(p: Column, q: Column) -> Column:
         apart = sum((F.bit_count(p[f"odd{i}"].bitwiseXOR(q[f"odd{i}"])) for i in range(PARITIES // 64)), F.lit(0))
-        return apart * (100 + PERCENT) * 5 <= (p["n"] + q["n"]) * (100 - PERCENT) * 6
+        return ((F.least(p["n"], q["n"]) * 100 >= F.greatest(p["n"], q["n"]) * PERCENT)
+                & (apart * (100 + PERCENT) <= (p["n"] + q["n"]) * (100 - PERCENT)))
 
-    linked = groups(nodes, fetch, PERCENT, possible, possible)
+    linked = groups(nodes, fetch, PERCENT, close, outline=outline, read=line_sets)
     lines = read.select("doc_id", "row", F.posexplode("names").alias("line", "node")).where("node IS NOT NULL")
     placed = lines.join(linked, "node", "left").select("doc_id", "row", "line", F.coalesce("component", "node").alias("group"))
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "line")

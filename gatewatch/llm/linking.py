@@ -66,13 +66,11 @@ def components(links: DataFrame) -> DataFrame:
         seen = now
 
 
-def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _similar(percent: int, read: Callable[[pa.Array], Iterator[np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            (x, xo), (y, yo) = (_flat(batch.column(i)) for i in (2, 3))
-            for i in range(batch.num_rows):
-                a, b = x[xo[i]:xo[i + 1]], y[yo[i]:yo[i + 1]]
+            for a, b in zip(read(batch.column(2)), read(batch.column(3)), strict=True):
                 both = np.concatenate([a, b])
                 both.sort()
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
@@ -81,24 +79,28 @@ def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return check
 
 
-def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    return column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+def _listed(column: pa.ListArray) -> Iterator[np.ndarray]:
+    values, begins = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return (values[a:b] for a, b in zip(begins[:-1], begins[1:], strict=True))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, percent: int, read: Callable[[pa.Array], Iterator[np.ndarray]] = _listed) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets (``node``, ``items``) share at least ``percent`` % of their union."""
     full = (pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b").select("a", "b", "x", "y"))
-    return map_batches(full, _similar(percent), "a long, b long")
+    return map_batches(full, _similar(percent, read), "a long, b long")
 
 
-def groups(nodes: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int,
-           possible: Callable[[Column, Column], Column], close: Callable[[Column, Column], Column]) -> DataFrame:
+def groups(nodes: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int, close: Callable[[Column, Column], Column],
+           possible: Callable[[Column, Column], Column] | None = None, outline: Callable[[DataFrame], DataFrame] | None = None,
+           read: Callable[[pa.Array], Iterator[np.ndarray]] = _listed) -> DataFrame:
     """Groups of nodes linked by a Jaccard similarity of at least ``percent`` %: ``node``, ``component``.
 
-    ``nodes`` has ``node``, ``keys`` (array) and ``profile`` (struct), and may repeat rows. ``possible``
-    and ``close`` say from two profiles whether the similarity can be reached, ``close`` in few instructions. ``fetch`` returns ``node`` and
-    ``items`` for a table of wanted nodes. Nodes without a link are not returned.
+    ``nodes`` has ``node`` and ``keys`` (array), and may repeat rows. ``fetch`` returns ``node`` and ``items`` for a table of
+    wanted nodes, and ``read`` makes the sets from a column of ``items``. ``close`` says in few instructions from two
+    profiles whether the similarity can be reached. Profiles (structs) are a column ``profile`` of ``nodes``, and ``possible``
+    may look at them more closely; or ``outline`` makes them from fetched rows, and then all nodes that share
+    a key are fetched, once. Nodes without a link are not returned.
     """
     posted = nodes.select("node", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count(F.lit(1)).alias("n"))
@@ -107,8 +109,13 @@ def groups(nodes: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: i
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
     heads = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node")).alias("head"))
     members = stage(members.select("key", "node").join(heads, "key").select("key", "node", "head.met", F.col("head.node").alias("pivot")), "members")
-    profiles = stage(nodes.join(members.select("node").distinct(), "node", "left_semi")
-                     .groupBy("node", "profile").agg(F.lit(1).alias("one")).drop("one"), "profiles")
+    own = members.select("node").distinct()
+    if outline:
+        sets = stage(fetch(own), "sets")
+        profiles = stage(outline(sets), "profiles")
+    else:
+        sets = None
+        profiles = stage(nodes.join(own, "node", "left_semi").groupBy("node", "profile").agg(F.lit(1).alias("one")).drop("one"), "profiles")
 
     links = tested = members.select(F.col("node").alias("a"), F.col("pivot").alias("b")).limit(0)
     grouped = members.select("node", F.col("node").alias("component")).limit(0)
@@ -116,12 +123,13 @@ def groups(nodes: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: i
         labelled = members.join(grouped, "node", "left").select(
             "key", "node", "met", "pivot", F.coalesce("component", "node").alias("label"))
         pairs = propose(labelled, profiles, close).join(tested, ["a", "b"], "left_anti")
-        pairs = stage(pairs.join(_as(profiles, "a", "p"), "a").join(_as(profiles, "b", "q"), "b")
-                      .where(possible(F.col("p"), F.col("q"))).select("a", "b"), "pairs")
+        if possible:
+            pairs = pairs.join(_as(profiles, "a", "p"), "a").join(_as(profiles, "b", "q"), "b").where(possible(F.col("p"), F.col("q")))
+        pairs = stage(pairs.select("a", "b"), "pairs")
         if pairs.isEmpty():
             continue
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        links = stage(links.union(verified(pairs, stage(fetch(wanted), "sets"), percent)), "similar")
+        links = stage(links.union(verified(pairs, sets if outline else stage(fetch(wanted), "sets"), percent, read)), "similar")
         tested = tested.union(pairs)
         grouped = components(links)
     return grouped
