@@ -2,7 +2,7 @@
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to one
 task, so a device holding a third of all readings would serialize a third of
-the job. Instead the order column is cut into equal-width ranges ("buckets"):
+the job. Instead the order column is cut into ranges of about equally many rows ("buckets"):
 
 1. Each (key, bucket) is scanned by its own window task in order.
 2. A per-(key, bucket) summary is computed with partial aggregation; a window
@@ -35,18 +35,22 @@ def default_buckets(df: DataFrame) -> int:
 
 
 def add_order_buckets(df: DataFrame, order: str, n_buckets: int | None = None) -> DataFrame:
-    """Add ``_bucket``: the index of ``order``'s equal-width range among ``n_buckets``.
+    """Add ``_bucket``: the index of ``order``'s range among at most ``n_buckets`` with about equally many rows.
 
-    The bounds come from one min/max aggregate over the order column alone.
-    Buckets are monotone in ``order``, so all rows of one order value share one.
+    The bounds are approximate quantiles from one aggregate over the order column alone, so outlying
+    values and gaps leave the ranges even. Buckets are monotone in ``order``, so all rows of one order value share one.
     """
     n = n_buckets or default_buckets(df)
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
-    if lo is None:
+    value = F.col(order).cast("long")
+    cuts = df.agg(F.percentile_approx(value, [i / n for i in range(1, n)], max(10_000, 10 * n))).first()[0] if n > 1 else None
+    if not cuts:
         return df.withColumn(BUCKET, F.lit(0).cast("long"))
-    width = max(1, (int(hi) - int(lo)) // n + 1)
-    # Exact integer arithmetic: (order - lo) div width, in 0 .. n - 1.
-    return df.withColumn(BUCKET, F.expr(f"(CAST(`{order}` AS BIGINT) - {int(lo)}L) div {width}L"))
+    cuts = sorted(set(cuts))
+    # Binary search for the number of bounds below the value; the last bound is repeated up to a power of two.
+    steps = [1 << k for k in reversed(range(len(cuts).bit_length()))]
+    bounds = F.lit(cuts + [cuts[-1]] * (2 * steps[0] - 1 - len(cuts)))
+    below = F.aggregate(F.lit(steps), F.lit(0), lambda at, step: at + F.when(F.get(bounds, at + step - 1) < value, step).otherwise(0))
+    return df.withColumn(BUCKET, F.coalesce(below, F.lit(0)).cast("long"))
 
 
 def add_key_range_buckets(df: DataFrame, keys: list[str], order: str, rows_per_bucket: int,

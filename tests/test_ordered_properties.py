@@ -3,7 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from gatewatch.operators.ordered import positions, previous_value, running_aggregates
+from gatewatch.operators.ordered import BUCKET, add_order_buckets, positions, previous_value, running_aggregates
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 10_000),
@@ -44,3 +44,14 @@ def test_previous_and_positions_match_fold(spark, rows, buckets):
         earlier = sorted((s, x) for kk, s, x in data if kk == k and s < seq)
         assert prev[seq] == (earlier[-1][1] if earlier else None)
         assert pos[seq] == len(earlier) + 1
+
+
+def test_outlying_values_leave_ranges_even(spark):
+    df = spark.range(1_000_000, 1_004_000).union(spark.createDataFrame([(0,), (2**60,), (None,)], "id long"))
+    rows = add_order_buckets(df, "id", 16).collect()
+    sizes = {}
+    for r in rows:
+        sizes[r[BUCKET]] = sizes.get(r[BUCKET], 0) + 1
+    assert len(sizes) == 16 and max(sizes.values()) <= 260
+    placed = [r[BUCKET] for r in sorted((r for r in rows if r.id is not None), key=lambda r: r.id)]
+    assert placed == sorted(placed)
