@@ -42,7 +42,7 @@ def add_order_buckets(df: DataFrame, order: str, n_buckets: int | None = None) -
     """
     n = n_buckets or default_buckets(df)
     value = F.col(order).cast("long")
-    cuts = df.agg(F.percentile_approx(value, [i / n for i in range(1, n)], max(10_000, 10 * n))).first()[0] if n > 1 else None
+    cuts = df.agg(F.percentile_approx(value, [i / n for i in range(1, n)], 20 * n)).first()[0] if n > 1 else None
     if not cuts:
         return df.withColumn(BUCKET, F.lit(0).cast("long"))
     cuts = sorted(set(cuts))
