@@ -1,7 +1,8 @@
 """Lines repeated across documents, exactly or nearly.
 
 A line is the set of its character shingles. MinHash signatures, cut into bands, bring similar lines together; their
-exact Jaccard similarity decides; union-find makes groups, and one line of each group stays.
+exact Jaccard similarity decides; union-find makes groups, and one line of each group stays. Lines too short to have a
+shingle are grouped where they are equal.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ SHINGLE = 8
 PERCENT = 80
 #: A pair at the similarity limit shares a band with a probability of 99 %, one of nine tenths almost surely.
 BANDS, BAND_ROWS = 12, 5
-#: Shorter lines, such as headings, list marks and brackets, are left alone.
-LEAST_BYTES = 24
 #: Groups of shingles of which is kept whether their counts are odd: two lines differ in at least as many shingles as parities.
 #: With so many, lines of up to some thousand bytes that are not quite similar are told apart.
 PARITIES = 2048
@@ -77,13 +76,15 @@ def mix_lanes(hashes: np.ndarray) -> np.ndarray:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document its lines' names, with null for those left alone, and for each named line its band keys."""
+    """For each document its lines' names, with null for those left alone, and for each line with shingles its band keys."""
     for batch in (part for whole in batches for part in slices(whole, most=1 << 20)):
         data, offsets = raw(batch.column("text"))
         starts, stops, rows = _lines(data, offsets)
         names = span_hashes(data, starts, stops).view(np.int64)
-        long = stops - starts >= max(LEAST_BYTES, SHINGLE)
+        long = stops - starts >= SHINGLE
         base = int(offsets[0])
+        inked = np.concatenate([[0], np.cumsum(data[base:int(offsets[-1])] > 32)])
+        blank = ~long & (inked[stops - base] == inked[starts - base])
         hashes = _shingles(data[base:int(offsets[-1])])
         own = np.flatnonzero(long)
         sizes = stops[own] - starts[own] - SHINGLE + 1
@@ -94,7 +95,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         struct = pa.StructArray.from_arrays(
             [pa.array(names[own]), lists(pa.array(keys.ravel()), np.arange(len(own) + 1) * BANDS)], ["node", "keys"])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("row"), lists(pa.array(names, mask=~long), rows), lists(struct, count)],
+            [batch.column("doc_id"), batch.column("row"), lists(pa.array(names, mask=blank), rows), lists(struct, count)],
             ["doc_id", "row", "names", "lines"])
 
 
@@ -104,7 +105,7 @@ def _texts(wanted: np.ndarray):
         for batch in (part for whole in batches for part in slices(whole)):
             data, offsets = raw(batch.column("text"))
             starts, stops, _ = _lines(data, offsets)
-            keep = stops - starts >= max(LEAST_BYTES, SHINGLE)
+            keep = stops - starts >= SHINGLE
             starts, stops = starts[keep], stops[keep]
             names, first = np.unique(span_hashes(data, starts, stops), return_index=True)
             bit = names % np.uint64(len(wanted) * 8)
@@ -150,8 +151,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of each document that repeat one elsewhere, exactly or with a similarity of ``PERCENT`` % or more.
 
     Returns ``doc_id``, ``row`` (a hash of id and text), ``n_lines`` and ``repeated``, the numbers from 0 of the lines to drop.
-    Of each group the line stays that comes first by ``doc_id``, ``row`` and number. Lines under ``LEAST_BYTES`` bytes are in no
-    group. A null text is one empty line. Rows repeated with id and text get the same answer each.
+    Of each group the line stays that comes first by ``doc_id``, ``row`` and number. Lines under ``SHINGLE`` bytes repeat others
+    only exactly, but for A-Z and a-z; blank ones among them part paragraphs and stay. A null text is one empty line. Rows repeated
+    with id and text get the same answer each.
     """
     own = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     read = stage(map_batches(own, _read, "doc_id long, row long, names array<long>, "

@@ -127,10 +127,17 @@ def test_repeated_lines(spark):
     near = line[:60] + "q" + line[61:]
     docs = table(spark, [(1, f"{prose(2, 20)}\n{line}\nshort"), (2, f"{near}\nshort\n{prose(3, 20)}"), (3, f"{prose(4, 20)}\n{line}"), *ODD])
     got = by_id(line_dedup.repeated_lines(docs))
-    assert (got[1].repeated, got[2].repeated, got[3].repeated) == ([], [0], [1]) and got[900].n_lines == 1
+    assert (got[1].repeated, got[2].repeated, got[3].repeated) == ([], [0, 1], [1]) and got[900].n_lines == 1
     assert by_id(line_dedup.without_repeated_lines(docs))[3].text == prose(4, 20)
 
 
+def test_repeated_short_lines(spark):
+    docs = table(spark, [(1, "All rights reserved.\n\n}\n \nChapter one"), (2, "}\n\nALL rights reserved.\n \nChapter two"), (3, "{\n\n}"), *ODD])
+    got = by_id(line_dedup.repeated_lines(docs))
+    assert [got[i].repeated for i in (1, 2, 3, 901, 903)] == [[], [0, 2], [2], [], []]
+    assert by_id(line_dedup.without_repeated_lines(docs))[2].text == "\n \nChapter two"
+
+
 def test_model_scores_are_normalised_and_counts_exact(spark):
     docs = table(spark, [(i, prose(i % 7, 40) + " " + prose(i, 5)) for i in range(60)] + ODD)
     got = by_id(neural_lm.language_scores(docs, docs.where("doc_id < 50")))
