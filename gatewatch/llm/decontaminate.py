@@ -1,6 +1,7 @@
 """Documents that contain benchmark items, found by fingerprints of item-sized windows.
 
-Every window of a document that is as long as some benchmark item gets a SimHash of its word shingles.
+Every window of a document that is as long as some benchmark item gets a SimHash of its word shingles. A document
+shorter than an item, but long enough to be similar to it, is one window as a whole.
 A multi-index finds all items whose fingerprint differs in at most ``RADIUS`` bits: with two bits allowed
 per block but one, some block of a fingerprint within the radius differs in at most one bit. The pairs found
 are settled by the exact similarity of their shingles, each weighted by its number of occurrences.
@@ -99,7 +100,7 @@ def _matches(items: Items, texts: pa.Array) -> Iterator[tuple[int, int, int, int
         total = np.concatenate([[0], np.cumsum(hit)])
         sizes = np.unique(items.sizes[own])
         need = np.ceil(sizes * (2 * SIMILARITY / (1 + SIMILARITY)) - 1e-9).astype(np.int64)
-        for row in np.flatnonzero(total[begins[1:]] - total[begins[:-1]] >= need[0]).tolist():
+        for row in np.flatnonzero(total[begins[1:]] - total[begins[:-1]] >= SIMILARITY * sizes[0] - 1e-9).tolist():
             a, b = int(begins[row]), int(begins[row + 1])
             c, best = total[a:b + 1], {}
             for size, least in zip(sizes.tolist(), need.tolist(), strict=True):
@@ -114,6 +115,13 @@ def _matches(items: Items, texts: pa.Array) -> Iterator[tuple[int, int, int, int
                             alike = _similarity(values[a + at:a + at + size], items.values[i])
                             if alike >= SIMILARITY and alike > best.get(i, (0.0,))[0]:
                                 best[i] = (alike, at, size)
+            longer = sizes[(sizes > b - a) & (b - a >= SIMILARITY * sizes - 1e-9)]
+            if len(longer) and c[-1] - c[0] >= (b - a + longer[0]) * SIMILARITY / (1 + SIMILARITY) - 1e-9:
+                for i in items.within(fingerprints(_votes(values[a:b]).sum(0, keepdims=True)))[1]:
+                    if items.sizes[i] > b - a and items.short[i] == length:
+                        alike = _similarity(values[a:b], items.values[i])
+                        if alike >= SIMILARITY:
+                            best[i] = (alike, 0, b - a)
             yield from ((row, int(i), at, size, alike) for i, (alike, at, size) in sorted(best.items()))
 
 

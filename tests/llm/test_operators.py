@@ -94,6 +94,15 @@ def test_benchmark_items_are_found_where_they_stand(spark):
     assert decontaminate.benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_in_shorter_documents(spark):
+    item = prose(1, 40).split()
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, prose(2, 60))], "item_id long, text string")
+    docs = table(spark, [(1, " ".join(item[:-1])), (2, " ".join(item[2:])), (3, " ".join(item[:30])), *ODD])
+    got = {r.doc_id: (r.item_id, r.first_word, r.n_words, r.similarity) for r in decontaminate.benchmark_matches(docs, bench).collect()}
+    assert got == {1: (1, 0, 39, 35 / 36), 2: (1, 0, 38, 34 / 36)}
+    assert not {1, 2} & set(by_id(decontaminate.without_benchmark(docs, bench)))
+
+
 def test_mixture_meets_its_targets(spark):
     cells = spark.createDataFrame([("a", "x", 500), ("a", "y", 100), (None, "x", 300), (None, "y", 100)], "source string, lang string, tokens long")
     half = {"source": spark.createDataFrame([("a", 0.5), (None, 0.5)], "value string, share double"),
