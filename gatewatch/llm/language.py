@@ -3,12 +3,15 @@
 A language's profile is the list of its most frequent letter n-grams (one to three letters, with word
 ends), most frequent first. A document gets the same list from its whole text, and the language whose
 profile has the document's n-grams least out of place (Cavnar and Trenkle, 1994).
+
+How far out of place they are also tells texts in other languages and gibberish. How far clean texts go depends on
+language and length, and is learned from labelled texts kept out of the profiles, cut to several lengths.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,13 @@ from gatewatch.llm.staging import documents, map_batches, stage
 PROFILE_SIZE = 400
 #: Documents whose n-grams make the profile of a language, at most about so many per language.
 SAMPLE_PER_LANGUAGE = 3000
-#: Mean displacement, as a share of the largest possible, from which a text is in none of the languages.
+#: Mean displacement, as a share of the largest possible, from which a text is in none of the languages, if no texts show a limit.
 FOREIGN = 0.97
+#: Lengths in characters for which limits are learned, and how many texts of a length are needed for one.
+LENGTHS = 2 ** np.arange(2, 13)
+LEAST_TEXTS = 5
+#: The limit lies above the displacement of 99 % of clean texts by as much as that is above the median, and by so much at least.
+MARGIN = 0.1
 _CHUNK = 1 << 20
 _letters: list[np.ndarray] = []
 
@@ -50,11 +58,15 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Profiles:
-    """Ranks of the n-grams of all profiles: one row for each language, ``PROFILE_SIZE`` where it lacks the n-gram."""
+    """Ranks of the n-grams of all profiles: one row for each language, ``PROFILE_SIZE`` where it lacks the n-gram.
+
+    ``limits`` has the displacement from which a text is foreign, by language and by ``LENGTHS``.
+    """
 
     languages: list[str]
     keys: np.ndarray
     ranks: np.ndarray
+    limits: np.ndarray
 
     def place(self, text: str) -> tuple[str, float, float]:
         """Nearest language, how clearly it is nearer than the next (0 to 1), and its displacement (0 to 1)."""
@@ -75,6 +87,12 @@ class Profiles:
         second = float(apart[order[1]]) if len(order) > 1 else 1.0
         return self.languages[order[0]], second / (first + second) if first + second else 1.0, first
 
+    def knows(self, text: str) -> bool:
+        """Whether a text is in one of the languages."""
+        lang, _, apart = self.place(text)
+        size = max(int(np.searchsorted(LENGTHS, len(text), side="right")) - 1, 0)
+        return lang != "und" and apart < self.limits[self.languages.index(lang), size]
+
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -91,14 +109,16 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
     """Profiles of the languages in ``lang`` from the texts labelled with them.
 
     Rows without a language or text are passed over. At most about ``SAMPLE_PER_LANGUAGE`` documents of
-    each language are read, chosen by a hash. Only the profiles reach the driver.
+    each language are read, chosen by a hash; a fifth of them is kept out of the profiles and sets the limits for foreign
+    texts. Only the profiles and limits reach the driver.
     """
     rows = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if sizes:
         share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))])
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    grams = map_batches(rows, _count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    apart = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0
+    grams = map_batches(rows.where(~apart), _count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     ranked = grams.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
     found = ranked.where(F.col("rank") <= PROFILE_SIZE).select("lang", "gram", "rank").collect()
     languages = sorted({r["lang"] for r in found})
@@ -106,7 +126,29 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
     ranks = np.full((len(languages), len(keys)), PROFILE_SIZE)
     for r in found:
         ranks[languages.index(r["lang"]), np.searchsorted(keys, r["gram"])] = r["rank"] - 1
-    return Profiles(languages, keys, ranks)
+    profiles = Profiles(languages, keys, ranks, np.full((len(languages), len(LENGTHS)), FOREIGN))
+    return replace(profiles, limits=_limits(rows.where(apart), profiles)) if languages else profiles
+
+
+def _limits(texts: DataFrame, profiles: Profiles) -> np.ndarray:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(lang, i, profiles.place(text[:n])[2])
+                     for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True)
+                     for i, n in enumerate(LENGTHS.tolist()) if len(text) >= n]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], t) for i, t in enumerate((pa.string(), pa.int32(), pa.float64()))],
+                                             ["lang", "size", "apart"])
+
+    spread = map_batches(texts, cut, "lang string, size int, apart double").groupBy("lang", "size").agg(
+        F.percentile("apart", F.lit(0.5)).alias("half"), F.percentile("apart", F.lit(0.99)).alias("most"), F.count(F.lit(1)).alias("n"))
+    limits = np.zeros_like(profiles.limits)
+    for r in spread.where(F.col("n") >= LEAST_TEXTS).collect():
+        if r["lang"] in profiles.languages:
+            limits[profiles.languages.index(r["lang"]), r["size"]] = min(FOREIGN, r["most"] + max(MARGIN, r["most"] - r["half"]))
+    # A short text may be as far off as a longer one. Lengths without enough texts get the widest limit of their language.
+    limits = np.maximum.accumulate(limits[:, ::-1], axis=1)[:, ::-1]
+    limits = np.where(limits > 0, limits, limits.max(1, keepdims=True))
+    return np.where(limits > 0, limits, FOREIGN)
 
 
 def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -127,12 +169,11 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
 def in_known_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text is in one of the profiles' languages.
 
-    Null texts, texts without letters and texts whose n-grams are in no profile go.
+    Null texts, texts without letters, texts in other languages and gibberish go.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            placed = (profiles.place(x.as_py() or "") for x in batch.column("text"))
-            yield batch.filter(pa.array([lang != "und" and apart < FOREIGN for lang, _, apart in placed], pa.bool_()))
+            yield batch.filter(pa.array([bool(profiles.knows(x.as_py() or "")) for x in batch.column("text")], pa.bool_()))
 
     return map_batches(docs, read, docs.schema)
 

@@ -78,6 +78,20 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, none).collect()} == {"und"}
 
 
+def test_unlearned_language_in_the_same_script(spark):
+    def text(seed, n, syllables):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(n))
+
+    # Invented languages that share letters but not syllables.
+    first, second, other = ["ka", "to", "min", "sel", "ru"], ["est", "ola", "irk", "um", "an"], ["nak", "ots", "les", "ur", "mi"]
+    train = table(spark, [(i, text(i, 60, first)) for i in range(150)], "xx").union(table(spark, [(i, text(i, 60, second)) for i in range(150)], "yy"))
+    profiles = language.learn_profiles(train)
+    docs = table(spark, [(1, text(901, 60, first)), (2, text(902, 4, second)), (3, text(903, 60, other)), (4, prose(904, 60, "aeiklmnorstu"))])
+    assert all(r.displacement < 0.95 for r in language.identify(docs, profiles).collect())
+    assert set(by_id(language.in_known_language(docs, profiles))) == {1, 2}
+
+
 def test_benchmark_items_are_found_where_they_stand(spark):
     items = [prose(i, 15 + i) for i in range(12)] + ["two words"]
     bench = spark.createDataFrame([*enumerate(items), (50, None), (51, " ")], "item_id long, text string")
