@@ -24,8 +24,10 @@ from gatewatch.llm.staging import documents, map_batches, stage
 LONGEST, LEAST, BEST, TOGETHER = 4, 30, 2000, 1_000_000
 #: Bytes of the phrases in one trie. More candidates are counted with several, one after the other.
 TRIE_BYTES = 16 << 20
+#: Bytes of text that a task works on at once.
+SLICE_BYTES = 1 << 20
 #: Counters of a sieve: one for so many bytes of text, within these bounds, and in rows of so many.
-SIEVED_BYTES, SIEVE_BOUNDS, SIEVE_ROW = 32, (1 << 16, 1 << 25), 1 << 16
+SIEVED_BYTES, SIEVE_BOUNDS, SIEVE_ROW = 32, (1 << 16, 1 << 27), 1 << 16
 
 _KIND = np.zeros(256, np.uint8)
 _KIND[[9, 32]] = 1
@@ -84,32 +86,31 @@ class Words:
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
-        for part in texts.slices(batch):
+        for part in texts.slices(batch, most=SLICE_BYTES):
             yield Words(part)
 
 
 def sieve(docs: DataFrame, sizes: tuple[int, ...], counters: int, least: int, sieves: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     """``sieves`` and one more for phrases of ``sizes`` words: a bit for each counter that reached ``least`` in all texts."""
     sent = docs.sparkSession.sparkContext.broadcast(sieves)
-    row = min(SIEVE_ROW, counters)
+    row, kind = min(SIEVE_ROW, counters), "<u1" if least < 256 else "<u4"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(counters, np.uint32)
+        table = np.zeros(counters, kind)
         for words in _batches(batches):
             for size, _, codes in words.phrases(sizes[-1], sent.value):
                 if size in sizes:
-                    np.add.at(table, codes & np.uint64(counters - 1), np.uint32(1))
-        rows = np.minimum(table, least).astype(f"<u{2 if least > 255 else 1}").reshape(-1, row)
-        some = np.flatnonzero(rows.any(1))
-        for at in some.tolist():
+                    slots, more = np.unique(codes & np.uint64(counters - 1), return_counts=True)
+                    table[slots] = np.minimum(table[slots] + more, least)  # counting on is no use
+        rows = table.reshape(-1, row)
+        for at in np.flatnonzero(rows.any(1)).tolist():
             yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([rows[at].tobytes()])], ["at", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, counts in zip(batch.column("at").to_pylist(), batch.column("counts"), strict=True):
-                more = np.frombuffer(counts.as_buffer(), f"<u{2 if least > 255 else 1}")
-                sums[at] = np.minimum(sums.get(at, 0) + more.astype(np.uint32), least)
+                sums[at] = np.minimum(sums.get(at, 0) + np.frombuffer(counts.as_buffer(), kind).astype(np.int64), least).astype(kind)
         for at, counts in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([np.packbits(counts >= least, bitorder="little").tobytes()])],
                                              ["at", "bits"])
@@ -133,8 +134,11 @@ def candidates(docs: DataFrame, longest: int, sieves: dict[int, np.ndarray]) ->
             text = words.buffer.tobytes()
             for size, at, codes in words.phrases(longest, sent.value):
                 codes, first = np.unique(codes, return_index=True)
-                new = ~np.isin(codes, seen, assume_unique=True)
-                seen = np.union1d(seen, codes[new])
+                place = np.searchsorted(seen, codes)
+                old = place < len(seen)
+                new = ~old
+                new[old] = seen[place[old]] != codes[old]
+                seen = np.insert(seen, place[new], codes[new])
                 at = at[first[new]]
                 found += [text[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.stops[at + size - 1].tolist(), strict=True)]
                 names += [words.languages[i] for i in words.language[at].tolist()]
