@@ -75,15 +75,21 @@ class Words:
             own = texts.mix(codes[at])
             if size in sieves:
                 bits = sieves[size]
-                slot = own & np.uint64(8 * len(bits) - 1)
-                passed = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                live[at[~passed]] = False
-                at, own = at[passed], own[passed]
+                for slot in _slots(own, 8 * len(bits)):
+                    passed = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    live[at[~passed]] = False
+                at = np.flatnonzero(live)
+                own = texts.mix(codes[at])
             yield size, at, own
             if not len(live):
                 return
 
 
+def _slots(codes: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two counters for each phrase, so that a rare one passes only if it shares both with frequent ones."""
+    return codes & np.uint64(counters - 1), (codes >> np.uint64(32)) & np.uint64(counters - 1)
+
+
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
         for part in texts.slices(batch, most=SLICE_BYTES):
@@ -100,8 +106,9 @@ def sieve(docs: DataFrame, sizes: tuple[int, ...], counters: int, least: int, si
         for words in _batches(batches):
             for size, _, codes in words.phrases(sizes[-1], sent.value):
                 if size in sizes:
-                    slots, more = np.unique(codes & np.uint64(counters - 1), return_counts=True)
-                    table[slots] = np.minimum(table[slots] + more, least)  # counting on is no use
+                    for chosen in _slots(codes, counters):
+                        slots, more = np.unique(chosen, return_counts=True)
+                        table[slots] = np.minimum(table[slots] + more, least)  # counting on is no use
         rows = table.reshape(-1, row)
         for at in np.flatnonzero(rows.any(1)).tolist():
             yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([rows[at].tobytes()])], ["at", "counts"])
