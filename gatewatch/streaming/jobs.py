@@ -96,7 +96,7 @@ def publish_screened(spark: SparkSession, lines: DataFrame, log: TopicLog | Kafk
     records = to_records(screened(lines), topic, render_reading("Reading"), extra=["seq"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.publish(batch, topic, batch_id)
+        log.publish(batch, topic, batch_name(spark, checkpoint, batch_id))
 
     run_batches(records, handle, checkpoint, trigger)
 
@@ -138,7 +138,8 @@ def write_screened(lines: DataFrame, to_rows: Callable[[DataFrame], DataFrame],
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = latest_by_key(to_rows(batch), keys)
         files = isinstance(target, str)
-        write_with_client(rows, file_client_factory(f"{target}/batch={batch_id}", arrow_schema(rows)) if files else target)
+        folder = f"{target}/batch={batch_name(lines.sparkSession, checkpoint, batch_id)}"
+        write_with_client(rows, file_client_factory(folder, arrow_schema(rows)) if files else target)
 
     run_batches(screened(lines), handle, checkpoint, trigger)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gatewatch.functions import band
 from gatewatch.operators.windows import READING_PAYLOAD, hottest
-from gatewatch.streaming.jobs import run_batches
+from gatewatch.streaming.jobs import batch_name, run_batches
 
 EVENT_TIME = "event_time"
 
@@ -43,18 +43,19 @@ def count_screened_stream(spark: SparkSession, df: DataFrame, counters_root: str
     """Count total, normal and abnormal readings of a stream, each micro-batch exactly once.
 
     Every batch writes its counters (and, if given, its passed-on rows) to folders
-    named by batch id, replacing an earlier attempt of the same batch, so a retried
+    named by query and batch, replacing an earlier attempt of the same batch, so a retried
     batch is not counted twice. Returns the summed counters.
     """
     normal = band.in_band("temperature")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(spark, checkpoint, batch_id)
         if passed_root:
             (batch.withColumn("verdict", band.verdict("temperature"))
-                  .write.mode("overwrite").parquet(f"{passed_root}/batch={batch_id}"))
+                  .write.mode("overwrite").parquet(f"{passed_root}/batch={name}"))
         counts = batch.agg(F.count(F.lit(1)).alias("total"), F.count_if(normal).alias("normal"),
                            F.count_if(~normal).alias("abnormal"))
-        counts.write.mode("overwrite").parquet(f"{counters_root}/batch={batch_id}")
+        counts.write.mode("overwrite").parquet(f"{counters_root}/batch={name}")
 
     run_batches(df, handle, checkpoint, trigger)
     per_batch = spark.read.parquet(f"{counters_root}/batch=*")

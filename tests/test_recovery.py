@@ -8,10 +8,13 @@ from gatewatch import tables
 from gatewatch.plans import streams
 from gatewatch.session import scratch_path
 from gatewatch.sinks import files
+from gatewatch.sinks.clients import read_file_store
 from gatewatch.sinks.stores import AppendedTable
+from gatewatch.sinks.topic import TopicLog
 from gatewatch.sources import readings_source
-from gatewatch.sources.text import scan_text
+from gatewatch.sources.text import scan_text, stream_text
 from gatewatch.streaming import jobs
+from gatewatch.streaming.operators import count_screened_stream
 
 LINE_ROWS = "seq long, topic string, received_at timestamp, line string"
 
@@ -76,3 +79,32 @@ def test_delimited_text_keeps_outer_blanks(spark):
     df = spark.createDataFrame([(1, " ann "), (2, " "), (3, "\tx"), (4, ""), (5, None)], "id long, name string")
     files.write_delimited(df, path)
     assert sorted(files.read_delimited(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
+def test_second_job_with_its_own_checkpoint_adds_to_what_is_stored(spark):
+    root = scratch_path(spark, "second-job")
+    log, keys = TopicLog(f"{root}/topics"), ["hash", "field"]
+    for k, rows in enumerate([[(1, 10, 39.0)], [(2, 20, 35.0), (3, 30, 36.5)]]):
+        lines(spark, rows).withColumn("line", F.concat("line", F.lit(f"-{k}"))).withColumn(
+            "line", F.replace("line", F.lit("ann"), F.lit(f"ann{k}"))).write.parquet(f"{root}/in{k}")
+
+        def stream(k=k):
+            return spark.readStream.schema(LINE_ROWS).parquet(f"{root}/in{k}")
+
+        jobs.publish_screened(spark, stream(), log, "t", f"{root}/publish{k}")
+        jobs.write_screened(stream(), jobs.hash_entries("h"), keys, f"{root}/store", f"{root}/write{k}")
+        counted = count_screened_stream(spark, stream().select("seq", F.lit(39.0).alias("temperature")), f"{root}/counts", f"{root}/count{k}")
+    assert sorted(r.seq for r in log.read(spark, "t").collect()) == [1, 2]
+    assert sorted(r.field for r in read_file_store(spark, f"{root}/store", keys, "seq").collect()) == ["dann0", "dann1"]
+    assert counted.first().total == 3
+
+
+def test_text_of_one_file_and_of_a_relative_folder(spark, tmp_path):
+    (tmp_path / "notes" / "old").mkdir(parents=True)
+    (tmp_path / "notes" / "a b.txt").write_bytes(b"one\ntwo\n")
+    (tmp_path / "notes" / "old" / "c.txt").write_bytes(b"below\n")
+    relative = os.path.relpath(tmp_path / "notes")
+    for path in (relative, f"{relative}/", f"./{relative}/../notes", str(tmp_path / "notes" / "a b.txt"), f"file:{tmp_path}/notes"):
+        assert sorted(r.value for r in scan_text(spark, path).collect()) == ["one", "two"], path
+    jobs.run(stream_text(spark, relative), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["one", "two"]
