@@ -7,6 +7,8 @@ from pyspark.sql import types as T
 
 READINGS = "thermo_readings"
 READING_LINES = "thermo_lines"
+MESSAGES = "topic_messages"
+GROUP_OFFSETS = "group_offsets"
 TEXT_LINES = "text_lines"
 PASSENGERS = "passengers"
 PASSENGER_FEED = "passenger_feed"
@@ -34,6 +36,14 @@ LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+MESSAGE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+])
+
 TEXT_LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file", T.StringType()),
@@ -61,6 +71,7 @@ CODE_UPDATE_SCHEMA = T.StructType([
 SCHEMAS = {
     READINGS: READING_SCHEMA,
     READING_LINES: LINE_SCHEMA,
+    MESSAGES: MESSAGE_SCHEMA,
     TEXT_LINES: TEXT_LINE_SCHEMA,
     PASSENGER_FEED: PASSENGER_FEED_SCHEMA,
     CODE_LABELS: CODE_LABEL_SCHEMA,
