@@ -90,6 +90,15 @@ def word_totals_to_store(spark: SparkSession, lines: DataFrame, store_root: str,
     return store
 
 
+def changes_to_store(changes: DataFrame, store: AppendedTable, checkpoint: str, trigger: dict | None = None) -> None:
+    """Keep the latest version of each row of a stream that sends rows again when they change."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.merge(latest_by_key(batch, store.keys, store.order), batch_name(store.spark, checkpoint, batch_id))
+
+    run_batches(changes, handle, checkpoint, trigger)
+
+
 def publish_screened(spark: SparkSession, lines: DataFrame, log: TopicLog | KafkaTopics, topic: str, checkpoint: str,
                      trigger: dict | None = None) -> None:
     """At-least-once topic job: each kept line is published once per delivery, without a key."""
