@@ -96,7 +96,8 @@ def test_keyed_step_takes_any_function(spark):
     assert sorted((r.seq, r.gap) for r in spark.read.parquet(f"{root}/out").collect()) == [(1, None), (4, 3.0), (9, 5.0)]
 
 
-def test_alert_stream_matches_batch_across_cuts(spark):
+@pytest.mark.parametrize("width", [2, 100_000])
+def test_alert_stream_matches_batch_across_cuts(spark, width):
     temps = [36.3, 37.1, 35.5, 36.3, 39.0, 36.5, 0.0, 36.5, 36.6, 37.9, float("nan"), 36.4]
     rows = [(i + 1, "d", t, "n" if i % 2 else "m", 100 + i, "x", None) for i, t in enumerate(temps)]
     rows.append((13, "d", 38.0, None, 200, "x", None))
@@ -106,7 +107,7 @@ def test_alert_stream_matches_batch_across_cuts(spark):
     for i, (lo, hi) in enumerate([(1, 3), (4, 4), (5, 13)]):
         df.filter((F.col("seq") >= lo) & (F.col("seq") <= hi)).write.parquet(f"{root}/in/round-{i}")
         stream = spark.readStream.schema(READING_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root}/in")
-        stream_jobs.run(stream_change_alerts(stream), f"{root}/out", f"{root}/cp")
+        stream_jobs.run(stream_change_alerts(stream, width=width), f"{root}/out", f"{root}/cp")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").select(*alerts.ALERT_COLUMNS).collect())
     assert got == expected
 
