@@ -6,7 +6,7 @@ the shuffled volume is bounded by the number of groups per task, not by rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewatch.functions import band
@@ -87,7 +87,21 @@ def approx_percentiles(df: DataFrame, key: str, value: str, probabilities: dict[
 
 def top_n(counts: DataFrame, n: int, value: str = "count", tie: str = "word", rank: str = "rank") -> DataFrame:
     """The ``n`` largest counts (ties by ``tie`` ascending), ranked 1..n."""
-    from pyspark.sql import Window
     top = counts.orderBy(F.col(value).desc(), F.col(tie).asc()).limit(n)
     w = Window.orderBy(F.col(value).desc(), F.col(tie).asc())
     return top.select(F.row_number().over(w).cast("int").alias(rank), tie, value)
+
+
+def bursts(events: DataFrame, group: str, time: str, minutes: int = 10, least: int = 5, times: int = 2) -> DataFrame:
+    """Windows in which a group has at least ``least`` events and over ``times`` its own mean: ``window_start, alerts, baseline``.
+
+    The mean is taken over all windows from the group's first event to its last, empty ones too. Null is a group of its own.
+    """
+    seconds = 60 * minutes
+    window = F.floor(F.unix_micros(time) / (seconds * 1_000_000)).alias("window")
+    counts = events.groupBy(group, window).agg(F.count(F.lit(1)).alias("alerts"))
+    whole = Window.partitionBy(group)
+    spread = F.max("window").over(whole) - F.min("window").over(whole) + 1
+    told = counts.select("*", F.sum("alerts").over(whole).alias("total"), spread.alias("windows"))
+    return told.where((F.col("alerts") >= least) & (F.col("alerts") * F.col("windows") > times * F.col("total"))).select(
+        group, F.timestamp_seconds(F.col("window") * seconds).alias("window_start"), "alerts", (F.col("total") / F.col("windows")).alias("baseline"))

@@ -82,3 +82,15 @@ def running_word_count(df: DataFrame, line: str = "line", line_id: str = "line_i
     """Running count per word in (line_id, position) order, one row per token."""
     tokens = tokenize(df.select(line_id, line), line, [line_id])
     return running_count(tokens, ["word"], [line_id, "position"], "running_count", n_buckets)
+
+
+def weighted_index(df: DataFrame, document: str, line: str = "line") -> DataFrame:
+    """For each document and word in it, ``occurrences`` and ``weight``: occurrences x ln(documents / documents with the word).
+
+    Documents without a word do not count.
+    """
+    counts = tokenize(df, line, [document]).groupBy(document, "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    documents = counts.agg(F.countDistinct(document)).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_spread"))
+    weight = F.col("occurrences") * F.log(F.lit(float(documents)) / F.col("_spread"))
+    return counts.join(spread, "word").select(document, "word", "occurrences", weight.alias("weight"))

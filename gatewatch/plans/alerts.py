@@ -65,3 +65,17 @@ SELECT location, make_timestamp((ts - ((ts % 3600) + 3600) % 3600) * 1000000) AS
        count(*) FILTER (WHERE reason = 'jump') AS jump
 FROM ({_ALERTS_WITH_PLACE_SQL}) GROUP BY location, hour_start
 """
+
+
+def alert_burst_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-minute windows in which a location raises at least five alerts and more than twice its usual number."""
+    found = alerts.change_alerts(readings(spark, folder), extra=("location", "received_at"))
+    return reports.bursts(found, "location", "received_at")
+
+
+ALERT_BURST_BY_LOCATION_SQL = f"""
+WITH a AS (SELECT location, epoch_us(received_at) // 600000000 AS w, count(*) AS alerts
+           FROM ({_ALERTS_WITH_PLACE_SQL.replace("ts, location", "ts, location, received_at")}) GROUP BY location, w),
+b AS (SELECT *, sum(alerts) OVER (PARTITION BY location) / (max(w) OVER (PARTITION BY location) - min(w) OVER (PARTITION BY location) + 1) AS baseline FROM a)
+SELECT location, make_timestamp(w * 600000000) AS window_start, alerts, baseline FROM b WHERE alerts >= 5 AND alerts > 2 * baseline
+"""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch import tables
 from gatewatch.functions.text import strip_controls
 from gatewatch.operators import joins, parse
+from gatewatch.session import scratch_path
 
 # The code table does not grow; anything past this many rows is refused as a lookup.
 MAX_CODE_ROWS = 100_000
@@ -161,6 +162,54 @@ FROM (SELECT * FROM ({PARSED_PASSENGERS_SQL}) WHERE reason IS NULL) p
 ASOF LEFT JOIN code_updates u ON p.gender_code = u.code AND p.seq >= u.seq
 """
 
+def current_labels(labels: DataFrame, updates: DataFrame) -> DataFrame:
+    """``code`` and ``label``: its last update, even one without a label, or else its last entry in the code table."""
+    entries = labels.select("code", "label", F.lit(0).alias("source"), F.col("entry_no").cast("long").alias("at"))
+    changes = updates.select("code", "label", F.lit(1).alias("source"), F.col("seq").alias("at"))
+    return entries.union(changes).groupBy("code").agg(F.max_by("label", F.struct("source", "at")).alias("label"))
+
+
+def merge_registrations(roster: DataFrame, lines: DataFrame) -> DataFrame:
+    """The roster (``passenger_id, name, gender_code, address``) after the last accepted line of each passenger.
+
+    A line gives name and gender code. Its address, which parsing cuts at a comma, counts only where the roster has none.
+    Merging the same lines again changes nothing.
+    """
+    new = joins.latest_per_key(lines, "passenger_id", "seq", ["name", "gender_code", "address"]).withColumn("told", F.lit(True))
+    both = roster.alias("old").join(new.alias("new"), "passenger_id", "full")
+
+    def told(column: str) -> Column:
+        return F.when(F.col("told"), F.col(f"new.{column}")).otherwise(F.col(f"old.{column}")).alias(column)
+
+    return both.select("passenger_id", told("name"), told("gender_code"), F.coalesce("old.address", "new.address").alias("address"))
+
+
+def refresh_roster(roster: DataFrame, feed_lines: DataFrame, quarantine: str) -> DataFrame:
+    """The roster after the registration lines (``seq, line``); rejected lines go to the folder ``quarantine`` with their reason."""
+    parsed = parse.parse_passengers(feed_lines, keep=["seq"])
+    parse.rejected(parsed).select("seq", "line", "reason").write.mode("overwrite").parquet(quarantine)
+    return merge_registrations(roster, parse.accepted(parsed))
+
+
+def refresh_passenger_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """The roster brought up to date from the registration feed, with the current label of each gender code."""
+    root = scratch_path(spark, "roster")
+    merged = refresh_roster(passengers(spark, folder), feed(spark, folder), f"{root}/rejected")
+    labels = current_labels(code_labels(spark, folder), tables.read_table(spark, folder, tables.CODE_UPDATES))
+    labelled = joins.lookup(merged, labels, "gender_code", "code", "label", "label", max_rows=MAX_CODE_ROWS)
+    return labelled.select("passenger_id", "name", "gender_code", "label", "address")
+
+
+REFRESH_PASSENGER_ROSTER_SQL = f"""
+WITH l AS (SELECT * FROM ({PARSED_PASSENGERS_SQL}) WHERE reason IS NULL QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY seq DESC) = 1),
+m AS (SELECT passenger_id, CASE WHEN l.seq IS NULL THEN p.name ELSE l.name END AS name,
+             CASE WHEN l.seq IS NULL THEN p.gender_code ELSE l.gender_code END AS gender_code, coalesce(p.address, l.address) AS address
+      FROM passengers p FULL JOIN l USING (passenger_id)),
+u AS (SELECT code, label FROM code_updates QUALIFY row_number() OVER (PARTITION BY code ORDER BY seq DESC) = 1)
+SELECT passenger_id, name, gender_code, coalesce(CASE WHEN u.code IS NULL THEN e.label ELSE u.label END, '×') AS label, address
+FROM m LEFT JOIN u ON m.gender_code = u.code LEFT JOIN ({LAST_LABEL_SQL}) e ON m.gender_code = e.code
+"""
+
 FIRST_CHAR_LABEL_SQL = f"""
 SELECT code, substring({_STRIP.format(c='label')}, 1, 1) AS label FROM code_labels
 QUALIFY row_number() OVER (PARTITION BY code ORDER BY entry_no DESC) = 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatewatch import tables
 from gatewatch.functions import band
+from gatewatch.operators.calibration import corrected_means
 from gatewatch.operators.reports import utc_hour
 from gatewatch.plans.readings import IN_BAND_SQL, readings
 
@@ -89,3 +90,8 @@ SELECT name, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, count(*) AS scre
        max(CASE WHEN NOT isnan(temperature) THEN temperature END) AS max_temperature
 FROM thermo_readings WHERE name IS NOT NULL GROUP BY name, day
 """
+
+
+def compare_thermometers(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean temperature of each device, as measured and corrected for which travellers it happened to measure."""
+    return corrected_means(readings(spark, folder))

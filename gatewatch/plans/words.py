@@ -52,3 +52,14 @@ TOP_WORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
 FROM ({WORD_COUNTS_SQL}) ORDER BY count DESC, word LIMIT 20
 """
+
+
+def index_shift_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """Search index of the notes: each file's words, how often each occurs and how strongly it marks the file out."""
+    return running.weighted_index(text_lines(spark, folder), "file")
+
+
+INDEX_SHIFT_NOTES_SQL = f"""
+WITH o AS (SELECT file, word, count(*) AS occurrences FROM ({TOKENIZE_LINES_SQL}) JOIN text_lines USING (line_id) GROUP BY file, word)
+SELECT file, word, occurrences, occurrences * ln((SELECT count(DISTINCT file) FROM o) / count(*) OVER (PARTITION BY word)) AS weight FROM o
+"""
