@@ -121,7 +121,16 @@ class StoredReadings(DataSource):
 
 
 def register(spark) -> None:
-    from gatewatch.session import ship_package
+    """Make the source known to a session.
 
-    ship_package(spark)
-    spark.dataSource.register(StoredReadings)
+    The process that plans a stream is started by Spark itself and may not find this package, so the source carries its code.
+    """
+    from pyspark import cloudpickle
+
+    import gatewatch
+
+    cloudpickle.register_pickle_by_value(gatewatch)
+    try:
+        spark.dataSource.register(StoredReadings)
+    finally:
+        cloudpickle.unregister_pickle_by_value(gatewatch)

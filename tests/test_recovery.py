@@ -1,6 +1,8 @@
 """Streams over tables of several files, late and replayed messages, and files with awkward names and contents."""
 
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -108,3 +110,22 @@ def test_text_of_one_file_and_of_a_relative_folder(spark, tmp_path):
         assert sorted(r.value for r in scan_text(spark, path).collect()) == ["one", "two"], path
     jobs.run(stream_text(spark, relative), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["one", "two"]
+
+
+def test_custom_source_streams_where_the_package_is_not_on_the_path(tmp_path, sf001):
+    script = f"""
+import sys
+sys.path.insert(0, {os.path.dirname(os.path.dirname(os.path.abspath(__file__)))!r})
+from gatewatch.session import build_session
+from gatewatch.sources import readings_source
+spark = build_session("elsewhere", "local[2]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+readings_source.register(spark)
+stream = spark.readStream.format(readings_source.SOURCE_NAME).option("path", {sf001!r}).option("pattern", "thermo_readings.parquet").load()
+query = stream.writeStream.format("parquet").option("path", {str(tmp_path / "out")!r}).option("checkpointLocation", {str(tmp_path / "c")!r}).start()
+query.processAllAvailable()
+query.stop()
+print("rows", spark.read.parquet({str(tmp_path / "out")!r}).count())
+"""
+    clean = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=clean, capture_output=True, text=True, timeout=120)
+    assert "rows " in done.stdout and "rows 0" not in done.stdout, done.stderr[-2000:]
