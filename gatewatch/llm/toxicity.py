@@ -132,16 +132,27 @@ def _best(lexicon: Lexicon, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, li
     return np.array([max((s for s, _, _ in x), default=0.0) for x in found]), np.diff(rows), found
 
 
-def learn(labelled: DataFrame) -> Lexicon:
+def choose(labels: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """About ``SAMPLE_PER_CLASS`` labels (``doc_id``, ``toxic``) of each class, chosen by a hash of the id, and the sizes of the classes."""
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    limit = F.when(F.col("toxic") == 1, SAMPLE_PER_CLASS / sizes.get(1, 1)).otherwise(SAMPLE_PER_CLASS / sizes.get(0, 1))
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit * 1_000_000), sizes
+
+
+def learn(labelled: DataFrame, sizes: dict[int, int] | None = None) -> Lexicon:
     """Word scores and calibration from texts with a label ``toxic`` (0 or 1).
 
     Rows without text or label are passed over. About ``SAMPLE_PER_CLASS`` documents of each class are read, chosen
     by a hash; the calibration weighs them by the sizes of the classes. With one class only, nothing is toxic.
+    ``sizes`` tells them where ``labelled`` holds the texts of chosen labels only (see :func:`choose`).
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text IS NOT NULL AND toxic IN (0, 1)")
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    limit = F.when(F.col("toxic") == 1, SAMPLE_PER_CLASS / sizes.get(1, 1)).otherwise(SAMPLE_PER_CLASS / sizes.get(0, 1))
-    sample = stage(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit * 1_000_000), "labelled")
+    if sizes is None:
+        sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+        limit = F.when(F.col("toxic") == 1, SAMPLE_PER_CLASS / sizes.get(1, 1)).otherwise(SAMPLE_PER_CLASS / sizes.get(0, 1))
+        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < limit * 1_000_000)
+    sample = stage(rows, "labelled")
     lexicon = _learn_scores(sample)
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,6 +209,6 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from two thirds of the labelled documents."""
     docs, labels = documents(spark, folder), spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
     apart = held_out(F.col("doc_id"), 3, 1)
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    found = score(docs, learn(docs.where(~apart).select("doc_id", "text").join(known, "doc_id")))
+    chosen, sizes = choose(labels.where(~apart))
+    found = score(docs, learn(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), sizes))
     return found.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
