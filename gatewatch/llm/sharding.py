@@ -27,8 +27,8 @@ def shard(docs: DataFrame, most: int = SHARD_BYTES) -> DataFrame:
 
     ``shard`` is ``s`` and the leading bits that its documents' hashes share, so shards can later split in
     place. A column of that name in ``docs`` is replaced. A document larger than the limit has a shard to
-    itself. Rows repeated so often that one of them fills a shard have equal hashes; they are dealt at random over
-    pages of that shard, ``s<bits>.<page>``, half filled. Null texts count as empty.
+    itself. Rows repeated so often that they exceed a shard have equal hashes, which no bit can part; they
+    fill numbered pages of that shard, ``s<bits>.<page>``, one after the other. Null texts count as empty.
     """
     docs = docs.drop("shard")
     hashed, size = F.xxhash64("doc_id", "text"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
@@ -36,18 +36,18 @@ def shard(docs: DataFrame, most: int = SHARD_BYTES) -> DataFrame:
     levels: list[DataFrame] = []
     for bits in range(_STEP, 65, _STEP):
         slots = left.groupBy(_prefix(F.col("h"), bits).alias("slot")).agg(
-            F.sum("size").alias("size"), F.min("h").alias("low"), F.max("h").alias("high"))
+            F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"), F.min("h").alias("low"), F.max("h").alias("high"))
         # The size of every shard that a slot could be in, from the widest.
         depths = slots.withColumn("depth", F.explode(F.sequence(F.lit(bits - _STEP if bits == _STEP else bits - _STEP + 1), F.lit(bits))))
         whole = Window.partitionBy("depth", F.call_function("shiftrightunsigned", F.col("slot"), (bits - F.col("depth")).cast("int")))
         fits = (F.sum("size").over(whole) <= most) | (F.min("low").over(whole) == F.max("high").over(whole))
         slots = depths.withColumn("fits", fits).groupBy("slot").agg(
             F.min(F.when(F.col("fits"), F.col("depth"))).alias("depth"), F.first("size").alias("size"),
-            (F.min("low") == F.max("high")).alias("single"))
+            F.first("n").alias("n"), (F.min("low") == F.max("high")).alias("single"))
         name = F.concat(F.lit("s"), F.when(F.col("depth") > 0, F.lpad(F.bin(F.call_function(
             "shiftrightunsigned", F.col("slot"), (bits - F.col("depth")).cast("int"))), F.col("depth"), F.lit("0"))).when(F.col("depth") == 0, ""))  # null: no depth so far fits
-        pages = F.when(F.col("single") & (F.col("size") > most), F.ceil(2 * F.col("size") / most)).otherwise(1)
-        slots = stage(slots.select("slot", name.alias("name"), pages.alias("pages")), "directory")
+        paged = F.col("single") & (F.col("n") > 1) & (F.col("size") > most)
+        slots = stage(slots.select("slot", name.alias("name"), paged.alias("paged")), "directory")
         levels.append(slots)
         more = slots.where("name IS NULL").select("slot")
         if more.isEmpty():
@@ -55,15 +55,31 @@ def shard(docs: DataFrame, most: int = SHARD_BYTES) -> DataFrame:
         left = left.withColumn("slot", _prefix(F.col("h"), bits)).join(more, "slot", "left_semi").select("h", "size")
 
     out = docs.select(F.struct("*").alias("doc"), hashed.alias("h"), size.alias("size"))
-    found, pages = [], []
+    found, paged = [], []
     for k, slots in enumerate(levels):
         own = slots.where("name IS NOT NULL").select(*(F.col(c).alias(f"{c}{k}") for c in slots.columns))
         out = out.join(own, _prefix(F.col("h"), _STEP * (k + 1)) == F.col(f"slot{k}"), "left")
         found.append(F.col(f"name{k}"))
-        pages.append(F.col(f"pages{k}"))
-    page = F.when((F.coalesce(*pages) > 1) & (F.col("size") <= most),
-                  F.concat(F.lit("."), F.floor(F.rand(7) * F.coalesce(*pages)).cast("string"))).otherwise("")
-    return out.select("doc.*", F.concat(F.coalesce(*found), page).alias("shard"))
+        paged.append(F.col(f"paged{k}"))
+    out = out.select("doc", "h", "size", F.coalesce(*found).alias("shard"), F.coalesce(*paged).alias("paged"))
+    if all(slots.where("paged").isEmpty() for slots in levels):
+        return out.select("doc.*", "shard")
+    return out.where("NOT paged").select("doc.*", "shard").union(_paged(out.where("paged"), most))
+
+
+def _paged(repeated: DataFrame, most: int) -> DataFrame:
+    """Repeated rows on pages of their shard, each as full as ``most`` allows.
+
+    Rows are numbered within the task that first wrote them, and the numbers of each task begin where those of the
+    one before end, so no task holds all repeats of a row.
+    """
+    rows = stage(repeated.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")), "repeats")
+    before = Window.partitionBy("h").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    begins = rows.groupBy("h", "part").count().select("h", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begin"))
+    number = F.col("begin") + F.row_number().over(Window.partitionBy("h", "part").orderBy("at")) - 1
+    page = F.floor(number / F.greatest(F.floor(F.lit(most) / F.col("size")), F.lit(1)))
+    return rows.join(begins, ["h", "part"]).select("doc", "shard", page.alias("page")).select(
+        "doc.*", F.concat("shard", F.lit("."), F.col("page").cast("string")).alias("shard"))
 
 
 def write_shards(docs: DataFrame, path: str) -> None:
