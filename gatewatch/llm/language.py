@@ -28,6 +28,8 @@ FOREIGN = 0.97
 #: Lengths in characters for which limits are learned, and how many texts of a length are needed for one.
 LENGTHS = 2 ** np.arange(2, 13)
 LEAST_TEXTS = 5
+#: Labelled texts from which a language spares a fifth of them for its limits. Rarer languages need all for their profile.
+ENOUGH_TEXTS = 25
 #: The limit lies above the displacement of 99 % of clean texts by as much as that is above the median, and by so much at least.
 MARGIN = 0.1
 _CHUNK = 1 << 20
@@ -88,7 +90,9 @@ class Profiles:
         return self.languages[order[0]], second / (first + second) if first + second else 1.0, first
 
     def knows(self, text: str) -> bool:
-        """Whether a text is in one of the languages."""
+        """Whether a text is in one of the languages; without any to compare with, whether it has letters."""
+        if not self.languages:
+            return bool(len(ngrams(text)[0]))
         lang, _, apart = self.place(text)
         size = max(int(np.searchsorted(LENGTHS, len(text), side="right")) - 1, 0)
         return lang != "und" and apart < self.limits[self.languages.index(lang), size]
@@ -109,15 +113,20 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
     """Profiles of the languages in ``lang`` from the texts labelled with them.
 
     Rows without a language or text are passed over. At most about ``SAMPLE_PER_LANGUAGE`` documents of
-    each language are read, chosen by a hash; a fifth of them is kept out of the profiles and sets the limits for foreign
-    texts. Only the profiles and limits reach the driver.
+    each language are read, chosen by a hash of the text. Where a language has ``ENOUGH_TEXTS``, a fifth is kept out of
+    the profile and sets the limits for foreign texts. Every language with a text is learned. Only the profiles and limits
+    reach the driver.
     """
     rows = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if sizes:
-        share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))])
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    apart = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0
+    place, spared = F.pmod(F.xxhash64("text"), F.lit(1_000_000)), F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0
+    # The first text that is not spared is always read: copies have equal hashes, so a language of few texts could miss the sample.
+    known = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min(F.when(~spared, place)).alias("first"), F.min(place).alias("any")).collect()
+    apart = F.lit(False)
+    if known:
+        sparing = {r["lang"]: r["n"] >= ENOUGH_TEXTS and r["first"] is not None for r in known}
+        below = {r["lang"]: max(SAMPLE_PER_LANGUAGE * 1_000_000 // r["n"], (r["first"] if sparing[r["lang"]] else r["any"]) + 1) for r in known}
+        limit, may = (F.create_map(*[F.lit(x) for pair in by.items() for x in pair])[F.col("lang")] for by in (below, sparing))
+        rows, apart = rows.where(place < limit), spared & may
     grams = map_batches(rows.where(~apart), _count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     ranked = grams.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
     found = ranked.where(F.col("rank") <= PROFILE_SIZE).select("lang", "gram", "rank").collect()
