@@ -65,6 +65,24 @@ def test_shingle_groups_match_brute_force(spark, size, percent):
     assert kept.count() == len({g for g, s in zip(group, sets, strict=True) if s}) + wordless
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_with_common_shingles_share_a_key(percent):
+    rng = np.random.default_rng(percent)
+    common = np.sort(rng.integers(0, 2**64, 40, np.uint64))
+    edges, parts = shingle_join._classes(percent)
+    for turn in range(20_000):
+        n = int(rng.integers(4, 60))
+        own = np.concatenate([rng.choice(common, min(n // 2, 40), replace=False), rng.integers(0, 2**64, n - n // 2, np.uint64)])
+        # Leave out and add as many shingles as the similarity allows.
+        gone = int(rng.integers(0, n * (100 - percent) // 100 + 1))
+        more = (100 * (n - gone) - percent * n) // percent
+        other = np.concatenate([rng.permutation(own)[gone:], rng.integers(0, 2**64, more, np.uint64)])
+        own, other = np.unique(own), np.unique(other)
+        if len(own) != len(other) or (own != other).any():
+            assert 100 * len(np.intersect1d(own, other)) >= percent * len(np.union1d(own, other))
+            assert np.isin(*(shingle_join._postings(x, common, percent, edges, parts) for x in (own, other))).any()
+
+
 def test_language_of_unseen_texts(spark):
     train = table(spark, [(i, prose(i, 80, "abcdeo")) for i in range(30)], "xx").union(table(spark, [(i, prose(i, 80, "stuvio")) for i in range(30)], "yy"))
     profiles = language.learn_profiles(train)
@@ -76,6 +94,13 @@ def test_language_of_unseen_texts(spark):
     assert kept.columns == docs.columns and {1, 2} <= set(by_id(kept)) and not {3, 900, 904} & set(by_id(kept))
     none = language.learn_profiles(train.limit(0))
     assert {r.lang_pred for r in language.identify(docs, none).collect()} == {"und"}
+    assert set(by_id(language.in_known_language(docs, none))) == {1, 2, 3, 903, None}
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, prose(i, 40), f"rare{i}") for i in range(40)] + [(100 + i, prose(100 + i // 30, 40), f"copied{i // 30}") for i in range(300)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(language.learn_profiles(labelled).languages) == {lang for _, _, lang in rows}
 
 
 def test_unlearned_language_in_the_same_script(spark):
@@ -135,11 +160,13 @@ def test_mixture_of_odd_rows(spark):
 
 
 def test_shards_keep_to_their_limit(spark):
-    docs = table(spark, [(i, "x" * (i % 90)) for i in range(400)] + [(7, "y" * 300)] * 40 + [(8, "z" * 5000)] + ODD)
-    got = sharding.shard(docs, 2000)
-    assert got.columns == [c for c in docs.columns if c != "shard"] + ["shard"] and got.count() == docs.count()
+    docs = table(spark, [(i, "x" * (i % 90)) for i in range(400)] + [(7, "y" * 300)] * 40 + [(8, "z" * 5000)] + [(9, "w" * 1200)] * 40 + [(10, "v" * 3000)] * 3 + ODD)
+    got = sharding.shard(docs.repartition(7), 2000)
+    assert got.columns == [c for c in docs.columns if c != "shard"] + ["shard"]
+    assert collections.Counter((r.doc_id, r.text) for r in got.collect()) == collections.Counter((r.doc_id, r.text) for r in docs.collect())
     sizes = got.groupBy("shard").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + sharding.ROW_BYTES).alias("b"), F.count("*").alias("n"))
-    assert all(r.b <= 2000 or r.n == 1 or "." in r.shard for r in sizes.collect())
+    assert all(r.b <= 2000 or r.n == 1 for r in sizes.collect())
+    assert {r.n for r in got.where("doc_id = 7 AND shard LIKE '%.%'").groupBy("shard").agg(F.count("*").alias("n")).collect()} == {6, 4}
     bits = [s for s in (r.shard[1:] for r in got.select("shard").distinct().collect()) if "." not in s]
     assert not any(a != b and b.startswith(a) for a in bits for b in bits)
     assert sharding.shard(docs.limit(0)).count() == 0
