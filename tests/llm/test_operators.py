@@ -226,7 +226,7 @@ def test_surrogates_keep_kind_and_identity(spark):
     text = "Frau Erika Zufall (erika.zufall7@post.example.org, +1 (414) 555-7134) met Herr Otto Beispiel at 93.184.2.9, card 4111 1111 1111 1111."
     docs = table(spark, [(1, text), (2, "Frau Erika Zufall called +1 (414) 555-7134."), (3, "Nothing here."), *ODD])
     got = by_id(surrogates.with_surrogates(docs, b"key"))
-    assert got[1].n_replaced == 6 and got[2].n_replaced == 2 and got[3].text == "Nothing here." and got[900].text is None
+    assert got[1].n_replaced == 8 and got[2].n_replaced == 3 and got[3].text == "Nothing here." and got[900].text is None
     for value in ("Erika", "Otto", "zufall7", "555-7134", "93.184.2.9", "4111 1111 1111 1111"):
         assert value not in got[1].text
     name = re.match(r"Frau (\w+a \w+)", got[1].text)[1]
@@ -235,6 +235,23 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert len(card) == 16 and surrogates.check_digit(card[:-1]) == int(card[-1])
 
 
+def test_one_surrogate_in_every_form(spark):
+    # Invented people and numbers.
+    texts = ["Mr Kestrel and DR KESTREL and Kestrel's dog", "Mrs Jane Kestrel left; Jane Kestrel waved to Dr. Jane Kestrel", "Dr Jane Kestrel, Mrs Jane Heron, Mr Jane Heron",
+             "414-555-7134 or (414) 555-7134 or +1 414 555 7134", "4111 1111 1111 1111, 4111111111111111", "Ann.Heron@post.example.org ann.heron@post.example.org",
+             "Jane Kestrel has no title here"]
+    text = {i: r.text for i, r in by_id(surrogates.with_surrogates(table(spark, [*enumerate(texts), *ODD]), b"key")).items()}
+    surname = re.fullmatch(r"Mr (\w+) and DR (\w+) and (\w+)'s dog", text[0]).groups()
+    assert {x.lower() for x in surname} == {surname[0].lower()} and surname[1].isupper() and surname[0] != "Kestrel"
+    first = re.match(r"Mrs (\w+a) ", text[1])[1]
+    assert text[1] == f"Mrs {first} {surname[0]} left; {first} {surname[0]} waved to Dr. {first} {surname[0]}"
+    assert re.fullmatch(rf"Dr {first} {surname[0]}, Mrs {first} (\w+), Mr (?!{first})\w+ \1", text[2])
+    a, b, c = (re.sub(r"\D", "", x) for x in text[3].split(" or "))
+    assert a == b == c[1:] != "4145557134" and re.fullmatch(r"\d{3}-\d{3}-\d{4} or \(\d{3}\) \d{3}-\d{4} or \+1 \d{3} \d{3} \d{4}", text[3])
+    assert len({x.replace(" ", "") for x in text[4].split(", ")}) == 1 and len({x.lower() for x in text[5].split()}) == 1
+    assert text[6] == texts[6]
+
+
 def test_same_format_is_one_to_one():
     assert len({surrogates.same_format(b"k", f"{i:03d}-x") for i in range(1000)}) == 1000
 
