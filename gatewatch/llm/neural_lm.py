@@ -2,8 +2,8 @@
 
 The model predicts a word from the two before it: each context word adds a vector, and the product of the sum with
 the vector of every word gives, normalised, the word's probability (Mnih and Hinton, 2007). It is trained by telling
-true words from noise (noise-contrastive estimation), by every task on its own part of the corpus, and the
-tasks' parameters are averaged.
+true words from noise (noise-contrastive estimation), in several rounds: every task goes on from the same parameters on
+its own part of the round's texts, and the tasks' parameters are averaged for the next round.
 
 The network covers the most frequent words, and the rest in ``GROUPS`` classes by their last letters. Within its class a
 word has its share of the class's tokens, counted over the whole training corpus with absolute discounting; what
@@ -29,6 +29,9 @@ DIMENSIONS = 24
 NOISE = 128
 BATCH = 2048
 RATE = 0.1
+#: Each text is learned in one of so many rounds. In a round a task has about so many tokens at least, as an average of
+#: networks that have seen little is worse than any that has seen it all.
+ROUNDS, TASK_TOKENS = 4, 1 << 19
 #: Most words whose counts are sent to every task (16 bytes each). Counts of all others are joined.
 HEAD = 1 << 18
 #: The end of a text, as a word.
@@ -153,30 +156,39 @@ def _head(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     return keys[order], n[order], least
 
 
-def _trained(docs: DataFrame, vocabulary: np.ndarray, network: Network) -> Network:
-    """The network after every task has trained it on its documents; parameters count by the tokens seen."""
-    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, first = sent.value
-        own = Network(first.shares)
-        rng, seen, n = np.random.default_rng(5), np.zeros(own.table.shape), 0
-        start = int(_classes(keys, np.array([END], np.uint64))[0])
-        for batch in (part for whole in batches for part in slices(whole)):
-            found, begins = tokens(batch.column("text"))
-            classes = _classes(keys, found)
-            own.train(*_context(classes, begins, start), classes, rng, seen)
-            n += len(found)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(own.table))), lists(pa.array(own.table.ravel()), np.arange(len(own.table) + 1) * own.table.shape[1]),
-             pa.array(np.full(len(own.table), n))], ["place", "vector", "n"])
-
-    parts = map_batches(docs.select("text"), train, "place long, vector array<float>, n long").where("n > 0")
-    means = [(F.sum(F.col("vector")[i] * F.col("n")) / F.sum("n")).alias(f"v{i}") for i in range(DIMENSIONS + 1)]
-    found = parts.groupBy("place").agg(*means).toArrow()
+def _trained(docs: DataFrame, total: int, vocabulary: np.ndarray, network: Network) -> Network:
+    """The network after it has learned ``docs``, of ``total`` tokens. In averages, tasks count by the tokens they saw."""
+    state = np.concatenate([network.table, np.zeros_like(network.table)], axis=1)  # parameters and their squared gradients
+    width = network.table.shape[1]
+    context = docs.sparkSession.sparkContext
+    for turn in range(ROUNDS):
+        sent = context.broadcast((vocabulary, network.shares, state))
+
+        def train(batches: Iterator[pa.RecordBatch], sent=sent, turn=turn) -> Iterator[pa.RecordBatch]:
+            keys, shares, begun = sent.value
+            own = Network(shares)
+            own.table, seen = begun[:, :width].copy(), begun[:, width:].astype(np.float64)
+            rng, n = np.random.default_rng(5 + turn), 0
+            start = int(_classes(keys, np.array([END], np.uint64))[0])
+            for batch in (part for whole in batches for part in slices(whole)):
+                found, begins = tokens(batch.column("text"))
+                classes = _classes(keys, found)
+                own.train(*_context(classes, begins, start), classes, rng, seen)
+                n += len(found)
+            ended = np.concatenate([own.table, seen.astype(np.float32)], axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(ended))), lists(pa.array(ended.ravel()), np.arange(len(ended) + 1) * 2 * width),
+                 pa.array(np.full(len(ended), n))], ["place", "vector", "n"])
+
+        texts = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn).select("text")
+        parts = map_batches(texts.coalesce(max(total // (ROUNDS * TASK_TOKENS), 1)), train, "place long, vector array<float>, n long").where("n > 0")
+        means = [(F.sum(F.col("vector")[i] * F.col("n")) / F.sum("n")).alias(f"v{i}") for i in range(2 * width)]
+        found = parts.groupBy("place").agg(*means).toArrow()
+        if found.num_rows:
+            state[found.column(0).to_numpy()] = np.stack([found.column(i + 1).to_numpy() for i in range(2 * width)], axis=1)
+        sent.unpersist()
     out = Network(network.shares)
-    if found.num_rows:
-        out.table[found.column(0).to_numpy()] = np.stack([found.column(i + 1).to_numpy() for i in range(DIMENSIONS + 1)], axis=1)
+    out.table = np.ascontiguousarray(state[:, :width])
     return out
 
 
@@ -205,7 +217,7 @@ def language_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     shares = np.full(CLASSES, 1e-9)
     shares[:len(frequent)] += n[frequent] / max(total, 1)
     shares[FREQUENT:] += size / max(total, 1)
-    network = _trained(training, vocabulary, Network(shares / shares.sum()))
+    network = _trained(training, total, vocabulary, Network(shares / shares.sum()))
     sent = docs.sparkSession.sparkContext.broadcast((keys, n, vocabulary, network))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -202,6 +202,13 @@ def test_model_scores_are_normalised_and_counts_exact(spark):
     assert np.exp(network.log_probability(every * 0 + 3, every * 0 + 5, every)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_model_does_not_depend_on_the_number_of_tasks(spark):
+    docs = table(spark, [(i, " ".join(prose(k, 8) for k in random.Random(i).choices(range(12), k=30))) for i in range(200)])
+    sums = [neural_lm.language_scores(docs.repartition(n), docs.where("doc_id < 150").repartition(n)).where("doc_id >= 150")
+            .agg(F.sum("score"), F.sum("base_score")).first() for n in (1, 16)]
+    assert sums[0][0] == pytest.approx(sums[1][0], rel=0.03) and all(score > base for score, base in sums)
+
+
 def test_segments_match_all_intervals():
     rng = np.random.default_rng(0)
     for _ in range(50):
