@@ -120,3 +120,22 @@ def test_task_files_retry_replaces_and_failed_attempt_leaves_nothing(tmp_path):
     parts = sorted((tmp_path / "out").glob("part-*"))
     assert [p.name for p in parts] == ["part-00000.parquet"]
     assert pq.read_table(parts[0]).to_pylist() == rows.to_pylist()
+
+
+def test_task_files_hold_no_more_than_a_row_group(tmp_path, monkeypatch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from gatewatch.sinks import task_files
+
+    monkeypatch.setattr(task_files, "ROW_GROUP_BYTES", 8_000)
+    schema = pa.schema([("seq", pa.int64())])
+    for commit in (False, True):
+        writer = task_files.TaskFileWriter(str(tmp_path / "out"), schema)
+        writer.open(3)
+        for start in range(0, 50_000, 500):
+            writer.write(pa.table({"seq": range(start, start + 500)}, schema=schema))
+            assert sum(t.nbytes for t in writer._chunks) < 8_000
+        writer.close(commit)
+        assert [p.name for p in (tmp_path / "out").iterdir()] == ["part-00003.parquet"] * commit
+    assert pq.read_table(tmp_path / "out" / "part-00003.parquet")["seq"].to_pylist() == list(range(50_000))
