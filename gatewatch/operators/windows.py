@@ -34,11 +34,21 @@ def hottest(payload: tuple[str, ...] = READING_PAYLOAD, temp: str = "temperature
     return F.max(F.struct(F.col(temp).alias(temp), F.col(tie).alias(tie), *rest))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, dealt evenly over shuffle partitions that adaptive execution keeps small.
+
+    A maximum of whole readings sorts the rows of a task first, which takes memory for all of them. A
+    split of a compressed file holds millions of rows, a partition dealt here a bounded amount of data.
+    """
+    return df.repartition(*keys)
+
+
 def time_window_best(df: DataFrame, size: str, slide: str | None = None, device: str = "device_id",
                      ts: str = "ts", temp: str = "temperature",
                      payload: tuple[str, ...] = READING_PAYLOAD) -> DataFrame:
     """Hottest usable reading per device and epoch-aligned window ``[start, start + size)``."""
-    usable = df.filter(band.usable(temp))
+    columns = dict.fromkeys([device, ts, temp, *payload])
+    usable = spread(df.filter(band.usable(temp)).select(*columns), device, ts, "seq")
     win = F.window(event_time(ts), size, slide) if slide else F.window(event_time(ts), size)
     agg = usable.groupBy(device, win.alias("w")).agg(hottest(payload, temp).alias("_best"))
     return agg.select(device, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from gatewatch.plans import readings
+from gatewatch.plans import readings, windows
 from gatewatch.tables import read_table
 
 
@@ -53,3 +53,13 @@ def test_approx_percentiles_rank_error(spark, sf001):
             v = getattr(got[device], name)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * n + 1
+
+
+def _dealt_before_sorting(df):
+    """Whether the rows of an input split pass an exchange before they are first sorted."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.rindex("Exchange hashpartitioning") > plan.rindex("Sort [")
+
+
+def test_sliding_windows_do_not_sort_whole_input_splits(spark, sf001):
+    assert _dealt_before_sorting(windows.hottest_sliding_time(spark, sf001))
