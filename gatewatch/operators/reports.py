@@ -30,10 +30,11 @@ def device_sum_max_min(df: DataFrame, device: str = "device_id", temp: str = "te
 
 def hottest_per_device(df: DataFrame, device: str = "device_id", temp: str = "temperature",
                        payload: tuple[str, ...] = ("seq", "temperature", "name", "ts", "location")) -> DataFrame:
-    from gatewatch.operators.windows import hottest
+    from gatewatch.operators.windows import hottest, spread
 
     best = hottest(payload, temp, "seq")
-    return (df.filter(band.usable(temp)).groupBy(device).agg(best.alias("_b"))
+    usable = df.filter(band.usable(temp)).select(*dict.fromkeys([device, temp, *payload]))
+    return (spread(usable, device, "seq").groupBy(device).agg(best.alias("_b"))
               .select(device, *[F.col(f"_b.{c}").alias(c) for c in payload]))
 
 

@@ -63,3 +63,8 @@ def _dealt_before_sorting(df):
 
 def test_sliding_windows_do_not_sort_whole_input_splits(spark, sf001):
     assert _dealt_before_sorting(windows.hottest_sliding_time(spark, sf001))
+
+
+def test_hottest_readings_do_not_sort_whole_input_splits(spark, sf001):
+    assert _dealt_before_sorting(windows.hottest_tumbling_time(spark, sf001))
+    assert _dealt_before_sorting(readings.hottest_reading_per_device(spark, sf001))
