@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,29 @@ def sort_partitions(df: DataFrame, *cols: str | Column) -> DataFrame:
     return df.sortWithinPartitions(*cols)
 
 
+#: Hash groups of keys for each partition: with so many, two large keys seldom share one.
+GROUPS_PER_PARTITION = 256
+
+
 def partition_by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
-    """Hash-partition into ``n`` partitions so that equal keys share one partition."""
-    return df.repartition(n, *keys)
+    """Place rows in ``n`` partitions of about equal size so that equal keys share one partition.
+
+    Keys are hashed into groups, whose rows are counted first. The largest groups are placed first, each in the partition
+    with the fewest rows so far, so none holds much more than its share or the largest key. A stream can't be
+    counted ahead; its keys are placed by their hash alone.
+    """
+    if df.isStreaming:
+        return df.repartition(n, *keys)
+    group = F.pmod(F.xxhash64(*keys), F.lit(n * GROUPS_PER_PARTITION)).cast("int")
+    sizes = sorted(df.groupBy(group.alias("group")).count().collect(), key=lambda r: (-r["count"], r["group"]))
+    filled, place = [(0, p) for p in range(n)], []
+    for row in sizes:
+        rows, p = heapq.heappop(filled)
+        place.append((row["group"], p))
+        heapq.heappush(filled, (rows + row["count"], p))
+    places = df.sparkSession.createDataFrame(place, "_group int, _partition int")
+    placed = df.withColumn("_group", group).join(F.broadcast(places), "_group", "left")
+    return placed.repartitionById(n, F.coalesce("_partition", F.lit(0))).select(*df.columns)
 
 
 def with_partition_id(df: DataFrame, out: str = "partition_id") -> DataFrame:
