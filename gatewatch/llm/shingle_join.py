@@ -38,8 +38,10 @@ POSTINGS, DIFFERENCES = 48, 1.5
 #: never posted. A document with more of them may agree with a similar one in no other, and is posted under single shingles too.
 EMPTY = 3
 _SIZE_STEP = 1.3
-#: A shingle is common if it is in so many of about so many documents, chosen by a hash.
-COMMON, COMMON_SAMPLE = 5, 2000
+#: A shingle is common if it is in at least so many documents, and in one of so many of the whole corpus.
+COMMON, COMMON_SHARE = 5, 400
+#: Bits of a shingle that choose its counter in the table that rules out rare ones, and counters in a row of that table.
+COUNTER_BITS, COUNTER_ROW = 20, 1 << 14
 #: Share of common shingles up to which a document is posted without them, and from which it is posted with them. The shares of two
 #: similar documents differ by less than lies between, so they are posted alike.
 WITHOUT, WITH = 0.8, 0.6
@@ -92,11 +94,63 @@ def _filled(items: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _common(texts: DataFrame, size: int) -> np.ndarray:
-    """The common shingles of a corpus, sorted. Which they are does not matter for the result, only for its cost."""
-    share = COMMON_SAMPLE / max(texts.count(), 1)
-    sample = texts.where(F.pmod(F.col("row"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).select(F.lit(0).cast("long").alias("node"), "text")
-    counts = map_batches(sample, _sets(size), "node long, items array<long>").select(F.explode("items").alias("s")).groupBy("s").count()
-    return np.sort(counts.where(F.col("count") >= COMMON).select("s").toArrow().column(0).to_numpy().view(np.uint64))
+    """The common shingles of a corpus, sorted. Which they are does not matter for the result, only for its cost.
+
+    All texts are counted, in two passes. The first counts shingles in a table of fixed size, where rare ones share counters;
+    only those whose counter reaches the limit are counted one by one in the second. The counts are exact.
+    """
+    least = max(COMMON, -(-texts.count() // COMMON_SHARE))
+    tallies = map_batches(texts.select("text"), _tallies(size), "at int, counts binary").repartition("at")
+    full = np.zeros(((1 << COUNTER_BITS) // COUNTER_ROW, COUNTER_ROW), bool)
+    for row in map_batches(tallies, _reached(least), "at int, bits binary").collect():
+        full[row["at"]] = np.unpackbits(np.frombuffer(row["bits"], np.uint8))
+    counts = map_batches(texts.select("text"), _frequent(size, np.packbits(full)), "s long, n long").groupBy("s").agg(F.sum("n").alias("n"))
+    return np.sort(counts.where(F.col("n") >= least).select("s").toArrow().column(0).to_numpy().view(np.uint64))
+
+
+def _tallies(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The table of counters of one task, in rows; a shingle counts as often as it occurs."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in (part for whole in batches for part in slices(whole)):
+            table += np.bincount(_counter(shingles(*words(batch.column("text")), size)[0]), minlength=len(table))
+        rows = table.reshape(-1, COUNTER_ROW)
+        for at in np.flatnonzero(rows.any(1)).tolist():
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([rows[at].astype("<u4").tobytes()])], ["at", "counts"])
+    return count
+
+
+def _counter(items: np.ndarray) -> np.ndarray:
+    return (items >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _reached(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each row of the table, a bit for every counter that reaches ``least`` in all tasks together."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(batch.column("at").to_pylist(), batch.column("counts"), strict=True):
+                sums[at] = sums.get(at, 0) + np.frombuffer(counts.as_buffer(), "<u4").astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(
+            [np.packbits(x >= least).tobytes() for x in sums.values()], pa.binary())], ["at", "bits"])
+    return add
+
+
+def _frequent(size: int, bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Number of documents with each shingle whose counter is set in ``bits``, for every slice of texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        full = np.unpackbits(bits).astype(bool)
+        for batch in (part for whole in batches for part in slices(whole)):
+            items, begins = shingles(*words(batch.column("text")), size)
+            at = np.flatnonzero(full[_counter(items)])
+            items, rows = items[at], np.searchsorted(begins, at, side="right")
+            order = np.lexsort((rows, items))
+            items, rows = items[order], rows[order]
+            first = np.ones(len(items), bool)
+            first[1:] = (items[1:] != items[:-1]) | (rows[1:] != rows[:-1])
+            found, n = np.unique(items[first], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["s", "n"])
+    return count
 
 
 def _points(size: int, percent: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -5,12 +5,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gatewatch.llm import (decontaminate, language, line_dedup, mixing, neighbours, neural_lm, sharding, shingle_join,
                            surrogates, toxicity)
 from gatewatch.llm.linking import components
+from gatewatch.llm.texts import shingles, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, shard string, row int, component int"
 ODD = [(900, None), (901, ""), (902, " \t\n"), (903, "a"), (903, "a"), (None, "lone text without an id"), (904, "12 - 34 !")]
@@ -83,6 +85,17 @@ def test_similar_sets_with_common_shingles_share_a_key(percent):
             assert np.isin(*(shingle_join._postings(x, common, percent, edges, parts) for x in (own, other))).any()
 
 
+def test_common_shingles_are_counted_in_all_documents(spark):
+    # Words 0 to 29 are in 2, 3, ... 31 of 6,000 documents, twice in each; those in 16 or more are common, one in 400.
+    texts = [" ".join(f"w{k} w{k}" for k in range(30) if i % 200 == k and i // 200 < k + 2) + f" own{i}" for i in range(6000)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string").repartition(5)
+    hashes, _ = words(pa.array([f"w{k}" for k in range(30)]))
+    want, _ = shingles(hashes, np.arange(31), 1)
+    in_documents = [sum(f"w{k}" in t.split() for t in texts) for k in range(30)]
+    assert sorted(in_documents)[::29] == [2, 30]
+    assert shingle_join._common(docs, 1).tolist() == sorted(h for h, n in zip(want.tolist(), in_documents, strict=True) if n >= 16)
+
+
 def test_language_of_unseen_texts(spark):
     train = table(spark, [(i, prose(i, 80, "abcdeo")) for i in range(30)], "xx").union(table(spark, [(i, prose(i, 80, "stuvio")) for i in range(30)], "yy"))
     profiles = language.learn_profiles(train)
