@@ -6,7 +6,7 @@ topic is the one asked for. Each document is then kept with the probability that
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,10 @@ from gatewatch.llm.staging import documents, map_batches, stage
 from gatewatch.llm.texts import slices, words
 
 TOPICS = 8
-TOPIC_SAMPLE = 4000
+#: Most passes over the corpus that improve the topics.
+PASSES = 15
 _DIMENSIONS = 256
+_UNIT = 32767
 TOLERANCE = 1e-3
 MOST_SWEEPS = 60
 
@@ -32,29 +34,60 @@ def _vectors(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors as 16-bit integers, whose sums do not depend on the order of rows."""
     for batch in (part for whole in batches for part in slices(whole)):
-        v = _vectors(*words(batch.column("text")))
-        yield pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(v.ravel(), _DIMENSIONS).cast(pa.list_(pa.float32()))], ["v"])
+        v = np.rint(_vectors(*words(batch.column("text"))) * _UNIT).astype("<i2")
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in v], pa.binary())], ["v"])
+
+
+def _sums(vectors: DataFrame, clusters: int, place: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each cluster the sum of all vectors that ``place`` puts there, and in the last column their number."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((clusters, _DIMENSIONS + 1), np.int64)
+        for batch in batches:
+            v = np.frombuffer(b"".join(batch.column("v").to_pylist()), "<i2").reshape(-1, _DIMENSIONS)
+            where = place(v.astype(np.float32))
+            for k in np.unique(where).tolist():
+                own = v[where == k]
+                sums[k, :-1] += own.sum(0, dtype=np.int64)
+                sums[k, -1] += len(own)
+        at = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums.ravel()[at])], ["at", "n"])
+
+    total = np.zeros(clusters * (_DIMENSIONS + 1), np.int64)
+    found = map_batches(vectors, add, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    total[found.column("at").to_numpy()] = found.column("n").to_numpy()
+    return total.reshape(clusters, _DIMENSIONS + 1)
+
+
+def _scaled(sums: np.ndarray) -> np.ndarray:
+    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
 def learn_topics(docs: DataFrame) -> np.ndarray:
-    """Centres of ``TOPICS`` clusters of word use, fitted on about ``TOPIC_SAMPLE`` documents chosen by a hash."""
-    texts = docs.select("text").where("text IS NOT NULL")
-    share = TOPIC_SAMPLE / max(texts.count(), 1)
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    found = map_batches(chosen, _sampled, "v array<float>").toArrow().column(0).combine_chunks()
-    v = found.flatten().to_numpy().reshape(-1, _DIMENSIONS)
-    v = v[np.lexsort(v.T[:8])]  # the order in which rows arrive does not matter
-    if not len(v):
+    """Centres of ``TOPICS`` clusters of word use, fitted on all documents by spherical k-means.
+
+    Documents are first grouped by the word hash that they use most above the average. The centres start from the means of
+    such groups, large ones far apart, and move to the mean of the documents nearest to them until none moves any more.
+    """
+    vectors = stage(map_batches(docs.select("text").where("text IS NOT NULL"), _packed, "v binary"), "vectors")
+    whole = _sums(vectors, 1, lambda v: np.zeros(len(v), np.int64))
+    if not whole[0, :-1].any():
         return np.zeros((1, _DIMENSIONS), np.float32)
-    centres = v[:1]
-    while len(centres) < min(TOPICS, len(v)):  # start far apart
-        centres = np.concatenate([centres, v[[int((v @ centres.T).max(1).argmin())]]])
-    for _ in range(15):
-        near = (v @ centres.T).argmax(1)
-        sums = np.stack([v[near == k].sum(0) if (near == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    mean = (whole[0, :-1] / whole[0, -1]).astype(np.float32)
+    apart = _sums(vectors, _DIMENSIONS, lambda v: (v - mean).argmax(1))
+    apart = apart[apart[:, :-1].any(1)]
+    means, sizes = _scaled(apart[:, :-1]), apart[:, -1]
+    centres = means[[int(sizes.argmax())]]
+    while len(centres) < min(TOPICS, len(means)):
+        centres = np.concatenate([centres, means[[int((sizes * (1 - (means @ centres.T).max(1)).clip(0)).argmax())]]])
+    for _ in range(PASSES):
+        sums = _sums(vectors, len(centres), lambda v, c=centres: (v @ c.T).argmax(1))[:, :-1]
+        moved = np.where(sums.any(1, keepdims=True), _scaled(sums), centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
     return centres
 
 

@@ -164,6 +164,19 @@ def test_mixture_meets_its_targets(spark):
         assert sum(r.weight for r in got if r[by] == value) == pytest.approx(share, rel=0.01)
 
 
+def test_topics_are_the_means_of_all_documents(spark):
+    topics = [prose(k, 12).split() for k in range(mixing.TOPICS)]
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(topics[i % len(topics)], k=9)) for i in range(12_000)]
+    centres = mixing.learn_topics(spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string"))
+    v = mixing._vectors(*words(pa.array(texts)))
+    near = (v @ centres.T).argmax(1)
+    assert len(centres) == mixing.TOPICS
+    for k in set(near.tolist()):
+        mean = v[near == k].sum(0)
+        assert np.abs(mean / np.linalg.norm(mean) - centres[k]).max() < 1e-3
+
+
 def test_mixture_of_odd_rows(spark):
     docs = table(spark, [(i, prose(i, 50)) for i in range(100)] + ODD)
     got = mixing.mixture(docs).collect()
