@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from gatewatch.operators.relational import partition_by_key
 from gatewatch.plans import readings, windows
 from gatewatch.tables import read_table
 
@@ -68,3 +69,10 @@ def test_sliding_windows_do_not_sort_whole_input_splits(spark, sf001):
 def test_hottest_readings_do_not_sort_whole_input_splits(spark, sf001):
     assert _dealt_before_sorting(windows.hottest_tumbling_time(spark, sf001))
     assert _dealt_before_sorting(readings.hottest_reading_per_device(spark, sf001))
+
+
+def test_large_keys_do_not_share_a_partition(spark):
+    rows = [(k, i) for k in range(8) for i in range(100)] + [(None, 0)]
+    placed = partition_by_key(spark.createDataFrame(rows, "k int, i int"), 8, "k")
+    assert placed.columns == ["k", "i"]
+    assert sorted(placed.rdd.glom().map(len).collect()) == [100] * 7 + [101]
