@@ -29,7 +29,8 @@ PARITIES = 2048
 
 _LANES = 4 * -(-BANDS * BAND_ROWS // 4)
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, _LANES // 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_AT_ONCE = 1 << 15
+#: Shingles hashed at once, and parts in which they are: the hash values of a part stay in a core's cache.
+_AT_ONCE, _FOLDS = 1 << 14, 8
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,11 +57,8 @@ def signature(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
     while i < len(out):
         j = max(i + 1, int(np.searchsorted(begins, begins[i] + _AT_ONCE, side="right")) - 1)
         for low in range(int(begins[i]), int(begins[j]), _AT_ONCE) if j == i + 1 else (int(begins[i]),):
-            high = min(low + _AT_ONCE, int(begins[j])) if j == i + 1 else int(begins[j])
-            # Each 64-bit product gives four 16-bit hash values.
-            lanes = mix_lanes(hashes[low:high])
-            cuts = np.zeros(1, np.int64) if j == i + 1 else begins[i:j] - low
-            out[i:j] = np.minimum(out[i:j], np.minimum.reduceat(lanes, cuts, axis=0))
+            cuts = np.array([low, min(low + _AT_ONCE, int(begins[j]))]) if j == i + 1 else begins[i:j + 1]
+            out[i:j] = np.minimum(out[i:j], _least(hashes, cuts))
         i = j
     bands = out[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
     key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2]).copy()
@@ -69,7 +67,21 @@ def signature(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return key
 
 
+def _least(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The smallest hash values of each set. Sets are folded first, so that most values are compared in long runs."""
+    sizes = -(-np.diff(begins) // _FOLDS)
+    cuts = np.cumsum(sizes) - sizes
+    at = np.arange(sizes.sum()) + np.repeat(begins[:-1] - cuts, sizes)
+    last, step = np.repeat(begins[1:] - 1, sizes), np.repeat(sizes, sizes)
+    out = mix_lanes(hashes[at])
+    for _ in range(1, _FOLDS):
+        at = np.minimum(at + step, last)  # a value compared twice does no harm
+        np.minimum(out, mix_lanes(hashes[at]), out=out)
+    return np.minimum.reduceat(out, cuts, axis=0)
+
+
 def mix_lanes(hashes: np.ndarray) -> np.ndarray:
+    """Each 64-bit product gives four 16-bit hash values."""
     product = hashes[:, None] * _FACTORS
     product ^= product >> np.uint64(32)
     return product.view(np.uint16)
