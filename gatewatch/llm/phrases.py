@@ -28,6 +28,8 @@ TRIE_BYTES = 16 << 20
 SLICE_BYTES = 1 << 20
 #: Counters of a sieve: one for so many bytes of text, within these bounds, and in rows of so many.
 SIEVED_BYTES, SIEVE_BOUNDS, SIEVE_ROW = 32, (1 << 16, 1 << 27), 1 << 16
+#: A task reads at least so many bytes of text for each byte of its sieve.
+READ_PER_BYTE = 2
 
 _KIND = np.zeros(256, np.uint8)
 _KIND[[9, 32]] = 1
@@ -90,16 +92,30 @@ def _slots(codes: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray]:
     return codes & np.uint64(counters - 1), (codes >> np.uint64(32)) & np.uint64(counters - 1)
 
 
+def _kind(least: int) -> str:
+    """Type of a counter that goes up to ``least``."""
+    return "<u1" if least < 256 else "<u4"
+
+
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
         for part in texts.slices(batch, most=SLICE_BYTES):
             yield Words(part)
 
 
+def in_large_tasks(docs: DataFrame, size: int, table: int) -> DataFrame:
+    """``docs``, with ``size`` bytes of text, in so few partitions that each is worth a table of ``table`` bytes.
+
+    Every task sends its whole table, and each frequent phrase that it meets. Both grow with the corpus, so with tasks of a fixed size
+    what is sent would grow with its square.
+    """
+    return docs.coalesce(max(size // (READ_PER_BYTE * table), 1))
+
+
 def sieve(docs: DataFrame, sizes: tuple[int, ...], counters: int, least: int, sieves: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     """``sieves`` and one more for phrases of ``sizes`` words: a bit for each counter that reached ``least`` in all texts."""
     sent = docs.sparkSession.sparkContext.broadcast(sieves)
-    row, kind = min(SIEVE_ROW, counters), "<u1" if least < 256 else "<u4"
+    row, kind = min(SIEVE_ROW, counters), _kind(least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(counters, kind)
@@ -192,6 +208,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     docs = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     counters = min(max(1 << (size // SIEVED_BYTES).bit_length(), SIEVE_BOUNDS[0]), SIEVE_BOUNDS[1])
+    docs = in_large_tasks(docs, size, counters * np.dtype(_kind(least)).itemsize)
     sieves = sieve(docs, (1, 2), counters, least, {})
     if longest > 2:
         sieves = sieve(docs, tuple(range(3, longest + 1)), counters, least, sieves)

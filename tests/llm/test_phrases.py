@@ -81,3 +81,20 @@ def test_trie_finds_only_whole_phrases():
     assert sorted(trie.find(buffer, at, np.full(5, trie.starts["a"]))) == [0, 0, 1]
     assert sorted(trie.find(buffer, at, np.full(5, trie.starts["b"]))) == [2]
     assert len(trie.find(buffer, at, np.full(5, -1))) == 0
+
+
+def test_tables_sent_do_not_grow_with_the_number_of_small_files(spark):
+    docs = spark.range(0, 400, 1, 200).selectExpr("id doc_id", "repeat('gate seven opens ', 1000) text", "'en' lang")
+    size, table = 400 * 17_000, 1 << 20
+    large = phrases.in_large_tasks(docs, size, table)
+    assert large.rdd.getNumPartitions() == 3 and 3 * table * phrases.READ_PER_BYTE <= size
+    assert large.count() == 400
+    assert phrases.in_large_tasks(docs, 100 * size, table).rdd.getNumPartitions() == 200
+
+
+def test_phrases_are_counted_in_few_tasks(spark, monkeypatch):
+    tasks, count = [], phrases.count_phrases
+    monkeypatch.setattr(phrases, "count_phrases", lambda docs, found: tasks.append(docs.rdd.getNumPartitions()) or count(docs, found))
+    docs = spark.range(0, 400, 1, 200).selectExpr("id doc_id", "repeat('gate seven opens ', 1000) text", "'en' lang")
+    got = {r.phrase: r.f for r in phrases.frequent_phrases(docs)[0].collect()}
+    assert got["seven opens gate"] == 400 * 999 and tasks == [12]
