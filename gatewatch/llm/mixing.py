@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from gatewatch.llm.staging import documents, map_batches, stage
 from gatewatch.llm.texts import slices, words
@@ -91,14 +92,20 @@ def learn_topics(docs: DataFrame) -> np.ndarray:
     return centres
 
 
+def _topics(column: pa.Array, centres: np.ndarray) -> list[pa.Array]:
+    """The nearest centre and the number of words of each text."""
+    hashes, rows = words(column)
+    # In double precision, so that a text gets the same centre whichever texts are placed along with it.
+    near = _vectors(hashes, rows).astype(np.float64) @ centres.T.astype(np.float64)
+    return [pa.array(near.argmax(1).astype(np.int32)), pa.array(np.diff(rows))]
+
+
 def add_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
     """``doc_id``, ``row`` (a hash of id and text), ``source``, ``lang``, ``topic`` and ``tokens`` (words) of each document."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            hashes, rows = words(batch.column("text"))
-            topic = (_vectors(hashes, rows) @ centres.T).argmax(1).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "row", "source", "lang")), pa.array(topic), pa.array(np.diff(rows))],
+                [*(batch.column(c) for c in ("doc_id", "row", "source", "lang")), *_topics(batch.column("text"), centres)],
                 ["doc_id", "row", "source", "lang", "topic", "tokens"])
 
     own = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "source", "lang", "text")
@@ -155,6 +162,22 @@ def probabilities(cells: DataFrame, share: float) -> DataFrame:
         scale = better
 
 
+def _chances(placed: DataFrame, share: float, power: float) -> DataFrame:
+    """``probability`` of each cell of the documents in ``placed``."""
+    cells = stage(placed.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")), "cells")
+    raked = rake(cells, {by: flattened(cells, by, power) for by in ("source", "lang", "topic")})
+    return stage(probabilities(raked, share), "chances").select(
+        *(F.col(c).alias(f"_{c}") for c in ("source", "lang", "topic")), "probability")
+
+
+def _drawn(placed: DataFrame, chances: DataFrame) -> DataFrame:
+    """``placed`` with the ``probability`` of each document and whether it is ``kept``."""
+    same = F.expr("source <=> _source AND lang <=> _lang AND topic = _topic")
+    lot = F.pmod(F.xxhash64("row", F.lit("lot")), F.lit(1 << 40)) / float(1 << 40)
+    chance = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
+    return placed.join(chances, same, "left").select(*placed.columns, chance.alias("probability"), (lot < chance).alias("kept"))
+
+
 def mixture(docs: DataFrame, share: float = 0.7, power: float = 0.7) -> DataFrame:
     """For every document the probability with which it is sampled, and whether it is.
 
@@ -164,22 +187,29 @@ def mixture(docs: DataFrame, share: float = 0.7, power: float = 0.7) -> DataFram
     without words carry no weight and are not kept.
     """
     placed = stage(add_topics(docs, learn_topics(docs)), "topics")
-    cells = stage(placed.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")), "cells")
-    raked = rake(cells, {by: flattened(cells, by, power) for by in ("source", "lang", "topic")})
-    chances = stage(probabilities(raked, share), "chances").select(
-        *(F.col(c).alias(f"_{c}") for c in ("source", "lang", "topic")), "probability")
-    same = F.expr("source <=> _source AND lang <=> _lang AND topic = _topic")
-    lot = F.pmod(F.xxhash64("row", F.lit("lot")), F.lit(1 << 40)) / float(1 << 40)
-    chance = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
-    return placed.join(chances, same, "left").select("doc_id", "row", "source", "lang", "topic", "tokens",
-                                                     chance.alias("probability"), (lot < chance).alias("kept"))
+    return _drawn(placed, _chances(placed, share, power))
 
 
-def mixed(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that the mixture keeps."""
-    kept = stage(mixture(docs).where("kept").select("row").distinct(), "kept")
-    whole = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"))
-    return whole.join(kept, "row", "left_semi").select("doc.*")
+def mixed(docs: DataFrame, share: float = 0.7, power: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, that the mixture keeps.
+
+    Each row is placed and drawn where it is read, so no text is sent to another task.
+    """
+    centres = learn_topics(docs)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([batch.column("doc").field("text")], ["text"])
+            parts = [_topics(part.column("text"), centres) for part in slices(texts)]
+            topic, tokens = (pa.concat_arrays(x) for x in zip(*parts, strict=True))
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), topic, tokens], ["doc", "topic", "tokens"])
+
+    chances = _chances(add_topics(docs, centres), share, power)
+    whole = docs.select(F.struct("*").alias("doc"))
+    schema = StructType([*whole.schema, StructField("topic", IntegerType()), StructField("tokens", LongType())])
+    placed = map_batches(whole, read, schema).select(
+        "doc", "doc.source", "doc.lang", "topic", "tokens", F.xxhash64("doc.doc_id", "doc.text").alias("row"))
+    return _drawn(placed, chances).where("kept").select("doc.*")
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch.llm.linking import groups
-from gatewatch.llm.staging import documents, lists, map_batches, stage
+from gatewatch.llm.staging import documents, lists, map_batches, parted, stage
 from gatewatch.llm.texts import distinct, mix, shingles, slices, words
 
 COORDINATES = 128
@@ -228,8 +228,8 @@ def _labelled(docs: DataFrame, size: int, percent: int) -> DataFrame:
             F.col("odd")[i].alias(f"odd{i}") for i in range(PARITIES // 64))).alias("profile"))
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        one = points.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
-        texts = own.select("row", "text").join(stage(one, "wanted"), "row").select("node", "text")
+        one = stage(points.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row")), "wanted")
+        texts = parted(own.select("row", "text"), one, "row")[0].join(one, "row").select("node", "text")
         return map_batches(texts, _sets(size), "node long, items array<long>").dropDuplicates(["node"])
 
     linked = groups(nodes, fetch, percent, _close(percent), _possible(percent))
@@ -253,13 +253,14 @@ def one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
                    .select("component", F.col("first.row").alias("keeper")), "keepers")
     gone = stage(grouped.join(ranked, "component").where("row <> keeper").select("row").distinct(), "gone")
     whole = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"))
-    rest = whole.join(gone, "row", "left_anti")
     # Rows repeated with id and text: those that keep a group of several are few.
     twice = stage(whole.select("row").join(ranked.select(F.col("keeper").alias("row")), "row", "left_semi")
                   .groupBy("row").count().where("count > 1").select("row"), "repeated")
-    again = rest.join(twice, "row", "left_semi")
-    return rest.join(twice, "row", "left_anti").select("doc.*").union(
-        again.groupBy("row").agg(F.min_by("doc", F.xxhash64("doc")).alias("doc")).select("doc.*"))
+    marks = gone.withColumn("again", F.lit(False)).union(twice.withColumn("again", F.lit(True)))
+    some, rest = parted(whole, marks, "row")
+    some = some.join(marks, "row", "left")
+    return rest.select("doc.*").union(some.where("again IS NULL").select("doc.*")).union(
+        some.where("again").groupBy("row").agg(F.min_by("doc", F.xxhash64("doc")).alias("doc")).select("doc.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
