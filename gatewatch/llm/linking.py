@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.llm.staging import map_batches, stage
+from gatewatch.llm.staging import map_batches, parted, stage
 
 
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +104,9 @@ def groups(nodes: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: i
     """
     posted = nodes.select("node", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y"), F.count(F.lit(1)).alias("n"))
-    members = stage(posted.join(stage(shared.where("x < y").select("key", "n"), "shared"), "key").distinct(), "members")
+    # Most keys have one node. They are dropped where they are read, before the rest is joined.
+    shared = stage(shared.where("x < y").select("key", "n"), "shared")
+    members = stage(parted(posted, shared, "key")[0].join(shared, "key").distinct(), "members")
     # The head of a key is its node that meets most others in all its keys, such as the original of edited copies.
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
     heads = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node")).alias("head"))

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gatewatch.llm import mixing, shingle_join
+from gatewatch.llm import linking, mixing, shingle_join
 from gatewatch.llm.staging import BATCH_BYTES, map_batches, parted
 
 
@@ -64,3 +64,18 @@ def test_only_near_duplicates_are_joined(spark, few_broadcasts):
     got = shingle_join.one_per_group(docs)
     assert not [x for x in plan(got).splitlines() if "SortMergeJoin" in x and "LeftAnti" in x]
     assert sorted(r.doc_id for r in got.select("doc_id").collect()) == [i for i in range(30_000) if i % 10 != 9]
+
+
+def test_keys_of_one_node_are_dropped_before_the_join(spark, monkeypatch):
+    seen = []
+
+    def counted(df, names, column):
+        some, rest = parted(df, names, column)
+        seen.append((some.count(), df.count()))
+        return some, rest
+
+    monkeypatch.setattr(linking, "parted", counted)
+    docs = texts(spark, 300).withColumn("text", F.concat_ws(" ", *["text", F.col("doc_id").cast("string")] * 4))
+    edited = docs.where("doc_id < 20").select(F.col("doc_id") + 1000, F.concat("text", F.lit(" end")), "lang", "source")
+    assert shingle_join.shingle_groups(docs.union(edited)).where("doc_id >= 1000 AND component_id = doc_id - 1000").count() == 20
+    assert 0 < seen[0][0] < seen[0][1] / 2
