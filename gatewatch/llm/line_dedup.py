@@ -30,7 +30,7 @@ PARITIES = 2048
 _LANES = 4 * -(-BANDS * BAND_ROWS // 4)
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, _LANES // 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Shingles hashed at once, and parts in which they are: the hash values of a part stay in a core's cache.
-_AT_ONCE, _FOLDS = 1 << 14, 8
+_AT_ONCE, _FOLDS = 1 << 14, 4
 
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,14 +45,21 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _shingles(data: np.ndarray) -> np.ndarray:
     """Hash of the shingle that begins at each byte; A-Z count as a-z."""
-    if len(data) < SHINGLE:
-        return np.zeros(0, np.uint64)
-    return mix(np.lib.stride_tricks.sliding_window_view(LOWER[data], SHINGLE).copy().view(np.uint64).ravel())
+    out = np.empty(max(len(data) - SHINGLE + 1, 0), np.uint64)
+    for i in range(0, len(out), _AT_ONCE):
+        part = out[i:i + _AT_ONCE]
+        text = LOWER[data[i:i + len(part) + SHINGLE - 1]]
+        for k in range(min(SHINGLE, len(part))):
+            # From byte k on, every eighth shingle: they lie side by side, so the bytes are read as numbers as they are.
+            own = part[k::SHINGLE]
+            own[:] = text[k:k + len(own) * SHINGLE].view(np.uint64)
+        part[:] = mix(part)
+    return out
 
 
 def signature(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Band keys of the shingle sets that begin at ``begins`` (one more for the end); none is empty."""
-    out = np.full((len(begins) - 1, _LANES), 0xFFFF, np.uint16)
+    out = np.full((len(begins) - 1, _LANES // 4, 4), 0xFFFF, np.uint16)
     i = 0
     while i < len(out):
         j = max(i + 1, int(np.searchsorted(begins, begins[i] + _AT_ONCE, side="right")) - 1)
@@ -60,7 +67,7 @@ def signature(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
             cuts = np.array([low, min(low + _AT_ONCE, int(begins[j]))]) if j == i + 1 else begins[i:j + 1]
             out[i:j] = np.minimum(out[i:j], _least(hashes, cuts))
         i = j
-    bands = out[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
+    bands = out.reshape(-1, _LANES)[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
     key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2]).copy()
     for r in range(BAND_ROWS):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, r])
@@ -81,10 +88,13 @@ def _least(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 def mix_lanes(hashes: np.ndarray) -> np.ndarray:
-    """Each 64-bit product gives four 16-bit hash values."""
-    product = hashes[:, None] * _FACTORS
+    """Each 64-bit product gives four 16-bit hash values: an array by hash, factor and value.
+
+    In memory the products of one factor lie side by side, so all steps run over long rows.
+    """
+    product = _FACTORS[:, None] * hashes
     product ^= product >> np.uint64(32)
-    return product.view(np.uint16)
+    return product.view(np.uint16).reshape(len(_FACTORS), len(hashes), 4).transpose(1, 0, 2)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +138,17 @@ def _texts(wanted: np.ndarray):
 
 
 def line_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct shingles of each line, sorted."""
-    for line in column:
-        hashes = _shingles(np.frombuffer(line.as_py(), np.uint8))
-        yield from distinct(hashes, np.array([0, len(hashes)]))
+    """The distinct shingles of each line, sorted. Many lines are hashed at once, as most are short."""
+    column = column.cast(pa.large_binary())
+    _, where, data = column.buffers()
+    offsets = np.frombuffer(where, np.int64)[column.offset:column.offset + len(column) + 1]
+    start = 0
+    while start < len(column):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + _AT_ONCE, side="right")) - 1)
+        own = offsets[start:end + 1] - offsets[start]
+        hashes = _shingles(np.frombuffer(data, np.uint8)[offsets[start]:offsets[end]])
+        yield from distinct(hashes, own[:-1], np.maximum(own[1:] - SHINGLE + 1, own[:-1]))
+        start = end
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -131,8 +131,12 @@ def shingles(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarra
     return mix(out), begins
 
 
-def distinct(values: np.ndarray, begins: np.ndarray) -> Iterator[np.ndarray]:
-    """Each row's values, sorted and without repeats."""
-    for a, b in zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True):
+def distinct(values: np.ndarray, begins: np.ndarray, ends: np.ndarray | None = None) -> Iterator[np.ndarray]:
+    """Each row's values, sorted and without repeats. Without ``ends``, a row ends where the next begins (one more for the end)."""
+    if ends is None:
+        begins, ends = begins[:-1], begins[1:]
+    for a, b in zip(begins.tolist(), ends.tolist(), strict=True):
         own = np.sort(values[a:b])
-        yield own[np.concatenate([[True], own[1:] != own[:-1]])] if b > a else own
+        new = np.ones(len(own), bool)
+        np.not_equal(own[1:], own[:-1], out=new[1:])
+        yield own[new]
