exposed_travellers: each reading is sent between tasks once

Symptom: exposed_travellers shuffled about nine times as much data as it read.
Evidence: Over 4 million readings (0.08 GB) it wrote 741 MB of shuffle data. Readings were freed of copies and grouped by second twice, once for each side of a join, and both sides were then sent again for the join.
Fix: Readings go once to the task of their device and hour, and only fevers near the end of an hour also go to the next one. Copies are dropped and nearby fevers looked up there in one sorted pass, without a join.
Effect: at 1 GB of input CPU 1298 -> 458 s, shuffle 7.72 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.56 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 5755 -> 1496 s, shuffle 48.18 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 3.34 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 1204 -> 442 s, shuffle 7.44 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.55 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 638 -> 436 MB.

@@ -15,25 +15,27 @@ def exposures(df: DataFrame, seconds: int = 60, fever: float = band.NORMAL_HIGH)
     """Travellers with a reading at most ``seconds`` from another name's fever at the same device: ``name, exposures, first_ts, last_ts``.
 
     Nobody is paired with anybody. Of the fevers near a reading, the first and the last name in the alphabet are enough:
-    if both are the reading's own name, there is no other. They are kept for each second of a device, and seconds are looked at in
-    stretches that overlap by ``seconds``, so a busy device spreads over many tasks.
+    if both are the reading's own name, there is no other. Each reading is sent once, to the task of its device and stretch of time, so a
+    busy device spreads over many tasks; only fevers near the end of a stretch are also sent to the next one.
 
-    Readings equal in ``seq`` count once; those without a name, or with a ``ts`` of 0, are left out.
+    Readings equal in ``seq`` are copies and count once; those without a name or device, or with a ``ts`` of 0, are left out.
     """
-    rows = df.where(F.col("name").isNotNull() & (F.col("ts") != 0)).select("seq", "device_id", "name", "ts", "temperature").dropDuplicates(["seq"])
-    seen = rows.groupBy("device_id", "ts", "name").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.coalesce(band.usable("temperature") & (F.col("temperature") > fever), F.lit(False))).alias("hot"))
-    hot = F.when(F.col("hot"), F.col("name"))
-    by_second = seen.groupBy("device_id", "ts").agg(F.min(hot).alias("low"), F.max(hot).alias("high"))
-
-    stretch = [F.floor((F.col("ts") + shift) / STRETCH) for shift in (0, -seconds, seconds)]
-    copies = by_second.withColumns({"home": stretch[0], "stretch": F.explode(F.array_distinct(F.array(*stretch)))})
-    near = Window.partitionBy("device_id", "stretch").orderBy("ts").rangeBetween(-seconds, seconds)
-    met = copies.select("device_id", "ts", "home", "stretch", F.min("low").over(near).alias("low"), F.max("high").over(near).alias("high"))
-    met = met.where("home = stretch AND low IS NOT NULL").select("device_id", "ts", "low", "high")
+    rows = df.where(F.col("device_id").isNotNull() & F.col("name").isNotNull() & (F.col("ts") != 0))
+    hot = F.coalesce(band.usable("temperature") & (F.col("temperature") > fever), F.lit(False))
+    home, before, after = (F.floor((F.col("ts") + shift) / STRETCH) for shift in (0, -seconds, seconds))
+    stretches = F.when(hot, F.array_distinct(F.array(home, before, after))).otherwise(F.array(home))
+    placed = rows.select("seq", "device_id", "name", "ts", hot.alias("hot"), F.explode(stretches).alias("stretch")).repartition("device_id", "stretch")
+
+    # Copies follow each other in this order, which also serves the frames below: rows are sorted once.
+    in_order = Window.partitionBy("device_id", "stretch").orderBy("ts", "seq")
+    reading = F.struct("ts", "seq")
+    once = placed.withColumn("copy", F.lag(reading).over(in_order).eqNullSafe(reading)).where("NOT copy")
 
-    exposed = seen.join(met, ["device_id", "ts"]).where("low <> name OR high <> name")
-    return exposed.groupBy("name").agg(F.sum("n").alias("exposures"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    near = Window.partitionBy("device_id", "stretch").orderBy("ts").rangeBetween(-seconds, seconds)
+    feverish = F.when(F.col("hot"), F.col("name"))
+    met = once.select("name", "ts", "stretch", F.min(feverish).over(near).alias("low"), F.max(feverish).over(near).alias("high"))
+    exposed = met.where((home == F.col("stretch")) & ((F.col("low") != F.col("name")) | (F.col("high") != F.col("name"))))
+    return exposed.groupBy("name").agg(F.count(F.lit(1)).alias("exposures"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
 def daily_routes(df: DataFrame) -> DataFrame:

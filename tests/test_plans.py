@@ -2,8 +2,9 @@
 
 import contextlib
 import io
+import re
 
-from gatewatch.plans import feeds, passengers, readings, windows
+from gatewatch.plans import feeds, passengers, readings, travellers, windows
 
 
 def plan_of(df) -> str:
@@ -56,7 +57,16 @@ def test_running_scan_shuffles_rows_by_device_and_range(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # Rows are shuffled on (device, range), so one device spreads over many tasks;
     # no exchange partitions the rows by device alone.
-    import re
-
     keyed = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     assert any("device_id" in k and "_bucket" in k for k in keyed)
+
+
+def exchanges(df) -> list[str]:
+    """The columns by which rows are sent between tasks, for each time that they are."""
+    return [re.sub(r"#\d+L?|, \d+$", "", keys) for keys in re.findall(r"Exchange\n.*\nArguments: hashpartitioning\(([^)]*)\)", plan_of(df))]
+
+
+def test_exposures_send_each_reading_once(spark, sf001):
+    df = travellers.exposed_travellers(spark, sf001)
+    assert sorted(exchanges(df)) == ["device_id, stretch", "name"]
+    assert plan_of(df).count("ReadSchema:") == 1

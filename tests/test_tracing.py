@@ -28,6 +28,14 @@ def test_exposures_equal_trying_all_pairs(spark, monkeypatch, stretch):
     assert 0 < sum(map(len, want.values())) < 500
 
 
+def test_exposures_leave_out_rows_without_device_name_or_time(spark):
+    rows = [(1, None, "ann", 50, 36.5), (2, None, "bo", 50, 39.0), (3, "d", None, 50, 39.0), (4, "d", "ann", 50, None), (5, "d", "bo", 0, 39.0)]
+    assert contacts.exposures(spark.createDataFrame(rows, READINGS)).collect() == []
+    rows += [(6, "d", "", 110, 39.0), (6, "d", "", 110, 39.0), (7, "d", "ann", 50, None), (8, "d", "cy", 49, 36.5)]
+    got = contacts.exposures(spark.createDataFrame(rows, READINGS)).collect()
+    assert [tuple(r) for r in got] == [("ann", 2, 50, 50)]
+
+
 def test_routes_by_day(spark):
     rows = [(5, "b", "ann", 90_000, 36.5), (4, "a", "ann", 90_000, None), (1, "c", "ann", 86_399, 36.5), (2, "a", "ann", 100_000, 36.5),
             (2, "a", "ann", 100_000, 36.5), (7, "a", None, 5, 36.5), (8, "z", "bo", 0, 36.5)]
