@@ -106,11 +106,21 @@ def in_bucket(keys: list[str], order: list[str]) -> Window:
     return Window.partitionBy(*keys, BUCKET).orderBy(*order)
 
 
-def positions(df: DataFrame, keys: list[str], order: list[str], out: str = "position",
-              n_buckets: int | None = None) -> DataFrame:
-    """Number the rows of each key 1, 2, 3, ... in ``order`` (ties numbered consecutively)."""
+def positions(df: DataFrame, keys: list[str], order: list[str], out: str = "position", n_buckets: int | None = None,
+              values: list[Column] | None = None, nearby: dict[str, tuple[Column, int, int]] | None = None) -> DataFrame:
+    """Number the rows of each key 1, 2, 3, ... in ``order`` (ties numbered consecutively).
+
+    ``values`` replace the columns besides ``keys`` and ``order``; they are made after the shuffle, which carries only the columns they
+    come from. ``nearby`` maps an output name to ``(aggregate, first, last)``: an aggregate over the rows from ``first`` to ``last`` around
+    each row (0 is the row itself, earlier ones are negative), as far as they are in its own bucket.
+    """
     b = add_order_buckets(df, order[0], n_buckets)
-    local = b.withColumn("_n", F.row_number().over(in_bucket(keys, order)))
+    dealt = b.repartition(*keys, BUCKET)
+    if values:
+        dealt = dealt.select(*keys, *order, BUCKET, *values)
+    rows = in_bucket(keys, order)
+    frames = {name: agg.over(rows.rowsBetween(first, last)) for name, (agg, first, last) in (nearby or {}).items()}
+    local = dealt.withColumns({"_n": F.row_number().over(rows), **frames})
     carries = carry_in(b, keys, {"_before": (F.count(F.lit(1)), "sum")})
     return (local.join(carries, keys + [BUCKET], "left")
             .withColumn(out, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_n")).cast("long"))

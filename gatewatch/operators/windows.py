@@ -2,9 +2,9 @@
 
 Time windows are grouped aggregations, planned with partial aggregation before
 the shuffle, so a hot device costs no more than its share of rows. Count
-windows first number each device's readings with the bucketed ordered scan and
-then become grouped aggregations over (device, firing), again with no per-key
-task.
+windows are taken while the bucketed ordered scan numbers each device's readings;
+those that reach over the end of a bucket are put together by a grouped
+aggregation over (device, firing), again with no per-key task.
 """
 
 from __future__ import annotations
@@ -23,6 +23,13 @@ def event_time(ts: str = "ts") -> Column:
     return F.timestamp_seconds(F.col(ts))
 
 
+def by_heat(payload: tuple[str, ...] = READING_PAYLOAD, temp: str = "temperature",
+            tie: str = "seq") -> Column:
+    """A whole reading as a struct that compares by temperature, then by ``tie``."""
+    rest = [c for c in payload if c not in (temp, tie)]
+    return F.struct(F.col(temp).alias(temp), F.col(tie).alias(tie), *rest)
+
+
 def hottest(payload: tuple[str, ...] = READING_PAYLOAD, temp: str = "temperature",
             tie: str = "seq") -> Column:
     """The whole reading with the highest temperature; on a tie the larger ``tie`` wins.
@@ -30,8 +37,7 @@ def hottest(payload: tuple[str, ...] = READING_PAYLOAD, temp: str = "temperature
     Structs compare field by field, so the maximum of ``(temperature, tie, payload)``
     is that reading; the result struct holds the payload fields by name.
     """
-    rest = [c for c in payload if c not in (temp, tie)]
-    return F.max(F.struct(F.col(temp).alias(temp), F.col(tie).alias(tie), *rest))
+    return F.max(by_heat(payload, temp, tie))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -77,16 +83,19 @@ def count_window_best(df: DataFrame, size: int, slide: int, device: str = "devic
     """Count windows per device: at every ``slide``-th usable reading, the hottest of the
     last ``size`` (fewer at the start). A window fires only once its last reading exists.
 
-    Each reading at position ``m`` joins the firings ``n`` with ``n - size < m <= n``;
-    a firing is real when its own position ``n`` is present among its members.
+    The hottest of the readings before it is found for each reading while they are numbered, within its bucket. The last
+    readings of a bucket are also passed on to the firings ``n`` after it with ``n - size < m <= n``, ``m`` being their position.
+    A firing is real when its own position ``n`` is present among its members.
     """
-    numbered = positions(df.filter(band.usable(temp)), [device], [order], "_pos", n_buckets)
-    first_fire = F.ceil(F.col("_pos") / F.lit(slide)) * F.lit(slide)
-    fires = F.sequence(first_fire.cast("long"),
-                       (F.col("_pos") + F.lit(size - 1)).cast("long"), F.lit(slide).cast("long"))
-    exploded = numbered.select(device, "_pos", *payload, F.explode(fires).alias("fire_position"))
-    members = exploded.filter(F.col("fire_position") >= F.col("_pos"))
-    agg = members.groupBy(device, "fire_position").agg(
-        F.max("_pos").alias("_last"), hottest(tuple(payload) + ("_pos",), temp, "_pos").alias("_best"))
+    numbered = positions(df.filter(band.usable(temp)), [device], [order], "_pos", n_buckets, [by_heat(payload, temp, order).alias("_own")],
+                         {"_best": (F.max("_own"), 1 - size, 0), "_left": (F.count(F.lit(1)), 0, size - 1)})
+    pos, left = F.col("_pos"), F.col("_left")  # rows of the bucket from this one on, up to size
+    needed = numbered.where((pos % slide == 0) | (left < size))
+    fires = F.filter(F.sequence(pos, pos + (size - 1)), lambda n: (n % slide == 0) & ((n == pos) | (n >= pos + left)))
+    exploded = needed.select(device, "_pos", "_best", "_own", F.explode(fires).alias("fire_position"))
+    member = F.when(pos == F.col("fire_position"), F.col("_best")).otherwise(F.col("_own"))
+    members = exploded.select(device, "fire_position", "_pos", member.alias("_best")).select(device, "fire_position", "_pos", "_best.*")
+    agg = spread(members, device, "fire_position").groupBy(device, "fire_position").agg(
+        F.max("_pos").alias("_last"), hottest(payload, temp, order).alias("_best"))
     return (agg.filter(F.col("_last") == F.col("fire_position"))
                .select(device, "fire_position", *[F.col(f"_best.{c}").alias(c) for c in payload]))

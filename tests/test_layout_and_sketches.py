@@ -66,6 +66,12 @@ def test_sliding_windows_do_not_sort_whole_input_splits(spark, sf001):
     assert _dealt_before_sorting(windows.hottest_sliding_time(spark, sf001))
 
 
+def test_count_windows_do_not_sort_copies_where_they_are_made(spark, sf001):
+    plan = windows.hottest_sliding_count(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    later = plan[:plan.index("Generate explode")]
+    assert later.rindex("Exchange hashpartitioning") > later.rindex("Sort [")
+
+
 def test_hottest_readings_do_not_sort_whole_input_splits(spark, sf001):
     assert _dealt_before_sorting(windows.hottest_tumbling_time(spark, sf001))
     assert _dealt_before_sorting(readings.hottest_reading_per_device(spark, sf001))

@@ -1,9 +1,13 @@
 """Ordered scans against a brute-force fold in Python, on random small inputs."""
 
+import random
+
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from gatewatch.operators.ordered import BUCKET, add_order_buckets, positions, previous_value, running_aggregates
+from gatewatch.operators.windows import count_window_best
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 10_000),
@@ -46,6 +50,22 @@ def test_previous_and_positions_match_fold(spark, rows, buckets):
         assert pos[seq] == len(earlier) + 1
 
 
+@pytest.mark.parametrize("size,slide,buckets", [(5, 2, 7), (5, 2, 40), (3, 3, 9), (4, 1, 3), (1, 1, 5), (6, 4, 1)])
+def test_count_windows_match_slices(spark, size, slide, buckets):
+    rng = random.Random(size)
+    rows = [(i, rng.choice(["a", "a", "a", "b", "rare" if i % 9 == 0 else "a"]), rng.choice([36.1, 36.6, 37.0, 39.5, None, float("nan")]), rng.choice(["ann", None]), i, "x")
+            for i in range(90)]
+    rows += rows[::7]  # Repeated rows count separately.
+    df = spark.createDataFrame(rows, "seq long, device_id string, temperature double, name string, ts long, location string")
+    want = []
+    for device in {r[1] for r in rows}:
+        usable = sorted((r for r in rows if r[1] == device and r[2] and r[2] > 0), key=lambda r: r[0])
+        for n in range(slide, len(usable) + 1, slide):
+            best = max(usable[max(0, n - size):n], key=lambda r: (r[2], r[0]))
+            want.append((device, n, best[0], best[2], best[3], best[4], best[5]))
+    assert sorted(map(tuple, count_window_best(df, size, slide, n_buckets=buckets).collect()), key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+
+
 def test_outlying_values_leave_ranges_even(spark):
     df = spark.range(1_000_000, 1_004_000).union(spark.createDataFrame([(0,), (2**60,), (None,)], "id long"))
     rows = add_order_buckets(df, "id", 16).collect()
