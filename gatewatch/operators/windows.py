hottest_sliding_time: readings are sent between tasks once, not three times

Symptom: hottest_sliding_time shuffled about seven times as much data as it read.
Evidence: Over 4 million readings (0.08 GB) it wrote 553 MB of shuffle data: 184 MB to deal the readings out evenly, then 369 MB because each went on as two copies, one for each window.
Fix: Readings go to the task of their device and hour, which copies them to their windows and finds the hottest. Hours with over 100,000 readings of a device, as a clock that was never set makes, are still dealt out evenly and combined before they are sent on. hottest_tumbling_time uses the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 797 -> 572 s, shuffle 5.94 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.75 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 570 -> 671 MB; at 6 GB of input CPU 3279 -> 2310 s, shuffle 38.00 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 4.48 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 821 -> 648 s, shuffle 6.58 -> 1.55 GB, spill 0.00 -> 1.99 GB, read 0.57 -> 0.74 GB, longest task 13 -> 25 s, peak JVM execution memory of a task 738 -> 906 MB.

@@ -1,10 +1,10 @@
 """Time windows and count windows per device.
 
-Time windows are grouped aggregations, planned with partial aggregation before
-the shuffle, so a hot device costs no more than its share of rows. Count
-windows are taken while the bucketed ordered scan numbers each device's readings;
-those that reach over the end of a bucket are put together by a grouped
-aggregation over (device, firing), again with no per-key task.
+Time windows are grouped aggregations. Numbers are aggregated in part before the
+shuffle; whole readings are dealt out by device and hour, so a hot device spreads
+over many tasks. Count windows are taken while the bucketed ordered scan numbers
+each device's readings; those that reach over the end of a bucket are put together
+by a grouped aggregation over (device, firing), again with no per-key task.
 """
 
 from __future__ import annotations
@@ -17,12 +17,20 @@ from gatewatch.operators.ordered import positions
 
 READING_PAYLOAD = ("seq", "temperature", "name", "ts", "location")
 
+#: Readings of a device in one hour that only a wrong clock explains, such as one that was never set.
+CROWD = 100_000
+
 
 def event_time(ts: str = "ts") -> Column:
     """Epoch seconds as a timestamp (an instant, independent of the session time zone)."""
     return F.timestamp_seconds(F.col(ts))
 
 
+def hour_number(time: Column) -> Column:
+    """Hours from the epoch to ``time``, rounded down."""
+    return F.floor(F.unix_seconds(time) / 3600)
+
+
 def by_heat(payload: tuple[str, ...] = READING_PAYLOAD, temp: str = "temperature",
             tie: str = "seq") -> Column:
     """A whole reading as a struct that compares by temperature, then by ``tie``."""
@@ -52,13 +60,33 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 def time_window_best(df: DataFrame, size: str, slide: str | None = None, device: str = "device_id",
                      ts: str = "ts", temp: str = "temperature",
                      payload: tuple[str, ...] = READING_PAYLOAD) -> DataFrame:
-    """Hottest usable reading per device and epoch-aligned window ``[start, start + size)``."""
+    """Hottest usable reading per device and epoch-aligned window ``[start, start + size)``.
+
+    A task finds all windows of a device that start in one hour, so each reading is sent once and copied to its windows there.
+    Only readings whose windows start in two hours are sent twice. An hour with over ``CROWD`` readings of a device is too much for one
+    task: those are dealt out evenly, and the hottest that each task finds are compared.
+    """
     columns = dict.fromkeys([device, ts, temp, *payload])
-    usable = spread(df.filter(band.usable(temp)).select(*columns), device, ts, "seq")
-    win = F.window(event_time(ts), size, slide) if slide else F.window(event_time(ts), size)
-    agg = usable.groupBy(device, win.alias("w")).agg(hottest(payload, temp).alias("_best"))
-    return agg.select(device, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      *[F.col(f"_best.{c}").alias(c) for c in payload])
+    time, step = event_time(ts), slide or size
+    length = F.expr(f"INTERVAL '{size}'")
+    # Windows that hold a reading start less than their length before it.
+    earliest = time - length + F.expr("INTERVAL '1 microsecond'")
+    hours = F.sequence(hour_number(earliest), hour_number(time))
+    usable = df.filter(band.usable(temp)).select(*columns, F.explode(hours).alias("_hour"))
+
+    def best(rows: DataFrame) -> DataFrame:
+        # With a slide longer than the windows, some readings are in none.
+        latest = rows.select("*", F.window(time, step)["start"].alias("_latest")).where(F.col("_latest") >= earliest)
+        starts = F.sequence("_latest", earliest, -F.expr(f"INTERVAL '{step}'"))
+        members = latest.select(*columns, "_hour", F.explode(starts).alias("window_start")).where(hour_number(F.col("window_start")) == F.col("_hour"))
+        return members.groupBy(device, "_hour", "window_start").agg(hottest(payload, temp).alias("_best"))
+
+    hour = [device, "_hour"]
+    crowded = F.broadcast(usable.groupBy(*hour).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > CROWD).select(*hour))
+    single = best(spread(usable.join(crowded, hour, "left_anti"), *hour))
+    shared = best(spread(usable.join(crowded, hour, "left_semi"), device, ts, "seq"))
+    return single.unionByName(shared).select(device, "window_start", (F.col("window_start") + length).alias("window_end"),
+                                             *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
 def time_window_aggregate(df: DataFrame, size: str, aggs: list[Column], device: str = "device_id",

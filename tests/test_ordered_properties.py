@@ -5,9 +5,11 @@ import random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from gatewatch.operators import windows
 from gatewatch.operators.ordered import BUCKET, add_order_buckets, positions, previous_value, running_aggregates
-from gatewatch.operators.windows import count_window_best
+from gatewatch.operators.windows import count_window_best, time_window_best
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 10_000),
@@ -66,6 +68,26 @@ def test_count_windows_match_slices(spark, size, slide, buckets):
     assert sorted(map(tuple, count_window_best(df, size, slide, n_buckets=buckets).collect()), key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
 
 
+@pytest.mark.parametrize("size,slide,crowd", [(4, 2, 20), (4, None, 20), (5, 2, 0), (7200, 3600, 9999), (2, 5, 20)])
+def test_time_windows_match_slices(spark, monkeypatch, size, slide, crowd):
+    monkeypatch.setattr(windows, "CROWD", crowd)
+    rng = random.Random(size)
+    rows = [(i, rng.choice(["a", "b", None]), rng.choice([36.1, 36.6, 39.5, None, float("nan")]), rng.choice(["ann", None]),
+             rng.choice([None, 0, *range(-9, 9), *range(3590, 3610), 7199, 7200]), "x") for i in range(150)]
+    df = spark.createDataFrame(rows + rows[::7], "seq long, device_id string, temperature double, name string, ts long, location string")
+    step, want = slide or size, {}
+    for r in rows:
+        if r[4] is not None and r[2] and r[2] > 0:
+            for start in range(r[4] // step * step, r[4] - size, -step):
+                key = (r[1] or "", start, start + size)
+                want[key] = max(want.get(key, r), r, key=lambda x: (x[2], x[0]))
+    found = time_window_best(df, f"{size} seconds", slide and f"{slide} seconds")
+    got = found.withColumns({"window_start": F.unix_seconds("window_start"), "window_end": F.unix_seconds("window_end")}).collect()
+    assert {(r.device_id or "", r.window_start, r.window_end): (r.seq, r.temperature, r.name, r.ts) for r in got} == {
+        k: (r[0], r[2], r[3], r[4]) for k, r in want.items()}
+    assert len(got) == len(want)
+
+
 def test_outlying_values_leave_ranges_even(spark):
     df = spark.range(1_000_000, 1_004_000).union(spark.createDataFrame([(0,), (2**60,), (None,)], "id long"))
     rows = add_order_buckets(df, "id", 16).collect()

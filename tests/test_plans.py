@@ -70,3 +70,12 @@ def test_exposures_send_each_reading_once(spark, sf001):
     df = travellers.exposed_travellers(spark, sf001)
     assert sorted(exchanges(df)) == ["device_id, stretch", "name"]
     assert plan_of(df).count("ReadSchema:") == 1
+
+
+def test_time_windows_send_each_reading_once(spark, sf001):
+    for job in (windows.hottest_sliding_time, windows.hottest_tumbling_time):
+        df = job(spark, sf001)
+        df.collect()
+        run = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        sent_by = {re.sub(r"#\d+L?|, \d+$", "", keys) for keys in re.findall(r"hashpartitioning\(([^)]*)\)", run)}
+        assert sent_by == {"device_id, _hour"}
